@@ -50,10 +50,20 @@ class Store:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds table data: a data file or partition folder
+    (names starting with "_" or "." are commit markers and staging folders).
+    Dynamic partition overwrite leaves no ``_SUCCESS`` marker at the root, so
+    the marker cannot be relied on."""
     jvm = spark._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jpath) and fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    if not fs.exists(jpath):
+        return False
+    for status in fs.listStatus(jpath):
+        name = status.getPath().getName()
+        if not name.startswith("_") and not name.startswith("."):
+            return True
+    return False
 
 
 def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
