@@ -76,8 +76,9 @@ def parse_pages(pages: DataFrame, item_schema: T.StructType) -> DataFrame:
     typed_ok = F.col("reply").isNotNull() & F.col(f"reply.{CORRUPT}").isNull()
     # A type mismatch also sets the corrupt column; only then is the text
     # re-read with the all-string schema to tell it apart from broken JSON.
+    check = F.from_json("payload", _VALIDITY_SCHEMA, _JSON_OPTIONS)
     valid = F.when(typed_ok, F.lit(True)).otherwise(
-        F.coalesce(F.from_json("payload", _VALIDITY_SCHEMA, _JSON_OPTIONS)[CORRUPT].isNull(), F.lit(False)))
+        F.coalesce(check.isNotNull() & check[CORRUPT].isNull(), F.lit(False)))
     has_error = F.col("reply.error_id").isNotNull() | F.when(
         ~typed_ok, F.from_json("payload", _VALIDITY_SCHEMA, _JSON_OPTIONS)["error_id"].isNotNull())
     reason = (F.when(~valid, F.lit("unparsable"))
