@@ -11,7 +11,7 @@ from tagtide.operators import contributors, trends
 from tagtide.plans import watch
 from tagtide.plans.context import JobContext
 from tagtide.plans.contributors import write_community_share
-from tagtide.plans.ingest import ingest_answer_pages_job, ingest_question_pages_job
+from tagtide.plans.ingest import INGEST_QUESTION_PAGES_SQL, ingest_answer_pages_job, ingest_question_pages_job
 from tagtide.plans.trends import write_question_deltas, write_view_deltas
 from tagtide.sources import tables as t
 from tagtide.sources.store import Store, read_stored
@@ -34,3 +34,14 @@ def daily_refresh_job(spark: SparkSession, root: str, as_of=watch.RUN_DAY,
                           contributors.community_share(answers, ctx.staff_rules, day, community_tag), day)
     return write_view_deltas(spark, ctx.store, trends.daily_view_delta(questions, day, 1),
                              [day - dt.timedelta(days=1)])
+
+
+# Reference SQL (DuckDB) stating what the job above returns.
+
+DAILY_REFRESH_SQL = f"""
+WITH new AS (SELECT * FROM ({INGEST_QUESTION_PAGES_SQL})),
+a AS (SELECT queried_tag AS tag, sum(view_count) AS v FROM new GROUP BY 1),
+b AS (SELECT queried_tag AS tag, sum(view_count) AS v FROM question_snaps
+      WHERE snapshot_date = DATE '2026-12-13' GROUP BY 1)
+SELECT a.tag, DATE '2026-12-13' AS date, CAST(abs(a.v - b.v) AS BIGINT) AS delta FROM a JOIN b USING (tag)
+"""

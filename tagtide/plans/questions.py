@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from tagtide.operators import quality, questions as ops, snapshots
 from tagtide.plans import watch
 from tagtide.plans.context import JobContext
+from tagtide.plans.text_sql import decoded
 from tagtide.sources import tables as t
 from tagtide.sources.store import Store, merge_by_key, read_stored, replace_partitions
 
@@ -263,3 +264,12 @@ SELECT y.queried_tag, y.question_id, y.last_view_count FROM y
 WHERE y.queried_tag IN (SELECT queried_tag FROM t)
   AND NOT EXISTS (SELECT 1 FROM t WHERE t.queried_tag = y.queried_tag AND t.question_id = y.question_id)
 """
+
+DUPLICATE_TITLE_GROUPS_SQL = f"""
+WITH c AS (SELECT question_id, arg_max(title, (snapshot_date, loaded_at, title)) AS title FROM question_snaps GROUP BY 1),
+n AS (SELECT question_id,
+             trim(regexp_replace(lower({decoded('title')}), '[\\s\\x0B\\p{{Z}}\\x{{85}}]+', ' ', 'g'), ' ')
+               AS normalized_title FROM c)
+SELECT normalized_title, CAST(count(*) AS BIGINT) AS questions, list_sort(list(question_id)) AS question_ids
+FROM n GROUP BY 1 HAVING count(*) >= 2
+"""

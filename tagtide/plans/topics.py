@@ -14,6 +14,7 @@ from tagtide.operators import text_features as tf
 from tagtide.operators.ingest import ingest_question_pages
 from tagtide.plans import watch
 from tagtide.plans.context import JobContext
+from tagtide.plans import text_sql as sq
 from tagtide.sources.store import Store, replace_partitions
 
 CLUSTER_SIZES = "cluster_sizes"
@@ -249,3 +250,54 @@ def assign_new_titles_to_clusters_job(spark: SparkSession, root: str, as_of=watc
     label_arr = F.array(*[F.lit(int(c)) for c in labels])
     return out.join(docs, "question_id").select("question_id", "title",
                                                 F.element_at(label_arr, F.col("_k") + 1).cast("int").alias("cluster"))
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+STRIP_HTML_BODIES_SQL = f"""
+WITH b AS (SELECT question_id, arg_max(body, (loaded_at, body)) AS body FROM question_snaps
+           WHERE snapshot_date = DATE '2026-12-13' GROUP BY 1)
+SELECT question_id, {sq.plain('body')} AS text FROM b
+"""
+
+TOKENIZE_TITLES_SQL = f"""
+WITH {sq.RULES},
+t AS (SELECT question_id, arg_max(title, (loaded_at, title)) AS title FROM question_snaps
+      WHERE snapshot_date = DATE '2026-12-13' GROUP BY 1)
+SELECT question_id, {sq.tokens('t.title')} AS tokens FROM t, r
+"""
+
+TAG_TERM_FREQUENCIES_SQL = f"""
+WITH {sq.RULES},
+b AS (SELECT queried_tag, question_id, arg_max(body, (loaded_at, body)) AS body FROM question_snaps
+      WHERE snapshot_date = DATE '2026-12-13' GROUP BY 1, 2),
+e AS (SELECT queried_tag, unnest({sq.tokens('b.body')}) AS term FROM b, r),
+c AS (SELECT queried_tag, term, count(*) AS occurrences FROM e GROUP BY 1, 2),
+k AS (SELECT *, row_number() OVER (PARTITION BY queried_tag ORDER BY occurrences DESC, term) AS rank FROM c)
+SELECT queried_tag, CAST(rank AS INTEGER) AS rank, term, CAST(occurrences AS BIGINT) AS occurrences
+FROM k WHERE rank <= 25
+"""
+
+BUILD_VOCABULARY_SQL = f"WITH {sq.CORPUS} SELECT term, CAST(df AS BIGINT) AS df, idf FROM vocab"
+
+TFIDF_WEIGHTS_SQL = f"WITH {sq.CORPUS} SELECT question_id, term, weight FROM wts"
+
+EMPTY_DOCUMENTS_SQL = f"""WITH {sq.CORPUS}
+SELECT question_id, title FROM tok WHERE question_id NOT IN (SELECT question_id FROM wts)"""
+
+COSINE_SIMILARITIES_SQL = f"""WITH {sq.CORPUS}
+SELECT a.question_id AS doc_a, b.question_id AS doc_b, sum(a.weight * b.weight) AS similarity
+FROM wts a JOIN wts b ON a.term = b.term AND a.question_id < b.question_id
+GROUP BY 1, 2 HAVING sum(a.weight * b.weight) > 0"""
+
+NEAR_DUPLICATE_TITLES_SQL = f"""
+WITH {sq.RULES},
+t AS (SELECT queried_tag, question_id, arg_max(title, (loaded_at, title)) AS title FROM question_snaps
+      WHERE snapshot_date = DATE '2026-12-13' GROUP BY 1, 2),
+s AS (SELECT queried_tag, question_id, list_distinct({sq.tokens('t.title')}) AS s FROM t, r),
+p AS (SELECT a.queried_tag, a.question_id AS question_a, b.question_id AS question_b,
+             len(list_intersect(a.s, b.s)) AS i, len(a.s) + len(b.s) - len(list_intersect(a.s, b.s)) AS u
+      FROM s a JOIN s b ON a.queried_tag = b.queried_tag AND a.question_id < b.question_id
+      WHERE len(a.s) > 0 AND len(b.s) > 0)
+SELECT queried_tag, question_a, question_b, i / u AS jaccard FROM p WHERE i / u >= 0.8
+"""
