@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.text import TermRules, tokenize
+from tagtide.functions.time import as_date
 from tagtide.operators import clustering as cl
 from tagtide.operators import text_features as tf
 from tagtide.operators.ingest import ingest_question_pages
@@ -83,8 +84,10 @@ def cosine_similarities_job(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_titles_job(spark: SparkSession, root: str, as_of=watch.HISTORY_END,
                               threshold: float = 0.8) -> DataFrame:
     ctx = JobContext(spark, root)
-    tokens = tf.tokenize_titles(ctx.questions, ctx.term_rules, as_of, per_tag=True)
-    return tf.near_duplicate_pairs(tokens, threshold, ["queried_tag"])
+    tokens = tf.tokenize_titles(ctx.questions, ctx.term_rules, as_of)
+    members = ctx.questions.where(F.col("snapshot_date") == F.lit(as_date(as_of))) \
+        .select("queried_tag", "question_id").distinct()
+    return tf.near_duplicate_pairs(members.join(tokens, "question_id"), threshold, ["queried_tag"])
 
 
 def approx_near_duplicate_titles_job(spark: SparkSession, root: str, as_of=watch.HISTORY_END) -> DataFrame:
@@ -292,9 +295,10 @@ GROUP BY 1, 2 HAVING sum(a.weight * b.weight) > 0"""
 
 NEAR_DUPLICATE_TITLES_SQL = f"""
 WITH {sq.RULES},
-t AS (SELECT queried_tag, question_id, arg_max(title, (loaded_at, title)) AS title FROM question_snaps
-      WHERE snapshot_date = DATE '2026-12-13' GROUP BY 1, 2),
-s AS (SELECT queried_tag, question_id, list_distinct({sq.tokens('t.title')}) AS s FROM t, r),
+t AS (SELECT question_id, arg_max(title, (loaded_at, title)) AS title FROM question_snaps
+      WHERE snapshot_date = DATE '2026-12-13' GROUP BY 1),
+m AS (SELECT DISTINCT queried_tag, question_id FROM question_snaps WHERE snapshot_date = DATE '2026-12-13'),
+s AS (SELECT m.queried_tag, t.question_id, list_distinct({sq.tokens('t.title')}) AS s FROM t JOIN m USING (question_id), r),
 p AS (SELECT a.queried_tag, a.question_id AS question_a, b.question_id AS question_b,
              len(list_intersect(a.s, b.s)) AS i, len(a.s) + len(b.s) - len(list_intersect(a.s, b.s)) AS u
       FROM s a JOIN s b ON a.queried_tag = b.queried_tag AND a.question_id < b.question_id
