@@ -133,7 +133,7 @@ def second_pass(ctx: JobContext, first: TopicFit, k: int = DEFAULT_K) -> TopicFi
     everything, vocabulary included, with one cluster fewer."""
     largest = cluster_sizes(first.assigned).first()
     junk = largest["cluster"] if largest else -1
-    keep = first.assigned.where(F.col("cluster") != junk).select("question_id")
+    keep = cl.filter_clusters(first.assigned, drop=[junk]).select("question_id")
     docs = first.corpus.docs.join(keep, "question_id", "left_semi")
     fit = fit_topics(ctx.spark, build_corpus(docs, ctx.term_rules), max(1, k - 1))
     _store_sizes(ctx, fit, "second_pass")

@@ -118,3 +118,22 @@ def quarantine_pages(parsed: DataFrame, source: str) -> DataFrame:
 
 def epoch(col: str) -> Column:
     return epoch_to_timestamp(F.col(col))
+
+
+def read_pages(spark, path: str, item_schema: T.StructType, tag_col: str = "queried_tag") -> DataFrame:
+    """Landed reply files (one JSON reply per line) to one row per item.
+
+    Files are expected under ``.../queried_tag=<tag>/`` folders, since the tag
+    a request searched is not part of its reply; the folder value becomes the
+    ``queried_tag`` column.  Replies that are not valid JSON, error replies and
+    replies without ``items`` give no rows.
+    """
+    text = spark.read.text(path).withColumnRenamed("value", "payload")
+    parsed = parse_pages(text, item_schema)
+    keep = [c for c in text.columns if c != "payload"]
+    return good_pages(parsed).select(*keep, F.inline("reply.items"))
+
+
+def filter_item_type(df: DataFrame, kind: str = "answer", col: str = "item_type") -> DataFrame:
+    """Items of one kind from a mixed search result."""
+    return df.where(F.col(col) == kind)

@@ -120,3 +120,14 @@ def merge_by_key(spark: SparkSession, new_rows: DataFrame, path: str, schema: T.
     merged = merged.checkpoint(eager=True)
     replace_partitions(merged, path, [BUCKET_COLUMN])
     return read_stored(spark, path, schema)
+
+
+def append_snapshot(df: DataFrame, path: str, date_col: str = "snapshot_date",
+                    replace_date: bool = False) -> None:
+    """Add a run's rows to a table partitioned by ``date_col``, creating it on
+    first use.  With ``replace_date`` the run's dates are replaced instead of
+    appended to, so writing the same run twice leaves one copy."""
+    if replace_date:
+        replace_partitions(df, path, [date_col])
+    else:
+        append_rows(df, path, [date_col])

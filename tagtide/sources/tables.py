@@ -97,3 +97,52 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return df.select(*cols)
+
+
+def scan_snapshot(spark: SparkSession, path: str, as_of=None, days_back: int = 0,
+                  columns: list[str] | None = None) -> DataFrame:
+    """Read a snapshot table, optionally one day (``as_of - days_back``) and
+    some columns.  On a table partitioned by snapshot_date the day filter
+    prunes partitions; on a flat file it is pushed into the Parquet scan."""
+    from pyspark.sql import functions as F
+
+    from tagtide.functions.time import date_lit
+
+    df = spark.read.parquet(path)
+    if as_of is not None:
+        df = df.where(F.col("snapshot_date") == F.date_sub(date_lit(as_of), days_back))
+    return df.select(*columns) if columns else df
+
+
+def union_batches(*dfs: DataFrame) -> DataFrame:
+    """UNION ALL by column name; missing columns become null, repeats stay."""
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
+def flatten_records(df: DataFrame, sep: str = "_") -> DataFrame:
+    """Lift nested struct fields to top-level columns, recursively
+    (``owner.user_id`` becomes ``owner_user_id``); arrays stay whole."""
+    from pyspark.sql import functions as F
+
+    def walk(schema: T.StructType, prefix: list[str]):
+        for field in schema.fields:
+            path = prefix + [field.name]
+            if isinstance(field.dataType, T.StructType):
+                yield from walk(field.dataType, path)
+            else:
+                yield F.col(".".join(f"`{p}`" for p in path)).alias(sep.join(path))
+
+    return df.select(*walk(df.schema, []))
+
+
+def stamp_snapshot(df: DataFrame, tag: str | None, as_of) -> DataFrame:
+    """Add the queried tag (when given) and the snapshot date of a run."""
+    from pyspark.sql import functions as F
+
+    from tagtide.functions.time import date_lit
+
+    out = df.withColumn("snapshot_date", date_lit(as_of))
+    return out.withColumn("queried_tag", F.lit(tag)) if tag is not None else out
