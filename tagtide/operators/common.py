@@ -46,3 +46,39 @@ def latest_load(df: DataFrame, keys: Sequence[str], load_col: str = "loaded_at")
     return (df.join(latest, list(keys), "inner")
               .where(F.col(load_col) == F.col("_latest"))
               .drop("_latest"))
+
+
+def lower_median_by_group(df: DataFrame, keys: Sequence[str], value: str, accuracy: int = 10_000,
+                          out: str = "median") -> DataFrame:
+    """Exact lower median per group, the ceil(n/2)-th smallest non-null
+    ``value``, computed without gathering a whole group into one task.
+
+    A quantile sketch (``percentile_approx``, rank error about n/accuracy)
+    gives two values lo <= hi around the middle rank.  One more pass counts
+    the values below lo and collects only the values in [lo, hi], a slice of
+    about 6n/accuracy values, from which the exact answer is read.  A group
+    whose slice misses the rank, which the sketch's bound rules out, falls
+    back to an exact in-group percentile.  Groups without values give no row.
+    """
+    keys = list(keys)
+    vals = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+    eps = 3.0 / accuracy
+    sketch = (vals.groupBy(*keys)
+                  .agg(F.count(F.lit(1)).alias("_n"),
+                       F.percentile_approx("_v", [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy)
+                       .alias("_b"))
+                  .select(*keys, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi")))
+    in_slice = F.col("_v").between(F.col("_lo"), F.col("_hi"))
+    counted = (vals.join(sketch, keys)
+                   .groupBy(*keys, "_n")
+                   .agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
+                        F.sort_array(F.collect_list(F.when(in_slice, F.col("_v")))).alias("_slice")))
+    local = F.ceil(F.col("_n") / 2) - F.col("_below")
+    hit = (local >= 1) & (local <= F.size("_slice"))
+    picked = counted.select(*keys, F.when(hit, F.element_at("_slice", local.cast("int"))).alias(out),
+                            (~hit).alias("_miss"))
+    misses = picked.where("_miss").select(*keys)
+    exact = (vals.join(misses, keys, "left_semi").groupBy(*keys)
+                 .agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _v)").alias("_exact")))
+    return (picked.join(exact, keys, "left")
+                  .select(*keys, F.coalesce(F.col(out), F.col("_exact")).alias(out)))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.staff import StaffRules
 from tagtide.functions.time import date_lit
-from tagtide.operators.common import pick_one, top_n
+from tagtide.operators.common import lower_median_by_group, top_n
 from tagtide.operators.snapshots import filter_tags, select_snapshot
 
 
@@ -245,8 +245,8 @@ def answer_latency(questions: DataFrame, answers: DataFrame, tags: Iterable[str]
     first = answers.groupBy("question_id").agg(F.min("creation_date").alias("first_answer"))
     joined = qs.join(first, "question_id", "left").withColumn(
         "hours", (F.unix_micros("first_answer") - F.unix_micros("created")) / F.lit(3.6e9))
-    return (joined.groupBy("queried_tag")
-                  .agg(F.count(F.lit(1)).alias("questions"),
-                       F.count("first_answer").alias("answered"),
-                       F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY hours)")
-                       .cast("double").alias("median_hours")))
+    counts = (joined.groupBy("queried_tag")
+                    .agg(F.count(F.lit(1)).alias("questions"), F.count("first_answer").alias("answered")))
+    medians = lower_median_by_group(joined, ["queried_tag"], "hours", out="median_hours")
+    return counts.join(medians, "queried_tag", "left").select(
+        "queried_tag", "questions", "answered", F.col("median_hours").cast("double"))

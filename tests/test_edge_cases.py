@@ -97,3 +97,20 @@ def test_latest_fetch_wins_per_user_and_tag(spark):
         "question_score bigint, fetched_at timestamp")
     got = {(r["tag_name"]): (r["answer_count"], r["answer_score"]) for r in co.current_tag_records(stats).collect()}
     assert got == {"a": (5, 9), "b": (2, 3)}
+
+
+def test_lower_median_is_exact_for_large_and_tied_groups(spark):
+    import math
+    import random
+
+    from tagtide.operators.common import lower_median_by_group
+
+    rnd = random.Random(7)
+    rows = [(g, float(rnd.randint(0, 500))) for g, n in [("a", 1), ("b", 2), ("c", 9), ("d", 60001)]
+            for _ in range(n)] + [("e", None)]
+    got = {r["g"]: r["median"] for r in lower_median_by_group(
+        spark.createDataFrame(rows, "g string, v double"), ["g"], "v").collect()}
+    for g in "abcd":
+        vs = sorted(v for h, v in rows if h == g)
+        assert got[g] == vs[math.ceil(len(vs) / 2) - 1]
+    assert "e" not in got
