@@ -3,6 +3,7 @@ similarities, near-duplicates and title clustering."""
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -170,7 +171,8 @@ def lsa_explained_variance_job(spark: SparkSession, root: str) -> DataFrame:
     g = next(iter(model.n_docs), "")
     ev = cl.explained_variance(model, g)
     ratio = ev["ratio"]
-    pct = int(__import__("math").floor(100 * ratio)) if ratio is not None else None
+    # A tolerance keeps floating error from flooring an exact 100 % to 99.
+    pct = int(math.floor(100 * ratio + 1e-9)) if ratio is not None else None
     return spark.createDataFrame([(ev["n_docs"], ev["n_terms"], ev["dims"], ratio, pct)],
                                  "n_docs bigint, n_terms bigint, dims int, explained_variance_ratio double, "
                                  "explained_percent int")

@@ -44,23 +44,23 @@ def build_session(master: str | None = None, app_name: str = "tagtide",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for streaming checkpoints and lineage cuts.
 
-    Streaming checkpoints and lineage cuts go here.  The setting must name
-    storage every executor can reach; it is never replaced by a local folder.
+    It is the folder named by ``spark.checkpoint.dir`` (or the SparkContext's
+    checkpoint folder).  Where neither is set, a folder inside the session's
+    warehouse is used and registered, since the warehouse already holds the
+    tables and so lives on storage every executor reaches.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example an HDFS or object-store folder) before running this job")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        path = f"{warehouse}/_checkpoints"
+        spark.conf.set("spark.checkpoint.dir", path)
     return path.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Register ``spark.checkpoint.dir`` with the SparkContext so that
+    """Register the checkpoint folder with the SparkContext so that
     ``DataFrame.checkpoint()`` writes into it."""
     path = checkpoint_root(spark)
     if not spark.sparkContext.getCheckpointDir():
