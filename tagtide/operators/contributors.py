@@ -250,3 +250,20 @@ def answer_latency(questions: DataFrame, answers: DataFrame, tags: Iterable[str]
     medians = lower_median_by_group(joined, ["queried_tag"], "hours", out="median_hours")
     return counts.join(medians, "queried_tag", "left").select(
         "queried_tag", "questions", "answered", F.col("median_hours").cast("double"))
+
+
+def top_answerer_share(answers: DataFrame) -> DataFrame:
+    """How concentrated answering is: per tag and day, the distinct answers,
+    the busiest user (most distinct answers, lowest id on ties), that user's
+    answers and their percentage of the tag-day's answers by known users."""
+    known = answers.where(F.col("owner_user_id").isNotNull())
+    per_user = (known.groupBy("snapshot_date", "queried_tag", "owner_user_id")
+                     .agg(F.count_distinct("answer_id").alias("user_answers")))
+    top = top_n(per_user, ["snapshot_date", "queried_tag"],
+                [F.col("user_answers").desc(), F.col("owner_user_id")], 1).drop("rank")
+    totals = (known.groupBy("snapshot_date", "queried_tag")
+                   .agg(F.count_distinct("answer_id").alias("answers")))
+    return (totals.join(top, ["snapshot_date", "queried_tag"])
+                  .select("snapshot_date", "queried_tag", "answers",
+                          F.col("owner_user_id").alias("top_user_id"), F.col("user_answers").alias("top_answers"),
+                          _pct("user_answers", "answers").alias("top_share_pct")))

@@ -124,6 +124,11 @@ def latest_user_tag_stats_job(spark: SparkSession, root: str, store: Store | Non
                         ["user_id", "tag_name"], lambda both: ops.current_tag_records(both.drop("_is_new")))
 
 
+def top_answerer_share_job(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each tag-day's answers written by its busiest answerer."""
+    return ops.top_answerer_share(JobContext(spark, root).answers)
+
+
 # Reference SQL (DuckDB) stating what the jobs above return.
 
 _STAFF = """(owner_display_name IN (SELECT pattern FROM staff_rules WHERE rule_kind = 'name')
@@ -285,3 +290,13 @@ SELECT queried_tag, CAST(count(*) AS BIGINT) AS questions, CAST(count(hours) AS
        CAST(quantile_disc(hours, 0.5) AS DOUBLE) AS median_hours
 FROM j GROUP BY 1
 """
+
+TOP_ANSWERER_SHARE_SQL = """
+WITH k AS (SELECT * FROM answer_snaps WHERE owner_user_id IS NOT NULL),
+u AS (SELECT snapshot_date, queried_tag, owner_user_id, count(DISTINCT answer_id) AS n FROM k GROUP BY 1, 2, 3),
+t AS (SELECT snapshot_date, queried_tag, count(DISTINCT answer_id) AS answers FROM k GROUP BY 1, 2),
+b AS (SELECT *, row_number() OVER (PARTITION BY snapshot_date, queried_tag ORDER BY n DESC, owner_user_id) AS r FROM u)
+SELECT t.snapshot_date, t.queried_tag, CAST(t.answers AS BIGINT) AS answers, b.owner_user_id AS top_user_id,
+       CAST(b.n AS BIGINT) AS top_answers, 100.0 * b.n / t.answers AS top_share_pct
+FROM t JOIN b ON b.snapshot_date = t.snapshot_date AND b.queried_tag = t.queried_tag AND b.r = 1
+"""

@@ -127,6 +127,11 @@ def vanished_questions_job(spark: SparkSession, root: str, as_of=watch.HISTORY_E
     return ops.vanished_questions(JobContext(spark, root).questions, as_of)
 
 
+def answered_share_per_tag_job(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each tag's questions that are answered, per snapshot day."""
+    return ops.answered_share_per_tag(JobContext(spark, root).questions)
+
+
 # Reference SQL (DuckDB) stating what the jobs above return.
 
 DEDUPE_QUESTION_SNAPS_SQL = """
@@ -273,3 +278,11 @@ n AS (SELECT question_id,
 SELECT normalized_title, CAST(count(*) AS BIGINT) AS questions, list_sort(list(question_id)) AS question_ids
 FROM n GROUP BY 1 HAVING count(*) >= 2
 """
+
+ANSWERED_SHARE_PER_TAG_SQL = """
+WITH q AS (SELECT snapshot_date, queried_tag, question_id, max(CAST(is_answered AS INTEGER)) AS a
+           FROM question_snaps GROUP BY 1, 2, 3)
+SELECT snapshot_date, queried_tag, CAST(count(*) AS BIGINT) AS questions, CAST(sum(a) AS BIGINT) AS answered,
+       100.0 * sum(a) / count(*) AS answered_pct
+FROM q GROUP BY 1, 2
+"""
