@@ -11,6 +11,7 @@ from tagtide.functions.text import TermRules
 from tagtide.operators import clustering as cl
 from tagtide.plans.topics import build_corpus, cluster_sizes, fit_topics
 
+# Three made-up topics with disjoint vocabularies, plus identical junk titles.
 TOPICS = {
     "alpha": ["manifest", "sideload", "catalog", "publish", "deploy", "schema"],
     "beta": ["workbook", "formula", "column", "worksheet", "range", "chart"],

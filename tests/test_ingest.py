@@ -111,3 +111,55 @@ def test_stream_restart_equals_batch_ingest(spark, scratch):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
     bad = spark.read.parquet(f"{base}/quarantine").select("page_id").collect()
     assert sorted(r["page_id"] for r in bad) == [3, 4, 5, 7]
+
+
+def _answer_pages(spark):
+    # Replies made up for the test: answers by a staff name and a community
+    # name, one repeated on a later page, a question item and a broken reply.
+    page1 = json.dumps({"items": [
+        {"item_type": "answer", "answer_id": 10, "question_id": 1, "score": 1, "is_accepted": False,
+         "creation_date": 1796000000, "owner": {"user_id": 5, "display_name": "Pia (LMN)", "user_type": "registered"}},
+        {"item_type": "answer", "answer_id": 11, "question_id": 1, "score": 0, "is_accepted": True,
+         "creation_date": 1796000100, "owner": {"user_id": 6, "display_name": "Sam", "user_type": "registered"}},
+        {"item_type": "question", "question_id": 1, "title": "q"}], "has_more": True})
+    page2 = json.dumps({"items": [
+        {"item_type": "answer", "answer_id": 11, "question_id": 1, "score": 3, "is_accepted": True,
+         "creation_date": 1796000100, "owner": {"user_id": 6, "display_name": "Sam", "user_type": "registered"}},
+        {"item_type": "answer", "answer_id": 12, "question_id": 2, "score": 0, "is_accepted": False,
+         "creation_date": 1796000200, "owner": {"user_type": "does_not_exist"}}], "has_more": False})
+    return _pages(spark, [(21, "t", 1, T0, page1), (21, "t", 1, T0, page1), (22, "t", 2, T1, page2),
+                          (23, "t", 3, T1, page2[:30])])
+
+
+def test_stream_community_share_counts_deduplicated_answers(spark, scratch):
+    from tagtide.functions.staff import StaffRules
+
+    base = os.path.join(scratch, f"share-{uuid.uuid4().hex[:8]}")
+    rules = StaffRules(names=(), markers=("(LMN)",))
+    hook = sp.community_share_refresher(rules, f"{base}/run", f"{base}/share")
+    pages = _answer_pages(spark)
+    for i, wave in enumerate([pages.where(F.col("page_id") == 21), pages.where(F.col("page_id") > 21)]):
+        wave.write.parquet(f"{base}/landing/w{i}")
+        sp.start_snapshot_stream(spark, f"{base}/landing/*", f"{base}/run", f"{base}/quarantine",
+                                 f"{base}/checkpoint", RUN, "answer", 1, on_batch=hook).awaitTermination()
+    r = spark.read.parquet(f"{base}/share").first()
+    assert (r["answers"], r["community_answers"], r["answerers"], r["community_answerers"]) == (2, 1, 2, 1)
+    run = {x["answer_id"]: x["score"] for x in sp.read_snapshot_stream_table(spark, f"{base}/run", "answer").collect()}
+    assert run == {10: 1, 11: 3, 12: 0}
+
+
+def test_stream_hourly_counts_include_late_pages_once(spark, scratch):
+    base = os.path.join(scratch, f"hours-{uuid.uuid4().hex[:8]}")
+    late = dt.datetime(2026, 12, 13, 22, 10, 0)
+    pages = _landed(spark)
+    waves = [pages.where(F.col("page_id") <= 3),
+             pages.where(F.col("page_id") > 3).unionByName(
+                 _pages(spark, [(9, "a", 9, late, '{"items": [{"question_id": 5}]}')]))]
+    for i, wave in enumerate(waves):
+        wave.write.parquet(f"{base}/landing/w{i}")
+        sp.start_item_count_stream(spark, f"{base}/landing/*", f"{base}/counts", f"{base}/checkpoint", 1) \
+          .awaitTermination()
+    got = {(r["queried_tag"], r["window_start"]): (r["pages"], r["items"])
+           for r in spark.read.parquet(f"{base}/counts").collect()}
+    assert got == {("a", dt.datetime(2026, 12, 13, 23, 0)): (1, 2), ("a", dt.datetime(2026, 12, 14, 0, 0)): (1, 1),
+                   ("a", dt.datetime(2026, 12, 13, 22, 0)): (1, 1), ("b", dt.datetime(2026, 12, 14, 0, 0)): (1, 0)}

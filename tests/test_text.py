@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.text import TermRules, normalize_title, strip_html, tokenize
 
-# The synonym rules and a few stop words, as a site would configure them.
+# Synonym rules and a few stop words, made up for the test.
 RULES = TermRules(
     synonyms={"add-in": "addin", "add-ins": "addin", "addins": "addin", "installed": "install",
               "installing": "install", "mail.mailitem": "mailitem", "js": "javascript",
