@@ -103,3 +103,18 @@ def test_grouped_kmeans_uses_every_label_when_vectors_allow(spark):
     assigned = cl.kmeans_grouped(spark, latent, 6, seed=3)
     assert assigned.select("cluster").distinct().count() == 6
     _check_law(assigned)
+
+
+def test_distributed_svd_agrees_with_the_gram_path(spark, fitted, monkeypatch):
+    corpus = fitted.corpus
+    gram = cl.fit_lsa(spark, corpus.docs, corpus.weights, [])
+    monkeypatch.setattr(cl, "MAX_GRAM_TERMS", 3)
+    dist = cl.fit_lsa(spark, corpus.docs, corpus.weights, [])
+    s1, s2 = gram.singular_values[""], dist.singular_values[""]
+    assert len(s2) == len(s1) and np.allclose(s1, s2, atol=1e-8)
+    # Loadings agree up to the basis inside repeated singular values; the
+    # projector onto the latent space is basis-free.
+    p1 = gram.loadings[""] @ gram.loadings[""].T
+    p2 = dist.loadings[""] @ dist.loadings[""].T
+    assert np.allclose(p1, p2, atol=1e-6)
+    assert abs(cl.explained_variance(gram)["ratio"] - cl.explained_variance(dist)["ratio"]) < 1e-9
