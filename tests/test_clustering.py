@@ -118,3 +118,25 @@ def test_distributed_svd_agrees_with_the_gram_path(spark, fitted, monkeypatch):
     p2 = dist.loadings[""] @ dist.loadings[""].T
     assert np.allclose(p1, p2, atol=1e-6)
     assert abs(cl.explained_variance(gram)["ratio"] - cl.explained_variance(dist)["ratio"]) < 1e-9
+
+
+def test_top_terms_and_second_pass_on_planted_topics(spark, fitted):
+    from tagtide.plans.topics import Corpus, TopicFit, build_corpus
+
+    means = [(r["cluster"], r["mean"]) for r in cl.cluster_means(fitted.assigned, []).collect()]
+    terms = cl.top_terms(spark, means, fitted.model, "", n=4).toPandas()
+    vocab = {w: name for name, words in TOPICS.items() for w in words}
+    junk = {"spinner", "loading", "crash", "blank"}
+    for _, group in terms.groupby("cluster"):
+        heavy = group[group.weight > 1e-9]
+        owners = {vocab.get(t, "junk" if t in junk else None) for t in heavy.term}
+        assert len(heavy) > 0 and len(owners) == 1 and None not in owners
+    # Dropping the largest cluster removes exactly the junk titles.
+    largest = cluster_sizes(fitted.assigned).first()["cluster"]
+    kept = cl.filter_clusters(fitted.assigned, drop=[largest]).select("question_id")
+    docs = fitted.corpus.docs.join(kept, "question_id", "left_semi")
+    assert docs.count() == 60 and docs.where("title LIKE '%spinner%'").count() == 0
+    again = fit_topics(spark, build_corpus(docs, TermRules.empty()), k=3, seed=2)
+    pdf = again.assigned.select("question_id", "cluster").toPandas()
+    assert all(pdf[(pdf.question_id > s) & (pdf.question_id <= s + 20)].cluster.nunique() == 1 for s in (0, 20, 40))
+    assert isinstance(again, TopicFit) and isinstance(again.corpus, Corpus)
