@@ -44,8 +44,12 @@ def term_frequencies(tokens: DataFrame, group_keys: list[str], n: int = 25) -> D
     ties by term; ranked 1..n."""
     counts = (tokens.select(*group_keys, F.explode("tokens").alias("term"))
                     .groupBy(*group_keys, "term").agg(F.count(F.lit(1)).alias("occurrences")))
-    w = Window.partitionBy(*group_keys).orderBy(F.col("occurrences").desc(), F.col("term")) \
-        if group_keys else Window.orderBy(F.col("occurrences").desc(), F.col("term"))
+    order = [F.col("occurrences").desc(), F.col("term")]
+    if not group_keys:
+        # A global top-n keeps n rows per partition before merging, instead
+        # of numbering every term in a single task.
+        counts = counts.orderBy(*order).limit(n)
+    w = Window.partitionBy(*group_keys).orderBy(*order) if group_keys else Window.orderBy(*order)
     return (counts.withColumn("rank", F.row_number().over(w).cast("int"))
                   .where(F.col("rank") <= n)
                   .select(*group_keys, "rank", "term", "occurrences"))

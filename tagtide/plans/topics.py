@@ -17,6 +17,7 @@ from tagtide.operators.ingest import ingest_question_pages
 from tagtide.plans import watch
 from tagtide.plans.context import JobContext
 from tagtide.plans import text_sql as sq
+from tagtide.session import ensure_checkpoint_dir
 from tagtide.sources.store import Store, replace_partitions
 
 CLUSTER_SIZES = "cluster_sizes"
@@ -108,8 +109,13 @@ def fit_topics(spark: SparkSession, corpus: Corpus, k: int = DEFAULT_K, seed: in
     """TF-IDF -> LSA -> unit latent vectors -> k-means for one corpus.  The
     latent vectors are persisted because every k-means iteration reads them."""
     model = cl.fit_lsa(spark, corpus.docs, corpus.weights, [])
-    latent = cl.project(spark, corpus.docs, corpus.weights, model, []).persist()
-    assigned = cl.kmeans_single(spark, latent, k, seed).persist()
+    # Lineage is cut at the latent vectors and at the assignments (reliable
+    # checkpoints in the shared folder): k-means reads the vectors many times,
+    # and a second pass built on the first would otherwise carry the first
+    # pass's whole plan into every one of its jobs.
+    ensure_checkpoint_dir(spark)
+    latent = cl.project(spark, corpus.docs, corpus.weights, model, []).checkpoint(eager=True)
+    assigned = cl.kmeans_single(spark, latent, k, seed).checkpoint(eager=True)
     return TopicFit(corpus, model, latent, assigned)
 
 
@@ -229,7 +235,8 @@ def cluster_titles_per_tag_job(spark: SparkSession, root: str, as_of=watch.HISTO
     docs = tf.day_texts(ctx.questions, as_of, "title", days_back=days_back, per_tag=True)
     corpus = build_corpus(docs, ctx.term_rules, keys)
     model = cl.fit_lsa(spark, corpus.docs, corpus.weights, keys)
-    latent = cl.project(spark, corpus.docs, corpus.weights, model, keys).persist()
+    ensure_checkpoint_dir(spark)
+    latent = cl.project(spark, corpus.docs, corpus.weights, model, keys).checkpoint(eager=True)
     assigned = cl.kmeans_grouped(spark, latent, k, SEED)
     return assigned.select("queried_tag", "question_id", "cluster")
 

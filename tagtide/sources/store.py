@@ -93,21 +93,28 @@ def key_bucket(keys: list[str], buckets: int):
 
 
 def merge_by_key(spark: SparkSession, new_rows: DataFrame, path: str, schema: T.StructType,
-                 keys: list[str], combine, buckets: int = 64) -> DataFrame:
+                 keys: list[str], combine, buckets: int = 64,
+                 partition_keys: list[str] | None = None) -> DataFrame:
     """Upsert ``new_rows`` into the current-state table at ``path``.
 
+    The table is partitioned by ``partition_keys`` (a prefix of ``keys`` that
+    new rows tend to share, such as the tag of a landed page) and a hash
+    bucket of ``keys``.  Only the partitions the new rows touch are read
+    (the semi-join on partition columns prunes the rest) and rewritten.
+
     ``combine(df)`` receives existing and new rows together (existing rows
     carry ``_is_new = false``) and must return one row per key with the
     columns of ``schema``.  Returns the merged table, read back from storage.
     """
+    parts = list(partition_keys or []) + [BUCKET_COLUMN]
     incoming = new_rows.select(*schema.fieldNames()).withColumn("_is_new", F.lit(True)) \
         .withColumn(BUCKET_COLUMN, key_bucket(keys, buckets))
     if table_exists(spark, path):
         stored = spark.read.schema(
             T.StructType(schema.fields + [T.StructField(BUCKET_COLUMN, T.IntegerType())])
         ).parquet(path)
-        touched = incoming.select(BUCKET_COLUMN).distinct()
-        existing = stored.join(touched, BUCKET_COLUMN, "left_semi") \
+        touched = incoming.select(*parts).distinct()
+        existing = stored.join(touched, parts, "left_semi") \
             .select(*schema.fieldNames(), BUCKET_COLUMN).withColumn("_is_new", F.lit(False))
         both = existing.unionByName(incoming)
     else:
@@ -118,7 +125,7 @@ def merge_by_key(spark: SparkSession, new_rows: DataFrame, path: str, schema: T.
     # lineage is cut in the shared checkpoint folder before the overwrite.
     ensure_checkpoint_dir(spark)
     merged = merged.checkpoint(eager=True)
-    replace_partitions(merged, path, [BUCKET_COLUMN])
+    replace_partitions(merged, path, parts)
     return read_stored(spark, path, schema)
 
 
