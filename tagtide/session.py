@@ -23,16 +23,40 @@ DEFAULT_CONF = {
 }
 
 
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def sizing_conf(input_bytes: int, target_partition_bytes: int = TARGET_PARTITION_BYTES) -> dict:
+    """Partition sizing for an input of ``input_bytes``: scan splits and the
+    initial shuffle width aim at ``target_partition_bytes`` per task, so a
+    task's share fits in executor memory and spills stay rare; adaptive
+    execution then coalesces the shuffle partitions that turn out small.
+    For 100 TB of snapshots this gives about 400,000 initial shuffle
+    partitions, merged at run time to the sizes actually produced."""
+    partitions = max(1, -(-int(input_bytes) // target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "tagtide",
-                  shuffle_partitions: int | None = None, **extra: str) -> SparkSession:
+                  shuffle_partitions: int | None = None, input_bytes: int | None = None,
+                  **extra: str) -> SparkSession:
     """Create (or reuse) a session with the defaults above.
 
-    ``master`` is only needed for local runs; on a cluster the launcher sets it.
+    ``master`` is only needed for local runs; on a cluster the launcher sets
+    it.  ``input_bytes`` sizes partitions for the data to be read (see
+    ``sizing_conf``); ``shuffle_partitions`` overrides the shuffle width.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
+    if input_bytes:
+        conf.update(sizing_conf(input_bytes))
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra)
