@@ -179,8 +179,13 @@ def approx_near_duplicate_pairs(tokens: DataFrame, min_jaccard: float = 0.6, ban
     above 0.99 for j >= 0.8 with the defaults."""
     sets = token_sets(tokens)
     n_hash = bands * rows_per_band
-    sig = F.array(*[F.array_min(F.transform("s", lambda t, i=i: F.xxhash64(t, F.lit(seed + i))))
-                    for i in range(n_hash)])
+
+    def seeded(k: int):
+        # One hash function per seed; a one-argument lambda, since Spark
+        # passes the element's position to a two-argument one.
+        return lambda t: F.xxhash64(t, F.lit(k))
+
+    sig = F.array(*[F.array_min(F.transform("s", seeded(seed + i))) for i in range(n_hash)])
     signed = sets.select("question_id", "s", sig.alias("sig"))
     band_keys = F.array(*[F.struct(F.lit(b).alias("band"),
                                    F.xxhash64(F.slice("sig", b * rows_per_band + 1, rows_per_band)).alias("h"))

@@ -11,7 +11,7 @@ from tagtide.operators import contributors as ops
 from tagtide.plans import watch
 from tagtide.plans.context import JobContext
 from tagtide.sources import tables as t
-from tagtide.sources.store import Store, merge_by_key, read_stored, replace_partitions
+from tagtide.sources.store import Store, merge_by_key, read_stored, write_partitions
 
 COMMUNITY_SHARE = "community_share"
 USER_TAG_CURRENT = "user_tag_current"
@@ -26,7 +26,7 @@ COMMUNITY_SHARE_SCHEMA = T.StructType([
 def write_community_share(spark: SparkSession, store: Store, rows: DataFrame, as_of) -> DataFrame:
     """Replace the day's row of the community share table."""
     path = store.path(COMMUNITY_SHARE)
-    replace_partitions(rows.select(*COMMUNITY_SHARE_SCHEMA.fieldNames()), path, ["date"])
+    write_partitions(spark, rows.select(*COMMUNITY_SHARE_SCHEMA.fieldNames()), path, ["date"])
     return read_stored(spark, path, COMMUNITY_SHARE_SCHEMA).where(F.col("date") == as_date(as_of))
 
 

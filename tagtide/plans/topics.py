@@ -18,7 +18,7 @@ from tagtide.plans import watch
 from tagtide.plans.context import JobContext
 from tagtide.plans import text_sql as sq
 from tagtide.session import ensure_checkpoint_dir
-from tagtide.sources.store import Store, replace_partitions
+from tagtide.sources.store import Store, write_partitions
 
 CLUSTER_SIZES = "cluster_sizes"
 DEFAULT_K = 8
@@ -126,7 +126,7 @@ def cluster_sizes(assigned: DataFrame) -> DataFrame:
 
 def _store_sizes(ctx: JobContext, fit: TopicFit, run: str) -> None:
     sizes = cluster_sizes(fit.assigned).withColumn("run", F.lit(run))
-    replace_partitions(sizes, ctx.store.path(CLUSTER_SIZES), ["run"])
+    write_partitions(ctx.spark, sizes, ctx.store.path(CLUSTER_SIZES), ["run"])
 
 
 def first_pass(ctx: JobContext, k: int = DEFAULT_K) -> TopicFit:

@@ -12,7 +12,7 @@ from tagtide.functions.time import as_date
 from tagtide.operators import trends as ops
 from tagtide.plans import watch
 from tagtide.plans.context import JobContext
-from tagtide.sources.store import Store, read_stored, replace_partitions
+from tagtide.sources.store import Store, read_stored, write_partitions
 
 VIEW_DELTAS = "view_deltas"
 QUESTION_DELTAS = "question_deltas"
@@ -29,14 +29,14 @@ QUESTION_DELTA_SCHEMA = T.StructType([
 def write_view_deltas(spark: SparkSession, store: Store, deltas: DataFrame, dates) -> DataFrame:
     """Replace the given dates of the view delta table with ``deltas``."""
     path = store.path(VIEW_DELTAS)
-    replace_partitions(deltas.select(*VIEW_DELTA_SCHEMA.fieldNames()), path, ["date"])
+    write_partitions(spark, deltas.select(*VIEW_DELTA_SCHEMA.fieldNames()), path, ["date"])
     return read_stored(spark, path, VIEW_DELTA_SCHEMA).where(F.col("date").isin([as_date(d) for d in dates]))
 
 
 def write_question_deltas(spark: SparkSession, store: Store, deltas: DataFrame, dates) -> DataFrame:
     """Replace the given snapshot dates of the question delta table."""
     path = store.path(QUESTION_DELTAS)
-    replace_partitions(deltas.select(*QUESTION_DELTA_SCHEMA.fieldNames()), path, ["snapshot_date"])
+    write_partitions(spark, deltas.select(*QUESTION_DELTA_SCHEMA.fieldNames()), path, ["snapshot_date"])
     return read_stored(spark, path, QUESTION_DELTA_SCHEMA).where(
         F.col("snapshot_date").isin([as_date(d) for d in dates]))
 

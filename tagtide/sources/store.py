@@ -79,6 +79,39 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> N
        .parquet(path))
 
 
+def _fingerprints(df: DataFrame, partition_cols: list[str], ignore_cols=()) -> DataFrame:
+    """Row count and an order-free sum of row hashes per partition."""
+    cols = [c for c in df.columns if c not in set(partition_cols) | set(ignore_cols)]
+    return df.groupBy(*partition_cols).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum(F.xxhash64(*[F.col(c) for c in cols]).cast("decimal(38,0)")).alias("_hash"))
+
+
+def write_partitions(spark: SparkSession, df: DataFrame, path: str, partition_cols: list[str],
+                     ignore_cols=()) -> None:
+    """Replace the partitions of ``df`` whose content differs from what is
+    stored; partitions whose rows are already there (ignoring ``ignore_cols``,
+    such as a load time) are left untouched.  Re-running a job therefore
+    rewrites nothing, and results read from the table earlier stay readable."""
+    if not table_exists(spark, path):
+        replace_partitions(df, path, partition_cols)
+        return
+    df = df.persist()
+    new_fp = _fingerprints(df, partition_cols, ignore_cols)
+    stored = spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    old_fp = _fingerprints(stored.join(new_fp.select(*partition_cols), partition_cols, "left_semi"),
+                           partition_cols, ignore_cols).withColumnRenamed("_rows", "_old_rows") \
+        .withColumnRenamed("_hash", "_old_hash")
+    changed = (new_fp.join(old_fp, partition_cols, "left")
+                     .where(F.col("_old_rows").isNull() | (F.col("_old_rows") != F.col("_rows"))
+                            | (F.col("_old_hash") != F.col("_hash")))
+                     .select(*partition_cols))
+    if changed.take(1):
+        replace_partitions(df.join(F.broadcast(changed), partition_cols, "left_semi").select(*df.columns),
+                           path, partition_cols)
+    df.unpersist()
+
+
 def append_rows(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     df.write.mode("append").partitionBy(*partition_cols).parquet(path)
 
@@ -125,7 +158,7 @@ def merge_by_key(spark: SparkSession, new_rows: DataFrame, path: str, schema: T.
     # lineage is cut in the shared checkpoint folder before the overwrite.
     ensure_checkpoint_dir(spark)
     merged = merged.checkpoint(eager=True)
-    replace_partitions(merged, path, parts)
+    write_partitions(spark, merged, path, parts)
     return read_stored(spark, path, schema)
 
 
