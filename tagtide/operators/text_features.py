@@ -7,8 +7,6 @@ scalars (the document count) and model-sized values reach the driver.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -199,7 +197,3 @@ def approx_near_duplicate_pairs(tokens: DataFrame, min_jaccard: float = 0.6, ban
                    .dropDuplicates(["question_a", "question_b"]))
     return (cand.select("question_a", "question_b", _jaccard(F.col("s"), F.col("s_b")).alias("jaccard"))
                 .where(F.col("jaccard") >= min_jaccard))
-
-
-def lit_float(x: float):
-    return F.lit(float(x)) if not math.isnan(x) else F.lit(None).cast("double")
