@@ -140,9 +140,9 @@ WITH a AS (SELECT owner_display_name, NOT {_STAFF} AS comm FROM answer_snaps
            WHERE snapshot_date = DATE '2026-12-13' AND queried_tag = 'lumen-js'
              AND owner_display_name IS NOT NULL)
 SELECT DATE '2026-12-13' AS date,
-       100.0 * count(DISTINCT CASE WHEN comm THEN owner_display_name END) / count(DISTINCT owner_display_name)
+       CAST(100.0 AS DOUBLE) * count(DISTINCT CASE WHEN comm THEN owner_display_name END) / count(DISTINCT owner_display_name)
          AS pct_community_answerers,
-       100.0 * count(*) FILTER (WHERE comm) / count(*) AS pct_community_answers,
+       CAST(100.0 AS DOUBLE) * count(*) FILTER (WHERE comm) / count(*) AS pct_community_answers,
        CAST(count(DISTINCT CASE WHEN comm THEN owner_display_name END) AS BIGINT) AS community_answerers
 FROM a HAVING count(*) > 0
 """
@@ -154,8 +154,8 @@ SELECT snapshot_date, queried_tag, CAST(count(*) AS BIGINT) AS answers,
        CAST(count(DISTINCT owner_display_name) AS BIGINT) AS answerers,
        CAST(count(*) FILTER (WHERE comm) AS BIGINT) AS community_answers,
        CAST(count(DISTINCT CASE WHEN comm THEN owner_display_name END) AS BIGINT) AS community_answerers,
-       100.0 * count(*) FILTER (WHERE comm) / count(*) AS pct_community_answers,
-       100.0 * count(DISTINCT CASE WHEN comm THEN owner_display_name END) / count(DISTINCT owner_display_name)
+       CAST(100.0 AS DOUBLE) * count(*) FILTER (WHERE comm) / count(*) AS pct_community_answers,
+       CAST(100.0 AS DOUBLE) * count(DISTINCT CASE WHEN comm THEN owner_display_name END) / count(DISTINCT owner_display_name)
          AS pct_community_answerers
 FROM a GROUP BY 1, 2
 """
@@ -231,7 +231,7 @@ WITH a AS (SELECT snapshot_date, queried_tag, question_id,
                   coalesce(owner_display_name IS NOT NULL AND {_STAFF}, false) AS staff FROM answer_snaps)
 SELECT snapshot_date, queried_tag, CAST(count(DISTINCT question_id) AS BIGINT) AS answered_questions,
        CAST(count(DISTINCT CASE WHEN staff THEN question_id END) AS BIGINT) AS staff_questions,
-       100.0 * count(DISTINCT CASE WHEN staff THEN question_id END) / count(DISTINCT question_id) AS staff_pct
+       CAST(100.0 AS DOUBLE) * count(DISTINCT CASE WHEN staff THEN question_id END) / count(DISTINCT question_id) AS staff_pct
 FROM a GROUP BY 1, 2
 """
 
@@ -257,7 +257,7 @@ WITH a AS (SELECT queried_tag, answer_id, is_accepted,
            FROM answer_snaps WHERE snapshot_date = DATE '2026-12-13' AND owner_display_name IS NOT NULL)
 SELECT queried_tag, affiliation, CAST(count(DISTINCT answer_id) AS BIGINT) AS answers,
        CAST(count(DISTINCT CASE WHEN is_accepted THEN answer_id END) AS BIGINT) AS accepted,
-       100.0 * count(DISTINCT CASE WHEN is_accepted THEN answer_id END) / count(DISTINCT answer_id) AS accepted_pct
+       CAST(100.0 AS DOUBLE) * count(DISTINCT CASE WHEN is_accepted THEN answer_id END) / count(DISTINCT answer_id) AS accepted_pct
 FROM a GROUP BY 1, 2
 """
 
@@ -297,6 +297,6 @@ u AS (SELECT snapshot_date, queried_tag, owner_user_id, count(DISTINCT answer_id
 t AS (SELECT snapshot_date, queried_tag, count(DISTINCT answer_id) AS answers FROM k GROUP BY 1, 2),
 b AS (SELECT *, row_number() OVER (PARTITION BY snapshot_date, queried_tag ORDER BY n DESC, owner_user_id) AS r FROM u)
 SELECT t.snapshot_date, t.queried_tag, CAST(t.answers AS BIGINT) AS answers, b.owner_user_id AS top_user_id,
-       CAST(b.n AS BIGINT) AS top_answers, 100.0 * b.n / t.answers AS top_share_pct
+       CAST(b.n AS BIGINT) AS top_answers, CAST(100.0 AS DOUBLE) * b.n / t.answers AS top_share_pct
 FROM t JOIN b ON b.snapshot_date = t.snapshot_date AND b.queried_tag = t.queried_tag AND b.r = 1
 """

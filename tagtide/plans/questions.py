@@ -283,6 +283,6 @@ ANSWERED_SHARE_PER_TAG_SQL = """
 WITH q AS (SELECT snapshot_date, queried_tag, question_id, max(CAST(is_answered AS INTEGER)) AS a
            FROM question_snaps GROUP BY 1, 2, 3)
 SELECT snapshot_date, queried_tag, CAST(count(*) AS BIGINT) AS questions, CAST(sum(a) AS BIGINT) AS answered,
-       100.0 * sum(a) / count(*) AS answered_pct
+       CAST(100.0 AS DOUBLE) * sum(a) / count(*) AS answered_pct
 FROM q GROUP BY 1, 2
 """

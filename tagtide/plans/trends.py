@@ -184,7 +184,7 @@ TAG_VIEW_SHARE_SQL = """
 WITH t AS (SELECT snapshot_date, queried_tag, sum(view_count) AS v FROM question_snaps GROUP BY 1, 2)
 SELECT snapshot_date, queried_tag,
        CASE WHEN sum(v) OVER (PARTITION BY snapshot_date) = 0 THEN NULL
-            ELSE CAST(100.0 * v / sum(v) OVER (PARTITION BY snapshot_date) AS DOUBLE) END AS share_pct
+            ELSE CAST(CAST(100.0 AS DOUBLE) * v / sum(v) OVER (PARTITION BY snapshot_date) AS DOUBLE) END AS share_pct
 FROM t
 """
 
