@@ -93,17 +93,22 @@ class TermRules:
         return F.map_from_arrays(F.array(*[F.lit(k) for k in keys]),
                                  F.array(*[F.lit(mapping[k]) for k in keys]))
 
+    # Membership tests are written as IN lists, which the optimizer turns into
+    # hash sets, so a token costs one lookup however long the lists are; the
+    # replacement map is only consulted for tokens that are synonyms.
+
     def replace_synonyms(self, tokens) -> Column:
         if not self.synonyms:
             return _col(tokens)
         table = self._map(self.synonyms)
-        return F.transform(_col(tokens), lambda t: F.coalesce(F.try_element_at(table, t), t))
+        keys = sorted(self.synonyms)
+        return F.transform(_col(tokens), lambda t: F.when(t.isin(keys), F.element_at(table, t)).otherwise(t))
 
     def drop_stop_words(self, tokens) -> Column:
         if not self.stop_words:
             return _col(tokens)
-        table = self._map({w: True for w in self.stop_words})
-        return F.filter(_col(tokens), lambda t: F.try_element_at(table, t).isNull())
+        words = sorted(self.stop_words)
+        return F.filter(_col(tokens), lambda t: ~t.isin(words))
 
 
 def tokenize(text, rules: TermRules, min_len: int = MIN_TOKEN_LENGTH) -> Column:
