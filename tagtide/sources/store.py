@@ -92,7 +92,11 @@ def write_partitions(spark: SparkSession, df: DataFrame, path: str, partition_co
     """Replace the partitions of ``df`` whose content differs from what is
     stored; partitions whose rows are already there (ignoring ``ignore_cols``,
     such as a load time) are left untouched.  Re-running a job therefore
-    rewrites nothing, and results read from the table earlier stay readable."""
+    rewrites nothing, and results read from the table earlier stay readable.
+
+    One job compares per-partition fingerprints (row count and a sum of row
+    hashes) and returns the keys of the partitions that changed, a list
+    bounded by the partitions written; a second job writes only those."""
     if not table_exists(spark, path):
         replace_partitions(df, path, partition_cols)
         return
@@ -105,9 +109,10 @@ def write_partitions(spark: SparkSession, df: DataFrame, path: str, partition_co
     changed = (new_fp.join(old_fp, partition_cols, "left")
                      .where(F.col("_old_rows").isNull() | (F.col("_old_rows") != F.col("_rows"))
                             | (F.col("_old_hash") != F.col("_hash")))
-                     .select(*partition_cols))
-    if changed.take(1):
-        replace_partitions(df.join(F.broadcast(changed), partition_cols, "left_semi").select(*df.columns),
+                     .select(*partition_cols).collect())
+    if changed:
+        keys = spark.createDataFrame(changed, df.select(*partition_cols).schema)
+        replace_partitions(df.join(F.broadcast(keys), partition_cols, "left_semi").select(*df.columns),
                            path, partition_cols)
     df.unpersist()
 
@@ -127,7 +132,7 @@ def key_bucket(keys: list[str], buckets: int):
 
 def merge_by_key(spark: SparkSession, new_rows: DataFrame, path: str, schema: T.StructType,
                  keys: list[str], combine, buckets: int = 64,
-                 partition_keys: list[str] | None = None) -> DataFrame:
+                 partition_keys: list[str] | None = None, skip_unchanged: bool = True) -> DataFrame:
     """Upsert ``new_rows`` into the current-state table at ``path``.
 
     The table is partitioned by ``partition_keys`` (a prefix of ``keys`` that
@@ -137,7 +142,9 @@ def merge_by_key(spark: SparkSession, new_rows: DataFrame, path: str, schema: T.
 
     ``combine(df)`` receives existing and new rows together (existing rows
     carry ``_is_new = false``) and must return one row per key with the
-    columns of ``schema``.  Returns the merged table, read back from storage.
+    columns of ``schema``.  With ``skip_unchanged`` partitions whose merged
+    content equals the stored one are not rewritten.  Returns the merged
+    table, read back from storage.
     """
     parts = list(partition_keys or []) + [BUCKET_COLUMN]
     incoming = new_rows.select(*schema.fieldNames()).withColumn("_is_new", F.lit(True)) \
@@ -158,7 +165,10 @@ def merge_by_key(spark: SparkSession, new_rows: DataFrame, path: str, schema: T.
     # lineage is cut in the shared checkpoint folder before the overwrite.
     ensure_checkpoint_dir(spark)
     merged = merged.checkpoint(eager=True)
-    write_partitions(spark, merged, path, parts)
+    if skip_unchanged:
+        write_partitions(spark, merged, path, parts)
+    else:
+        replace_partitions(merged, path, parts)
     return read_stored(spark, path, schema)
 
 
