@@ -40,77 +40,93 @@ def community_share_job(spark: SparkSession, root: str, as_of=watch.HISTORY_END,
 
 
 def community_share_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Community share of answers and of distinct answerer names for every tag and day."""
     ctx = JobContext(spark, root)
     return ops.community_share_history(ctx.answers, ctx.staff_rules)
 
 
 def classify_answerers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct answerer display name labelled staff or community, with the rule that matched."""
     ctx = JobContext(spark, root)
     return ops.classify_answerers(ctx.answers, ctx.staff_rules)
 
 
 def distinct_answerers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct answerers per tag and day, by display name and by user id."""
     return ops.distinct_answerers(JobContext(spark, root).answers)
 
 
 def answerer_expertise_job(spark: SparkSession, root: str, as_of=watch.HISTORY_END,
                            tags=tuple(watch.EXPERTISE_TAGS), top: int = 3) -> DataFrame:
+    """How many answerers of the chosen tags on one day have each site tag among their top three."""
     ctx = JobContext(spark, root)
     return ops.answerer_expertise(ctx.answers, ctx.user_tag_stats, as_of, list(tags), top)
 
 
 def expertise_by_tag_job(spark: SparkSession, root: str, as_of=watch.HISTORY_END) -> DataFrame:
+    """The same expertise count for every answer tag separately, ranked within the tag."""
     ctx = JobContext(spark, root)
     return ops.expertise_by_tag(ctx.answers, ctx.user_tag_stats, as_of)
 
 
 def top_tags_per_user_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's three strongest answer tags from the latest fetched tag records."""
     return ops.top_tags_per_user(JobContext(spark, root).user_tag_stats)
 
 
 def answerer_tag_lookup_job(spark: SparkSession, root: str, as_of=watch.HISTORY_END,
                             tags=tuple(watch.EXPERTISE_TAGS)) -> DataFrame:
+    """Current tag records of the distinct answerers of the chosen tags on one day."""
     ctx = JobContext(spark, root)
     return ops.answerer_tag_lookup(ctx.answers, ctx.user_tag_stats, as_of, list(tags))
 
 
 def answerer_leaderboard_job(spark: SparkSession, root: str, as_of=watch.HISTORY_END) -> DataFrame:
+    """Top ten answerers per tag on one day by distinct answers."""
     return ops.answerer_leaderboard(JobContext(spark, root).answers, as_of)
 
 
 def staff_answer_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per tag and day, the share of answered questions with at least one staff answer."""
     ctx = JobContext(spark, root)
     return ops.staff_answer_coverage(ctx.answers, ctx.staff_rules)
 
 
 def display_name_collisions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Display names used by several user ids, which distort counting answerers by name."""
     return ops.display_name_collisions(JobContext(spark, root).answers)
 
 
 def staff_rule_hits_job(spark: SparkSession, root: str) -> DataFrame:
+    """How many names and answers each staff rule matches, including rules that match nothing."""
     ctx = JobContext(spark, root)
     return ops.staff_rule_hits(ctx.answers, ctx.table(t.STAFF_RULES), ctx.staff_rules)
 
 
 def accepted_rate_by_affiliation_job(spark: SparkSession, root: str, as_of=watch.HISTORY_END) -> DataFrame:
+    """Per tag on one day, how often staff and community answers are accepted."""
     ctx = JobContext(spark, root)
     return ops.accepted_rate_by_affiliation(ctx.answers, ctx.staff_rules, as_of)
 
 
 def new_answerers_per_day_job(spark: SparkSession, root: str) -> DataFrame:
+    """Daily answerers and how many of them answer for the first time."""
     return ops.new_answerers_per_day(JobContext(spark, root).answers)
 
 
 def answerer_weekly_retention_job(spark: SparkSession, root: str, start=watch.HISTORY_START) -> DataFrame:
+    """Weekly cohorts of answerers and how many answer again in later weeks."""
     return ops.answerer_weekly_retention(JobContext(spark, root).answers, start)
 
 
 def approx_distinct_answerers_job(spark: SparkSession, root: str) -> DataFrame:
+    """HyperLogLog++ estimate of distinct answerer ids per tag and day, for very large histories."""
     return ops.approx_distinct_answerers(JobContext(spark, root).answers)
 
 
 def answer_latency_job(spark: SparkSession, root: str, tags=tuple(watch.ANSWER_TAGS),
                        start=watch.HISTORY_START, end=watch.HISTORY_END) -> DataFrame:
+    """Per answer tag: questions created in the window, how many got answered, and the median hours to the first answer."""
     ctx = JobContext(spark, root)
     return ops.answer_latency(ctx.questions, ctx.answers, list(tags), start, end)
 

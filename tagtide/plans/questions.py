@@ -56,6 +56,7 @@ def snapshot_quality_report_job(spark: SparkSession, root: str, store: Store | N
 
 
 def missing_tag_days_job(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a watched tag's run left no snapshot rows, for both snapshot tables."""
     ctx = JobContext(spark, root)
     return quality.missing_tag_days(ctx.questions, t.QUESTION_SNAPS).unionByName(
         quality.missing_tag_days(ctx.answers, t.ANSWER_SNAPS))
@@ -63,21 +64,25 @@ def missing_tag_days_job(spark: SparkSession, root: str) -> DataFrame:
 
 def answer_count_consistency_job(spark: SparkSession, root: str, as_of=watch.HISTORY_END,
                                  tags=tuple(watch.ANSWER_TAGS)) -> DataFrame:
+    """Each question's reported answer count against the answers captured the same day."""
     ctx = JobContext(spark, root)
     return quality.answer_count_consistency(ctx.questions, ctx.answers, as_of, list(tags))
 
 
 def approx_view_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of views per tag and day."""
     return quality.approx_view_quantiles(JobContext(spark, root).questions)
 
 
 def snapshot_slice_job(spark: SparkSession, root: str, as_of=watch.HISTORY_END, days_back: int = 2,
                        tags=tuple(watch.SLICE_TAGS), columns=tuple(watch.SLICE_COLUMNS)) -> DataFrame:
+    """One day of the question snapshot, some days back, for chosen tags and columns."""
     return snapshots.snapshot_slice(JobContext(spark, root).questions, as_of, days_back,
                                     list(tags), list(columns))
 
 
 def question_lifecycle_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per question: first and last day seen, days and tags seen, and view growth."""
     return ops.question_lifecycle(JobContext(spark, root).questions)
 
 
@@ -100,30 +105,37 @@ def question_title_history_job(spark: SparkSession, root: str, store: Store | No
 
 
 def top_viewed_questions_job(spark: SparkSession, root: str, as_of=watch.HISTORY_END) -> DataFrame:
+    """The ten most viewed questions of each tag on one day."""
     return ops.top_viewed_questions(JobContext(spark, root).questions, as_of)
 
 
 def fastest_rising_questions_job(spark: SparkSession, root: str, as_of=watch.HISTORY_END) -> DataFrame:
+    """The ten questions of each tag with the largest view gain over the last week."""
     return ops.fastest_rising_questions(JobContext(spark, root).questions, as_of)
 
 
 def unanswered_backlog_job(spark: SparkSession, root: str, as_of=watch.HISTORY_END) -> DataFrame:
+    """Unanswered questions per tag on one day, grouped by age."""
     return ops.unanswered_backlog(JobContext(spark, root).questions, as_of)
 
 
 def tag_cooccurrence_job(spark: SparkSession, root: str, as_of=watch.HISTORY_END) -> DataFrame:
+    """How often pairs of tags appear together on the same question on one day."""
     return ops.tag_cooccurrence(JobContext(spark, root).questions, as_of)
 
 
 def distinct_titles_job(spark: SparkSession, root: str) -> DataFrame:
+    """One row per exact title across the history, with the questions carrying it."""
     return ops.distinct_titles(JobContext(spark, root).questions)
 
 
 def duplicate_title_groups_job(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of questions whose current titles coincide after light normalisation."""
     return ops.duplicate_title_groups(JobContext(spark, root).questions)
 
 
 def vanished_questions_job(spark: SparkSession, root: str, as_of=watch.HISTORY_END) -> DataFrame:
+    """Questions a tag's run returned yesterday but not today."""
     return ops.vanished_questions(JobContext(spark, root).questions, as_of)
 
 

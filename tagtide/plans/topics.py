@@ -26,15 +26,18 @@ SEED = 42
 
 
 def strip_html_bodies_job(spark: SparkSession, root: str, as_of=watch.HISTORY_END) -> DataFrame:
+    """Plain text of every question body on one day."""
     return tf.strip_html_bodies(JobContext(spark, root).questions, as_of)
 
 
 def tokenize_titles_job(spark: SparkSession, root: str, as_of=watch.HISTORY_END) -> DataFrame:
+    """Normalised word tokens of every question title on one day."""
     ctx = JobContext(spark, root)
     return tf.tokenize_titles(ctx.questions, ctx.term_rules, as_of)
 
 
 def tag_term_frequencies_job(spark: SparkSession, root: str, as_of=watch.HISTORY_END, n: int = 25) -> DataFrame:
+    """The 25 most frequent body terms of each tag on one day."""
     ctx = JobContext(spark, root)
     bodies = tf.day_texts(ctx.questions, as_of, "body", per_tag=True)
     tokens = bodies.select("queried_tag", "question_id", tokenize("body", ctx.term_rules).alias("tokens"))
@@ -67,24 +70,29 @@ def clustering_corpus(ctx: JobContext, tag: str = watch.CLUSTER_TAG, as_of=watch
 
 
 def build_vocabulary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Terms kept for clustering one tag's titles, with document frequency and idf."""
     return clustering_corpus(JobContext(spark, root)).vocabulary
 
 
 def tfidf_weights_job(spark: SparkSession, root: str) -> DataFrame:
+    """Unit-length TF-IDF weights of the clustering corpus in long form."""
     return clustering_corpus(JobContext(spark, root)).weights
 
 
 def empty_documents_job(spark: SparkSession, root: str) -> DataFrame:
+    """Clustering corpus documents with no vocabulary term (they cluster as zero vectors)."""
     c = clustering_corpus(JobContext(spark, root))
     return tf.empty_documents(c.docs, c.tokens, c.vocabulary)
 
 
 def cosine_similarities_job(spark: SparkSession, root: str) -> DataFrame:
+    """Cosine similarity of every pair of corpus documents that share a term."""
     return tf.cosine_similarities(clustering_corpus(JobContext(spark, root)).weights)
 
 
 def near_duplicate_titles_job(spark: SparkSession, root: str, as_of=watch.HISTORY_END,
                               threshold: float = 0.8) -> DataFrame:
+    """Exact pairs of questions under the same tag whose title token sets have Jaccard >= threshold."""
     ctx = JobContext(spark, root)
     tokens = tf.tokenize_titles(ctx.questions, ctx.term_rules, as_of)
     members = ctx.questions.where(F.col("snapshot_date") == F.lit(as_date(as_of))) \
@@ -93,6 +101,7 @@ def near_duplicate_titles_job(spark: SparkSession, root: str, as_of=watch.HISTOR
 
 
 def approx_near_duplicate_titles_job(spark: SparkSession, root: str, as_of=watch.HISTORY_END) -> DataFrame:
+    """MinHash-banded near-duplicate title pairs over the whole day, for corpora too large for exact pairing."""
     ctx = JobContext(spark, root)
     return tf.approx_near_duplicate_pairs(tf.tokenize_titles(ctx.questions, ctx.term_rules, as_of))
 
@@ -154,6 +163,7 @@ def cluster_question_titles_job(spark: SparkSession, root: str, store: Store | N
 
 
 def recluster_without_junk_job(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
+    """Second-pass clustering: the largest first-pass cluster dropped and everything refitted with one cluster fewer."""
     ctx = JobContext(spark, root, store)
     return second_pass(ctx, first_pass(ctx)).assigned.select("question_id", "cluster")
 
@@ -171,6 +181,7 @@ def elbow_curve_job(spark: SparkSession, root: str, ks=range(1, 20), store: Stor
 
 
 def lsa_explained_variance_job(spark: SparkSession, root: str) -> DataFrame:
+    """Share of the TF-IDF variance kept by the latent semantic projection."""
     ctx = JobContext(spark, root)
     c = clustering_corpus(ctx)
     model = cl.fit_lsa(spark, c.docs, c.weights, [])
@@ -185,6 +196,7 @@ def lsa_explained_variance_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lsa_document_vectors_job(spark: SparkSession, root: str) -> DataFrame:
+    """Unit-length latent semantic vectors of the clustering corpus."""
     ctx = JobContext(spark, root)
     c = clustering_corpus(ctx)
     model = cl.fit_lsa(spark, c.docs, c.weights, [])
@@ -192,10 +204,12 @@ def lsa_document_vectors_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cluster_sizes_job(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
+    """Documents per cluster of the title clustering, largest first."""
     return cluster_sizes(first_pass(JobContext(spark, root, store)).assigned)
 
 
 def cluster_top_terms_job(spark: SparkSession, root: str, n: int = 10, store: Store | None = None) -> DataFrame:
+    """The ten heaviest vocabulary terms of each cluster centroid mapped back to term space."""
     fit = first_pass(JobContext(spark, root, store))
     means = [(r["cluster"], r["mean"]) for r in cl.cluster_means(fit.assigned, []).collect()]
     return cl.top_terms(spark, means, fit.model, next(iter(fit.model.n_docs), ""), n)

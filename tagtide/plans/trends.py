@@ -83,27 +83,33 @@ def weekly_question_delta_history_job(spark: SparkSession, root: str,
 
 
 def tag_view_totals_job(spark: SparkSession, root: str) -> DataFrame:
+    """Total views and row count per tag and snapshot day."""
     return ops.tag_view_totals(JobContext(spark, root).questions)
 
 
 def tag_question_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot rows and distinct questions per tag and day (their gap shows repeats)."""
     return ops.tag_question_counts(JobContext(spark, root).questions)
 
 
 def rolling_views_7d_job(spark: SparkSession, root: str) -> DataFrame:
+    """Seven-day trailing mean of each tag's daily total views."""
     return ops.rolling_views_7d(JobContext(spark, root).questions)
 
 
 def tag_view_rank_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Daily rank of tags by total views and the move since the previous day."""
     return ops.tag_view_rank_changes(JobContext(spark, root).questions)
 
 
 def tag_view_share_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each tag's share of the day's total views."""
     return ops.tag_view_share(JobContext(spark, root).questions)
 
 
 def new_questions_per_tag_job(spark: SparkSession, root: str, start=watch.HISTORY_START,
                               end=watch.HISTORY_END) -> DataFrame:
+    """Questions created per tag and day in the history window, with a running total."""
     return ops.new_questions_per_tag(JobContext(spark, root).questions, start, end)
 
 
