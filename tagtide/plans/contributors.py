@@ -126,7 +126,8 @@ def approx_distinct_answerers_job(spark: SparkSession, root: str) -> DataFrame:
 
 def answer_latency_job(spark: SparkSession, root: str, tags=tuple(watch.ANSWER_TAGS),
                        start=watch.HISTORY_START, end=watch.HISTORY_END) -> DataFrame:
-    """Per answer tag: questions created in the window, how many got answered, and the median hours to the first answer."""
+    """Per answer tag: questions created in the window, how many got answered,
+    and the median hours to the first answer."""
     ctx = JobContext(spark, root)
     return ops.answer_latency(ctx.questions, ctx.answers, list(tags), start, end)
 
