@@ -26,7 +26,8 @@ COMMUNITY_SHARE_SCHEMA = T.StructType([
 def write_community_share(spark: SparkSession, store: Store, rows: DataFrame, as_of) -> DataFrame:
     """Replace the day's row of the community share table."""
     path = store.path(COMMUNITY_SHARE)
-    write_partitions(spark, rows.select(*COMMUNITY_SHARE_SCHEMA.fieldNames()), path, ["date"])
+    write_partitions(spark, rows.select(*COMMUNITY_SHARE_SCHEMA.fieldNames()), path, ["date"],
+                     known_values=[as_date(as_of)])
     return read_stored(spark, path, COMMUNITY_SHARE_SCHEMA).where(F.col("date") == as_date(as_of))
 
 

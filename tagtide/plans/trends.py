@@ -29,14 +29,16 @@ QUESTION_DELTA_SCHEMA = T.StructType([
 def write_view_deltas(spark: SparkSession, store: Store, deltas: DataFrame, dates) -> DataFrame:
     """Replace the given dates of the view delta table with ``deltas``."""
     path = store.path(VIEW_DELTAS)
-    write_partitions(spark, deltas.select(*VIEW_DELTA_SCHEMA.fieldNames()), path, ["date"])
+    write_partitions(spark, deltas.select(*VIEW_DELTA_SCHEMA.fieldNames()), path, ["date"],
+                     known_values=[as_date(d) for d in dates])
     return read_stored(spark, path, VIEW_DELTA_SCHEMA).where(F.col("date").isin([as_date(d) for d in dates]))
 
 
 def write_question_deltas(spark: SparkSession, store: Store, deltas: DataFrame, dates) -> DataFrame:
     """Replace the given snapshot dates of the question delta table."""
     path = store.path(QUESTION_DELTAS)
-    write_partitions(spark, deltas.select(*QUESTION_DELTA_SCHEMA.fieldNames()), path, ["snapshot_date"])
+    write_partitions(spark, deltas.select(*QUESTION_DELTA_SCHEMA.fieldNames()), path, ["snapshot_date"],
+                     known_values=[as_date(d) for d in dates])
     return read_stored(spark, path, QUESTION_DELTA_SCHEMA).where(
         F.col("snapshot_date").isin([as_date(d) for d in dates]))
 

@@ -87,8 +87,16 @@ def _fingerprints(df: DataFrame, partition_cols: list[str], ignore_cols=()) -> D
         F.sum(F.xxhash64(*[F.col(c) for c in cols]).cast("decimal(38,0)")).alias("_hash"))
 
 
+def partition_exists(spark: SparkSession, path: str, col: str, value) -> bool:
+    """Whether the folder of partition ``col=value`` exists (dates and plain
+    strings only; Spark escapes other characters in folder names)."""
+    jvm = spark._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(f"{path}/{col}={value}")
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+
+
 def write_partitions(spark: SparkSession, df: DataFrame, path: str, partition_cols: list[str],
-                     ignore_cols=()) -> None:
+                     ignore_cols=(), known_values=None) -> None:
     """Replace the partitions of ``df`` whose content differs from what is
     stored; partitions whose rows are already there (ignoring ``ignore_cols``,
     such as a load time) are left untouched.  Re-running a job therefore
@@ -96,10 +104,17 @@ def write_partitions(spark: SparkSession, df: DataFrame, path: str, partition_co
 
     One job compares per-partition fingerprints (row count and a sum of row
     hashes) and returns the keys of the partitions that changed, a list
-    bounded by the partitions written; a second job writes only those."""
+    bounded by the partitions written; a second job writes only those.  When
+    the caller knows the values of a single partition column it writes
+    (``known_values``) and none of them is stored yet, the write goes ahead
+    without the comparison."""
     if not table_exists(spark, path):
         replace_partitions(df, path, partition_cols)
         return
+    if known_values is not None and len(partition_cols) == 1 and not any(
+            partition_exists(spark, path, partition_cols[0], v) for v in known_values):
+        replace_partitions(df, path, partition_cols)
+        return
     df = df.persist()
     new_fp = _fingerprints(df, partition_cols, ignore_cols)
     stored = spark.read.schema(df.schema).parquet(path).select(*df.columns)
