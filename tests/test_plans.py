@@ -11,6 +11,9 @@ import uuid
 import pytest
 
 from tagtide.operators import contributors, questions, snapshots, trends
+from tagtide.operators import ingest as ingest_ops
+from tagtide.operators import text_features as tf
+from tagtide.sources.pages import ANSWER_ITEM_SCHEMA
 from tagtide.plans.context import JobContext
 from tagtide.sources import tables as t
 from tagtide.sources.store import read_stored, replace_partitions
@@ -56,6 +59,16 @@ def test_stored_snapshot_prunes_partitions(spark, scratch, ctx):
     lambda c: snapshots.dedupe_question_snaps(c.questions),
     lambda c: questions.tag_cooccurrence(c.questions, "2026-12-13"),
     lambda c: questions.question_title_history(c.questions),
+    lambda c: ingest_ops.ingest_question_pages(c.question_pages, "2026-12-14"),
+    lambda c: ingest_ops.page_run_audit(c.answer_pages, "answer_pages", ANSWER_ITEM_SCHEMA,
+                                        ingest_ops.answer_post_key),
+    lambda c: tf.tokenize_titles(c.questions, c.term_rules, "2026-12-13"),
+    lambda c: tf.tfidf(tf.tokenize_titles(c.questions, c.term_rules, "2026-12-13"),
+                       tf.build_vocabulary(tf.tokenize_titles(c.questions, c.term_rules, "2026-12-13"), 2)),
+    lambda c: tf.near_duplicate_pairs(tf.tokenize_titles(c.questions, c.term_rules, "2026-12-13")),
+    lambda c: tf.cosine_similarities(tf.tfidf(tf.tokenize_titles(c.questions, c.term_rules, "2026-12-13"),
+                                              tf.build_vocabulary(tf.tokenize_titles(
+                                                  c.questions, c.term_rules, "2026-12-13"), 2))),
 ])
 def test_no_python_or_cartesian(ctx, build):
     plan = _plan(build(ctx))
