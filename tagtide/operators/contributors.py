@@ -267,3 +267,31 @@ def top_answerer_share(answers: DataFrame) -> DataFrame:
                   .select("snapshot_date", "queried_tag", "answers",
                           F.col("owner_user_id").alias("top_user_id"), F.col("user_answers").alias("top_answers"),
                           _pct("user_answers", "answers").alias("top_share_pct")))
+
+
+def answer_latency_by_affiliation(questions: DataFrame, answers: DataFrame, rules: StaffRules,
+                                  tags: Iterable[str], start, end) -> DataFrame:
+    """Per answer tag and affiliation (staff, community): questions created in
+    [start, end], how many got an answer from that side, and the median hours
+    to that side's first answer (the ceil(n/2)-th smallest).  Answers without
+    a display name have no affiliation and are left out."""
+    from tagtide.functions.time import utc_date
+
+    created = filter_tags(questions, tags).where(
+        utc_date("creation_date").between(date_lit(start), date_lit(end)))
+    qs = created.groupBy("queried_tag", "question_id").agg(F.min("creation_date").alias("created"))
+    named = answers.where(F.col("owner_display_name").isNotNull()).withColumn(
+        "affiliation", F.when(rules.is_staff("owner_display_name"), F.lit("staff")).otherwise(F.lit("community")))
+    first = named.groupBy("question_id", "affiliation").agg(F.min("creation_date").alias("first_answer"))
+    hours = (qs.join(first, "question_id")
+               .select("queried_tag", "affiliation",
+                       ((F.unix_micros("first_answer") - F.unix_micros("created")) / F.lit(3.6e9)).alias("hours")))
+    grid = (qs.groupBy("queried_tag").agg(F.count(F.lit(1)).alias("questions"))
+              .withColumn("affiliation", F.explode(F.array(F.lit("community"), F.lit("staff")))))
+    answered = hours.groupBy("queried_tag", "affiliation").agg(F.count(F.lit(1)).alias("answered"))
+    medians = lower_median_by_group(hours, ["queried_tag", "affiliation"], "hours", out="median_hours")
+    return (grid.join(answered, ["queried_tag", "affiliation"], "left")
+                .join(medians, ["queried_tag", "affiliation"], "left")
+                .select("queried_tag", "affiliation", "questions",
+                        F.coalesce("answered", F.lit(0)).cast("bigint").alias("answered"),
+                        F.col("median_hours").cast("double")))

@@ -147,6 +147,14 @@ def top_answerer_share_job(spark: SparkSession, root: str) -> DataFrame:
     return ops.top_answerer_share(JobContext(spark, root).answers)
 
 
+def answer_latency_by_affiliation_job(spark: SparkSession, root: str, tags=tuple(watch.ANSWER_TAGS),
+                                      start=watch.HISTORY_START, end=watch.HISTORY_END) -> DataFrame:
+    """Per answer tag, how fast staff and community each give a question its
+    first answer: questions created in the window, answered, median hours."""
+    ctx = JobContext(spark, root)
+    return ops.answer_latency_by_affiliation(ctx.questions, ctx.answers, ctx.staff_rules, list(tags), start, end)
+
+
 # Reference SQL (DuckDB) stating what the jobs above return.
 
 _STAFF = """(owner_display_name IN (SELECT pattern FROM staff_rules WHERE rule_kind = 'name')
@@ -318,3 +326,21 @@ SELECT t.snapshot_date, t.queried_tag, CAST(t.answers AS BIGINT) AS answers, b.o
        CAST(b.n AS BIGINT) AS top_answers, CAST(100.0 AS DOUBLE) * b.n / t.answers AS top_share_pct
 FROM t JOIN b ON b.snapshot_date = t.snapshot_date AND b.queried_tag = t.queried_tag AND b.r = 1
 """
+
+ANSWER_LATENCY_BY_AFFILIATION_SQL = f"""
+WITH q AS (SELECT queried_tag, question_id, min(creation_date) AS created FROM question_snaps
+           WHERE queried_tag IN ('sheet-addins', 'writer-addins', 'mail-addin', 'deck-addins',
+                                 'mail-web-addins', 'lumen-js', 'writer-web-addins')
+             AND CAST(creation_date AT TIME ZONE 'UTC' AS DATE) BETWEEN DATE '2026-11-16' AND DATE '2026-12-13'
+           GROUP BY 1, 2),
+a AS (SELECT question_id, CASE WHEN {_STAFF} THEN 'staff' ELSE 'community' END AS affiliation, creation_date
+      FROM answer_snaps WHERE owner_display_name IS NOT NULL),
+f AS (SELECT question_id, affiliation, min(creation_date) AS first_answer FROM a GROUP BY 1, 2),
+h AS (SELECT q.queried_tag, f.affiliation, (epoch_us(f.first_answer) - epoch_us(q.created)) / 3.6e9 AS hours
+      FROM q JOIN f USING (question_id)),
+g AS (SELECT queried_tag, count(*) AS questions, unnest(['community', 'staff']) AS affiliation FROM q GROUP BY 1)
+SELECT g.queried_tag, g.affiliation, CAST(g.questions AS BIGINT) AS questions,
+       CAST(count(h.hours) AS BIGINT) AS answered, CAST(quantile_disc(h.hours, 0.5) AS DOUBLE) AS median_hours
+FROM g LEFT JOIN h ON h.queried_tag = g.queried_tag AND h.affiliation = g.affiliation
+GROUP BY 1, 2, 3
+"""
