@@ -144,6 +144,11 @@ def answered_share_per_tag_job(spark: SparkSession, root: str) -> DataFrame:
     return ops.answered_share_per_tag(JobContext(spark, root).questions)
 
 
+def tag_churn_job(spark: SparkSession, root: str) -> DataFrame:
+    """Questions entering, leaving and staying in each tag's run from one day to the next."""
+    return ops.tag_churn(JobContext(spark, root).questions)
+
+
 # Reference SQL (DuckDB) stating what the jobs above return.
 
 DEDUPE_QUESTION_SNAPS_SQL = """
@@ -298,3 +303,21 @@ SELECT snapshot_date, queried_tag, CAST(count(*) AS BIGINT) AS questions, CAST(s
        CAST(100.0 AS DOUBLE) * sum(a) / count(*) AS answered_pct
 FROM q GROUP BY 1, 2
 """
+
+TAG_CHURN_SQL = """
+WITH p AS (SELECT DISTINCT queried_tag, question_id, snapshot_date FROM question_snaps),
+d AS (SELECT DISTINCT queried_tag, snapshot_date FROM p),
+k AS (SELECT a.queried_tag, a.snapshot_date FROM d a JOIN d b
+      ON a.queried_tag = b.queried_tag AND b.snapshot_date = a.snapshot_date - 1)
+SELECT k.queried_tag, k.snapshot_date,
+       CAST((SELECT count(*) FROM p x WHERE x.queried_tag = k.queried_tag AND x.snapshot_date = k.snapshot_date
+             AND NOT EXISTS (SELECT 1 FROM p y WHERE y.queried_tag = x.queried_tag AND y.question_id = x.question_id
+                             AND y.snapshot_date = k.snapshot_date - 1)) AS BIGINT) AS entered,
+       CAST((SELECT count(*) FROM p x WHERE x.queried_tag = k.queried_tag AND x.snapshot_date = k.snapshot_date - 1
+             AND NOT EXISTS (SELECT 1 FROM p y WHERE y.queried_tag = x.queried_tag AND y.question_id = x.question_id
+                             AND y.snapshot_date = k.snapshot_date)) AS BIGINT) AS "left",
+       CAST((SELECT count(*) FROM p x JOIN p y ON x.queried_tag = y.queried_tag AND x.question_id = y.question_id
+             WHERE x.queried_tag = k.queried_tag AND x.snapshot_date = k.snapshot_date
+               AND y.snapshot_date = k.snapshot_date - 1) AS BIGINT) AS stayed
+FROM k
+"""
