@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.llm import lines, mixing, neardup, pieces, quality
+from tagtide.llm import balltree, language, lines, mixing, neardup, pieces, quality, tokenfiles
 from tagtide.llm.storage import stored
 
 
@@ -50,3 +50,24 @@ def encoded_pieces(spark: SparkSession, root: str, model_file: str | None = None
     """Every document as SentencePiece ids with merge-dropout, and whether decoding
     them gives the text back."""
     return pieces.encode_checked(_table(spark, root, "documents"), model_file or _tokenizer("piece_bpe_32k.model"))
+
+
+def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs = _table(spark, root, "documents").select("doc_id", "text", "lang")
+    held_out = language.fold(F.col("doc_id"), 4) == 2
+    model = language.learn(docs.where(~held_out))
+    return language.predict(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def token_files(spark: SparkSession, root: str, tokenizer_file: str | None = None, end: int = 2) -> DataFrame:
+    """Encode all documents into token files and describe each from what is read back."""
+    written = tokenfiles.write(_table(spark, root, "documents"), tokenizer_file or _tokenizer("word_bpe_49k.json"), end)
+    return written.documents()
+
+
+def nearest_vectors(spark: SparkSession, root: str, k: int = 20, every: int = 20) -> DataFrame:
+    """The ``k`` vectors with the highest inner product for every ``every``-th vec_id."""
+    rows = _table(spark, root, "embeddings").select(F.col("vec_id").alias("id"), balltree.quantized("embedding").alias("v"))
+    found = balltree.top_k(rows, rows.where(F.col("id") % every == 0), k)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
