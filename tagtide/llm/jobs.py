@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.llm import balltree, language, lines, mixing, neardup, pieces, quality, tokenfiles
+from tagtide.llm import balltree, katz, language, lines, mixing, neardup, pieces, quality, tokenfiles
 from tagtide.llm.storage import stored
 
 
@@ -71,3 +71,9 @@ def nearest_vectors(spark: SparkSession, root: str, k: int = 20, every: int = 20
     rows = _table(spark, root, "embeddings").select(F.col("vec_id").alias("id"), balltree.quantized("embedding").alias("v"))
     found = balltree.top_k(rows, rows.where(F.col("id") % every == 0), k)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The log10 probability of every document under a backoff model of nine tenths
+    of them."""
+    return katz.score(_table(spark, root, "documents"), language.fold(F.col("doc_id"), 10) == 0)
