@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.llm import balltree, katz, language, lines, mixing, neardup, pieces, quality, tokenfiles
+from tagtide.llm import balltree, katz, language, lines, mixing, neardup, pieces, quality, repeats, tokenfiles
 from tagtide.llm.storage import stored
 
 
@@ -77,3 +77,10 @@ def text_scores(spark: SparkSession, root: str) -> DataFrame:
     """The log10 probability of every document under a backoff model of nine tenths
     of them."""
     return katz.score(_table(spark, root, "documents"), language.fold(F.col("doc_id"), 10) == 0)
+
+
+def repeats_removed(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, how much of it repeats passages of documents before it, and the
+    digest of the rest."""
+    return repeats.remove_repeats(_table(spark, root, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -116,28 +116,27 @@ def _rounding(size: Column, key: Column) -> dict[str, Column]:
 
 
 def _cuts(sized: DataFrame, tilts: DataFrame) -> DataFrame:
-    """Per source, up to which bin each class of sizes is rounded up."""
+    """Per source, the bins of its classes of sizes that are rounded up."""
     rows = sized.join(tilts.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")))
     rows = rows.withColumns(_rounding(F.col("size"), F.col("key"))).where(F.col("part") > 0)
     bins = (rows.groupBy("source", "class", "bin")
             .agg(F.sum("size").cast("double").alias("words"), F.sum(F.col("size") * F.col("part")).alias("due")))
     classes = (bins.groupBy("source", "class")
-               .agg(F.sort_array(F.collect_list(F.struct("bin", "words"))).alias("bins"), F.sum("due").alias("due"))
+               .agg(F.sort_array(F.collect_list(F.struct((F.col("class") * BINS + F.col("bin")).alias("code"), "words"))).alias("bins"), F.sum("due").alias("due"))
                .groupBy("source").agg(F.sort_array(F.collect_list(F.struct("class", "due", "bins")), False).alias("all")))
 
-    def fill(state, b):  # takes bins in order while they fit
-        fits = state["open"] & (b["words"] <= state["left"])
+    def fill(state, b):  # takes the bins that still fit, in order
+        fits = b["words"] <= state["left"]
         return F.struct(F.when(fits, state["left"] - b["words"]).otherwise(state["left"]).alias("left"),
-                        F.when(fits, b["bin"]).otherwise(state["cut"]).alias("cut"), fits.alias("open"))
+                        F.when(fits, F.concat(state["up"], F.array(b["code"]))).otherwise(state["up"]).alias("up"))
 
     def next_class(state, c):
-        start = F.struct((state["left"] + c["due"]).alias("left"), F.lit(-1).alias("cut"), F.lit(True).alias("open"))
+        start = F.struct((state["left"] + c["due"]).alias("left"), F.array().cast("array<int>").alias("up"))
         done = F.aggregate(c["bins"], start, fill)
-        return F.struct(done["left"].alias("left"),
-                        F.concat(state["cuts"], F.array(F.struct(c["class"].alias("class"), done["cut"].alias("cut")))).alias("cuts"))
+        return F.struct(done["left"].alias("left"), F.concat(state["up"], done["up"]).alias("up"))
 
-    empty = F.struct(F.lit(0.0).alias("left"), F.array().cast("array<struct<class:int,cut:int>>").alias("cuts"))
-    return classes.select("source", F.map_from_entries(F.aggregate("all", empty, next_class)["cuts"]).alias("cuts"))
+    empty = F.struct(F.lit(0.0).alias("left"), F.array().cast("array<int>").alias("up"))
+    return classes.select("source", F.aggregate("all", empty, next_class)["up"].alias("up"))
 
 
 def _key(docs: DataFrame) -> Column:
@@ -146,7 +145,7 @@ def _key(docs: DataFrame) -> Column:
 
 def plan(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> tuple[DataFrame, DataFrame]:
     """The sizes of ``docs`` (doc_id, source, size, key) and, per source, its size,
-    target, tilt and rounding cuts."""
+    target, tilt and bins rounded up."""
     sized = stored(docs.select("doc_id", "source", word_count(docs["text"]).alias("size"), _key(docs).alias("key")), "mix-sizes")
     sizes = stored(sized.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")), "mix-histogram")
     totals = sizes.groupBy("source").agg(F.sum(F.col("n") * F.col("size")).alias("source_size"))
@@ -157,7 +156,7 @@ def plan(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> tuple[DataFra
 
 def _copies(size: Column, key: Column) -> Column:
     r = _rounding(size, key)
-    up = r["bin"] <= F.element_at("cuts", r["class"])
+    up = F.array_contains("up", (r["class"] * BINS + r["bin"]).cast("int"))
     return F.when(size > 0, (r["whole"] + F.coalesce(up, F.lit(False)).cast("int"))).otherwise(0).cast("int")
 
 
