@@ -125,8 +125,8 @@ def _cuts(sized: DataFrame, tilts: DataFrame) -> DataFrame:
                .agg(F.sort_array(F.collect_list(F.struct((F.col("class") * BINS + F.col("bin")).alias("code"), "words"))).alias("bins"), F.sum("due").alias("due"))
                .groupBy("source").agg(F.sort_array(F.collect_list(F.struct("class", "due", "bins")), False).alias("all")))
 
-    def fill(state, b):  # takes the bins that still fit, in order
-        fits = b["words"] <= state["left"]
+    def fill(state, b):  # takes a bin where that brings the words nearer to what is due
+        fits = b["words"] <= 2 * state["left"]
         return F.struct(F.when(fits, state["left"] - b["words"]).otherwise(state["left"]).alias("left"),
                         F.when(fits, F.concat(state["up"], F.array(b["code"]))).otherwise(state["up"]).alias("up"))
 
