@@ -15,8 +15,9 @@ grows with the shingles plus the darts, not with their product.
 Documents that agree on all rows of a band are candidates.  Each band's group is
 compared with one member at a time, the center, so work grows with the group's
 size and not with its square: first a member drawn by hash, then the member most
-similar to it.  Only members that no center has linked to the rest are compared
-pair by pair.  Every link is checked on the whole shingle sets.
+similar to it, which in a group of copies is close to their original, and so on in
+turn.  This goes on while some group is not yet one class and centers still find
+links.  Every link is checked on the whole shingle sets.
 
 A text of one to four words is a single shingle.  A text without words, null or
 empty, is a duplicate of equal texts only.
@@ -24,6 +25,7 @@ empty, is a duplicate of equal texts only.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -41,7 +43,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS = 16
 ROWS = 4
-CENTERS = 3
+#: Centers that each group gets at least, even where one finds no link.
+CENTERS = 2
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: P(X <= n) of a Poisson variable with mean 1, scaled to 32 bits.
@@ -168,39 +171,31 @@ def classes(docs: DataFrame, similarity: float = SIMILARITY, bands: int = BANDS,
                   .select("node", "text").mapInArrow(_shingle_sets, "node binary, shingles binary")
                   .groupBy("node").agg(F.first("shingles").alias("shingles")), "shingle-sets")
 
-    links = None
+    links = merged = None
     state = members.select("band", "node", F.col("node").alias("component"), F.lit(None).cast("double").alias("near"))
-    for turn in range(CENTERS + 1):
+    for turn in itertools.count():
         # groups whose members are not all in one component yet
         open_bands = state.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi")) \
             .where("lo <> hi").select("band")
         state = stored(state.join(open_bands, "band"), "band-state")
-        if turn and not state.take(1):
-            break
-        if turn < CENTERS:
-            order = F.struct(F.coalesce("near", F.lit(-1.0)), F.xxhash64("band", "node", F.lit(turn)))
-            centers = state.where("near is null or near < 1").groupBy("band") \
-                .agg(F.max_by(F.struct("node", "component"), order).alias("center"))
-            paired = state.join(centers, "band").where("node <> center.node")
-            pairs = paired.where("component <> center.component").select(F.col("node").alias("a"), F.col("center.node").alias("b"))
-        else:
-            other = state.select("band", *(F.col(c).alias(f"other_{c}") for c in ("node", "component", "near")))
-            pairs = state.join(other, "band").where("component < other_component") \
-                .where(F.coalesce(F.abs(F.col("near") - F.col("other_near")) <= 1 - similarity, F.lit(True))) \
-                .select(F.col("node").alias("a"), F.col("other_node").alias("b"))
-        found = _similarities(pairs.distinct(), sets)
+        order = F.struct(F.coalesce("near", F.lit(-1.0)) if turn % 2 else F.lit(0.0), F.xxhash64("band", "node", F.lit(turn)))
+        centers = stored(state.where("near is null or near < 1").groupBy("band")
+                         .agg(F.max_by(F.struct("node", "component"), order).alias("center"))
+                         .select("band", F.col("center.node").alias("center_node"), F.col("center.component").alias("center_component")), "centers")
+        pairs = (state.join(centers, "band").where("component <> center_component")
+                 .select(F.col("node").alias("a"), F.col("center_node").alias("b")).distinct())
+        found = _similarities(pairs, sets)
         new = found.where(F.col("similarity") >= similarity).select("a", "b")
         links = new if links is None else links.unionByName(new)
-        merged = components(links)
-        if turn == CENTERS:
+        if merged is None or new.take(1):
+            merged = components(links)
+        elif turn >= CENTERS:
             break
         near = found.select(F.col("a").alias("node"), F.col("b").alias("center_node"), "similarity")
-        state = (state.drop("component").join(centers.select("band", F.col("center.node").alias("center_node")), "band")
-                 .join(near, ["node", "center_node"], "left")
-                 .withColumn("near", F.when(F.col("node") == F.col("center_node"), 1.0)
-                             .otherwise(F.col("similarity")))
-                 .join(merged, "node", "left")
-                 .select("band", "node", F.coalesce("component", "node").alias("component"), "near"))
+        state = (state.drop("component").join(centers.select("band", "center_node"), "band", "left")
+                 .join(near, ["node", "center_node"], "left").join(merged, "node", "left")
+                 .select("band", "node", F.coalesce("component", "node").alias("component"),
+                         F.when(F.col("node") == F.col("center_node"), 1.0).otherwise(F.col("similarity")).alias("near")))
 
     named = stored(named.select("doc_id", "node").join(merged, "node", "left")
                    .select("doc_id", "node", F.coalesce("component", "node").alias("component")), "named")
