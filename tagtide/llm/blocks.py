@@ -9,6 +9,7 @@ first, so their numbers and contents are the same whenever a task runs again.
 
 from __future__ import annotations
 
+import gc
 import pickle
 from collections.abc import Callable, Iterator
 
@@ -53,7 +54,16 @@ def ask(blocks: DataFrame, answers: DataFrame | None, question: Callable[[tuple,
         shard = int(asked["shard"].iloc[0])
         return pd.DataFrame({"shard": shard, "block": [*asked["block"], TOTALS], "body": [pack(*x) for x in (*found, totals)]})
 
-    return stored(with_answers(blocks, answers, questions, MESSAGE).groupBy("shard").applyInPandas(answered, MESSAGE), name)
+    out = stored(with_answers(blocks, answers, questions, MESSAGE).groupBy("shard").applyInPandas(answered, MESSAGE), name)
+    release_shuffles(blocks.sparkSession)
+    return out
+
+
+def release_shuffles(spark) -> None:
+    """Let Spark delete the shuffle files of steps whose results are stored; it does
+    so only when the driver's garbage is collected."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
 
 
 def with_answers(blocks: DataFrame, answers: DataFrame | None, use: Callable[[int, bytes, list], pd.DataFrame], schema: str) -> DataFrame:

@@ -7,9 +7,10 @@ Which strings repeat is settled by sorted suffixes (see ``suffixes``), but only
 where a repeat is possible, so that little text is sorted:
 
 1. Every string is represented by the least hash of its ``SEED``-byte substrings.
-   Neighbours mostly have the same one, so a text has few.  A string whose
-   representative occurs in one document only is unique.
-2. Among the others, the hash of the whole string rules out those that occur once.
+   Neighbours mostly have the same one and form a run, so a text has few.  A string
+   whose representative occurs in one document only is unique; where all runs with
+   a representative are equal, they repeat as a whole.
+2. Among the others, the hash of each string rules out those that occur once.
 3. What is left are runs of text that repeat.  They go to the shard of their
    representative, where all equal strings meet, each distinct run once with its
    smallest doc_id.  The shard sorts the suffixes of its runs and finds for every
@@ -80,6 +81,18 @@ class _Strings:
     def hashes(self, use: np.ndarray) -> np.ndarray:
         return self.texts.hashes(self.at[use], self.at[use] + LENGTH)
 
+    def run_keys(self, starts: np.ndarray) -> np.ndarray:
+        """Hashes of the whole texts of the runs of all strings."""
+        last = np.append(starts[1:], len(self.at)) - 1
+        return mix(self.texts.hashes(self.at[starts], self.at[last[:len(starts)]] + LENGTH) + np.uint64(1))
+
+    def repeating(self, seeds: list) -> tuple[np.ndarray, np.ndarray]:
+        """Which strings lie in runs that repeat as a whole, and which others may repeat."""
+        starts = self.runs(np.arange(len(self.at)))
+        size = np.diff(np.append(starts, len(self.at)))[:len(starts)]
+        same, other = ([(0, k[1 + i]) for k in seeds] for i in (0, 1))
+        return np.repeat(_among(self.seed[starts], same), size), np.repeat(_among(self.seed[starts], other), size)
+
 
 def _message(keys: np.ndarray, docs: np.ndarray, shards: int) -> Iterator[tuple[int, tuple]]:
     """Distinct keys, with whether more than one document of the block has them."""
@@ -93,12 +106,12 @@ def _message(keys: np.ndarray, docs: np.ndarray, shards: int) -> Iterator[tuple[
         yield s, (distinct[cuts[s]:cuts[s + 1]], many[cuts[s]:cuts[s + 1]])
 
 
-def _shared(asked: list[tuple]) -> tuple[list[tuple], tuple]:
-    """The asked keys that more than one document has."""
+def _shared_strings(asked: list[tuple]) -> tuple[list[tuple], tuple]:
+    """The asked hashes that more than one document has."""
     keys, place = np.unique(np.concatenate([a[0] for a in asked]), return_inverse=True)
     shared = np.bincount(place, np.concatenate([a[1] for a in asked]) + 1.0, len(keys)) > 1
     found = np.split(shared[place], np.cumsum([len(a[0]) for a in asked])[:-1])
-    return [(a[0][f],) for a, f in zip(asked, found)], (0,)
+    return [(a[0][f], "strings") for a, f in zip(asked, found)], (0,)
 
 
 def _among(values: np.ndarray, known: list) -> np.ndarray:
@@ -111,26 +124,48 @@ def _ask_seeds(shards: int):
     def question(block: tuple, _: list) -> Iterator[tuple[int, tuple]]:
         strings = _Strings(block)
         starts = strings.runs(np.arange(len(strings.at)))
-        yield from _message(strings.seed[starts], strings.of[starts], shards)
+        seed, key, of = strings.seed[starts], strings.run_keys(starts), strings.of[starts]
+        order = np.lexsort((of, key, seed))
+        seed, key, of = seed[order], key[order], of[order]
+        first = np.flatnonzero(np.concatenate([[True], (seed[1:] != seed[:-1]) | (key[1:] != key[:-1])])[:len(seed)])
+        many = of[first] != of[np.append(first[1:], len(of))[:len(first)] - 1]
+        seed, key = seed[first], key[first]
+        cuts = np.searchsorted(shard_of(seed, shards), np.arange(shards + 1))
+        for s in np.flatnonzero(np.diff(cuts)):
+            p = slice(cuts[s], cuts[s + 1])
+            yield s, (seed[p], key[p], many[p])
 
     return question
 
 
+def _shared_seeds(asked: list[tuple]) -> tuple[list[tuple], tuple]:
+    """The asked representatives that more than one run has: those whose runs are all
+    equal, and the others."""
+    seed, key, many = (np.concatenate([a[i] for a in asked]) for i in range(3))
+    seeds, first, place = np.unique(seed, return_index=True, return_inverse=True)
+    shared = np.bincount(place, many + 1.0, len(seeds)) > 1
+    mixed = np.bincount(place, key != key[first][place], len(seeds)) > 0
+    found = np.split(place, np.cumsum([len(a[0]) for a in asked])[:-1])
+    return [(np.unique(a[0][(shared & ~mixed)[i]]), np.unique(a[0][(shared & mixed)[i]]), "seeds") for a, i in zip(asked, found)], (0,)
+
+
 def _ask_strings(shards: int):
     def question(block: tuple, seeds: list) -> Iterator[tuple[int, tuple]]:
         strings = _Strings(block)
-        use = np.flatnonzero(_among(strings.seed, seeds))
+        use = np.flatnonzero(strings.repeating(seeds)[1])
         yield from _message(strings.hashes(use), strings.of[use], shards)
 
     return question
 
 
-def _repeated_runs(block: tuple, hashes: list, shards: int) -> tuple:
+def _repeated_runs(block: tuple, known: list, shards: int) -> tuple:
     """The block's repeated strings, and its distinct runs of them by shard."""
     strings = _Strings(block)
-    keys = np.concatenate([np.zeros(0, np.uint64), *(k[1] for k in hashes)])
-    use = np.arange(len(strings.at)) if len(keys) else np.zeros(0, np.int64)
-    use = use[_among(strings.hashes(use), hashes)]
+    seeds, hashes = ([k for k in known if k[-1] == name] for name in ("seeds", "strings"))
+    whole, maybe = strings.repeating(seeds)
+    maybe = np.flatnonzero(maybe)
+    whole[maybe[_among(strings.hashes(maybe), hashes)]] = True
+    use = np.flatnonzero(whole)
     starts = strings.runs(use)
     size = np.diff(np.append(starts, len(use)))
     lo = strings.at[use[starts]]
@@ -146,8 +181,8 @@ def _repeated_runs(block: tuple, hashes: list, shards: int) -> tuple:
 
 
 def _ask_runs(shards: int):
-    def question(block: tuple, hashes: list) -> Iterator[tuple[int, tuple]]:
-        strings, _, _, _, lo, size, ids, seed, shard = _repeated_runs(block, hashes, shards)
+    def question(block: tuple, known: list) -> Iterator[tuple[int, tuple]]:
+        strings, _, _, _, lo, size, ids, seed, shard = _repeated_runs(block, known, shards)
         cuts = np.searchsorted(shard, np.arange(shards + 1))
         for s in np.flatnonzero(np.diff(cuts)):
             p = slice(cuts[s], cuts[s + 1])
@@ -203,15 +238,15 @@ def _holders(asked: list[tuple]) -> tuple[list[tuple], tuple]:
         runs = place[n:n + len(a[1])]
         n += len(a[1])
         pick = np.arange(size_of[runs].sum()) + np.repeat(at[runs] - (np.cumsum(size_of[runs]) - size_of[runs]), size_of[runs])
-        out.append((found[pick],))
+        out.append((found[pick], "holders"))
     return out, (0,)
 
 
 def _cut(shards: int):
     def use(_: int, body: bytes, known: list) -> pd.DataFrame:
         block = unpack(body)
-        hashes, holders = [k for k in known if k[1].dtype == np.uint64], [k for k in known if k[1].dtype == np.int64]
-        strings, repeated, size, run, _, size_of, *_ = _repeated_runs(block, hashes, shards)
+        holders = [k for k in known if k[-1] == "holders"]
+        strings, repeated, size, run, _, size_of, *_ = _repeated_runs(block, known, shards)
         data, offsets, ids = block
         gone = np.zeros(len(data) + 1, np.int64)
         if len(repeated):
@@ -239,8 +274,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     (removed runs) and kept, the remaining bytes, which may part a character."""
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = _text_blocks(docs)
-    seeds = ask(blocks, None, _ask_seeds(shards), _shared, "shared-seeds")
-    hashes = ask(blocks, seeds, _ask_strings(shards), _shared, "shared-strings")
-    holders = ask(blocks, hashes, _ask_runs(shards), _holders, "smallest-holders")
-    out = with_answers(blocks, hashes.unionByName(holders), _cut(shards), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    known = ask(blocks, None, _ask_seeds(shards), _shared_seeds, "shared-seeds")
+    known = known.unionByName(ask(blocks, known, _ask_strings(shards), _shared_strings, "shared-strings"))
+    known = known.unionByName(ask(blocks, known, _ask_runs(shards), _holders, "smallest-holders"))
+    out = with_answers(blocks, known, _cut(shards), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
     return out.withColumn("doc_id", F.when(F.col("doc_id") != _NO_ID, F.col("doc_id")))
