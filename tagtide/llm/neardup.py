@@ -14,10 +14,11 @@ grows with the shingles plus the darts, not with their product.
 
 Documents that agree on all rows of a band are candidates.  Each band's group is
 compared with one member at a time, the center, so work grows with the group's
-size and not with its square: first a member drawn by hash, then the member most
-similar to it, which in a group of copies is close to their original, and so on in
-turn.  This goes on while some group is not yet one class and centers still find
-links.  Every link is checked on the whole shingle sets.
+size and not with its square: first a member drawn by hash, then twice the member
+most similar to the last, which in a group of copies is close to their original.
+Every document takes part in ``BANDS`` groups, each with centers of its own.  A link
+between two documents can be missed only where both are unlike all these centers.
+Every link is checked on the whole shingle sets.
 
 A text of one to four words is a single shingle.  A text without words, null or
 empty, is a duplicate of equal texts only.
@@ -25,7 +26,6 @@ empty, is a duplicate of equal texts only.
 
 from __future__ import annotations
 
-import itertools
 import math
 from collections.abc import Iterator
 
@@ -43,8 +43,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS = 16
 ROWS = 4
-#: Centers that each group gets at least, even where one finds no link.
-CENTERS = 2
+CENTERS = 3
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: P(X <= n) of a Poisson variable with mean 1, scaled to 32 bits.
@@ -173,12 +172,12 @@ def classes(docs: DataFrame, similarity: float = SIMILARITY, bands: int = BANDS,
 
     links = merged = None
     state = members.select("band", "node", F.col("node").alias("component"), F.lit(None).cast("double").alias("near"))
-    for turn in itertools.count():
+    for turn in range(CENTERS):
         # groups whose members are not all in one component yet
         open_bands = state.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi")) \
             .where("lo <> hi").select("band")
         state = stored(state.join(open_bands, "band"), "band-state")
-        order = F.struct(F.coalesce("near", F.lit(-1.0)) if turn % 2 else F.lit(0.0), F.xxhash64("band", "node", F.lit(turn)))
+        order = F.struct(F.coalesce("near", F.lit(-1.0)), F.xxhash64("band", "node", F.lit(turn)))
         centers = stored(state.where("near is null or near < 1").groupBy("band")
                          .agg(F.max_by(F.struct("node", "component"), order).alias("center"))
                          .select("band", F.col("center.node").alias("center_node"), F.col("center.component").alias("center_component")), "centers")
@@ -187,9 +186,8 @@ def classes(docs: DataFrame, similarity: float = SIMILARITY, bands: int = BANDS,
         found = _similarities(pairs, sets)
         new = found.where(F.col("similarity") >= similarity).select("a", "b")
         links = new if links is None else links.unionByName(new)
-        if merged is None or new.take(1):
-            merged = components(links)
-        elif turn >= CENTERS:
+        merged = components(links)
+        if turn == CENTERS - 1:
             break
         near = found.select(F.col("a").alias("node"), F.col("b").alias("center_node"), "similarity")
         state = (state.drop("component").join(centers.select("band", "center_node"), "band", "left")
