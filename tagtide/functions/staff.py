@@ -16,8 +16,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_RULES = 10_000
-
 
 @dataclass(frozen=True)
 class StaffRules:
@@ -26,9 +24,7 @@ class StaffRules:
 
     @classmethod
     def from_table(cls, rules: DataFrame) -> "StaffRules":
-        rows = rules.select("pattern", "rule_kind").limit(MAX_RULES + 1).collect()
-        if len(rows) > MAX_RULES:
-            raise ValueError(f"more than {MAX_RULES} staff rules; they are meant to be a short list")
+        rows = rules.select("pattern", "rule_kind").collect()
         names = sorted({r["pattern"] for r in rows if r["rule_kind"] == "name" and r["pattern"] is not None})
         markers = sorted({r["pattern"] for r in rows if r["rule_kind"] == "marker" and r["pattern"] is not None})
         return cls(tuple(names), tuple(markers))

@@ -26,7 +26,11 @@ TOKEN_PATTERN = r"[^\s\p{Z}\x{85},;:@#$%&?!()\[\]{}<>\"'`*]+"
 NEGATION_PATTERN = r"n't\b"
 
 MIN_TOKEN_LENGTH = 4
-MAX_TERM_RULES = 100_000
+
+# Numeric references beyond the last Unicode code point, decimal and hexadecimal.
+OUT_OF_RANGE = (r"&#(?:0*(?:[1-9]\d{7,}|[2-9]\d{6}|1[2-9]\d{5}|11[2-9]\d{4}|111[5-9]\d{3}|1114[2-9]\d{2}"
+                r"|11141[2-9]\d|111411[2-9])|[xX]0*(?:[1-9a-fA-F][0-9a-fA-F]{6,}|[2-9a-fA-F][0-9a-fA-F]{5}"
+                r"|1[1-9a-fA-F][0-9a-fA-F]{4}));")
 
 
 def _col(c) -> Column:
@@ -34,10 +38,13 @@ def _col(c) -> Column:
 
 
 def decode_entities(text) -> Column:
-    """Decode named and numeric HTML entities in one pass ("&amp;lt;" -> "&lt;")."""
+    """Decode named and numeric HTML entities in one pass ("&amp;lt;" -> "&lt;").
+    A number that is no code point becomes the replacement character."""
     col = _col(text)
+    # "&apos;" is no HTML 4 name; as a number it is decoded in the same pass.
+    known = F.regexp_replace(F.replace(col, F.lit("&apos;"), F.lit("&#39;")), OUT_OF_RANGE, "&#65533;")
     decoded = F.call_function(
-        "reflect", F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), col)
+        "reflect", F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), known)
     return F.when(col.contains("&"), decoded).otherwise(col)
 
 
@@ -76,9 +83,7 @@ class TermRules:
 
     @classmethod
     def from_table(cls, rules: DataFrame) -> "TermRules":
-        rows = rules.select("term", "rule_kind", "replacement").limit(MAX_TERM_RULES + 1).collect()
-        if len(rows) > MAX_TERM_RULES:
-            raise ValueError(f"more than {MAX_TERM_RULES} term rules")
+        rows = rules.select("term", "rule_kind", "replacement").collect()
         synonyms = {r["term"]: r["replacement"] for r in rows
                     if r["rule_kind"] == "synonym" and r["term"] is not None and r["replacement"] is not None}
         stops = frozenset(r["term"] for r in rows if r["rule_kind"] == "stop" and r["term"] is not None)

@@ -96,8 +96,9 @@ def question_title_history_job(spark: SparkSession, root: str, store: Store | No
                               F.lit(True).alias("is_current"))
 
     def combine(both: DataFrame) -> DataFrame:
-        obs = both.select("question_id", F.col("valid_from").alias("snapshot_date"), "title") \
-                  .dropDuplicates(["question_id", "snapshot_date"])
+        # a title observed again for a day replaces the stored one
+        obs = both.groupBy("question_id", F.col("valid_from").alias("snapshot_date")) \
+                  .agg(F.max_by("title", "_is_new").alias("title"))
         return ops.title_versions(obs)
 
     return merge_by_key(spark, as_rows, ctx.store.path(TITLE_VERSIONS), TITLE_VERSION_SCHEMA,

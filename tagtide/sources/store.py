@@ -17,7 +17,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,8 +69,30 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a stored table with its declared schema, in declared column order."""
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    """Read a stored table with its declared schema, in declared column order,
+    without the marker rows of emptied partitions."""
+    filled = sum((F.col(c).isNotNull().cast("int") for c in schema.fieldNames()), F.lit(0))
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames()).where(filled > 1)
+
+
+def create_table(spark: SparkSession, df: DataFrame, path: str, partition_cols: list[str]) -> bool:
+    """Create the table at ``path`` from ``df``, or return False where another job
+    did so meanwhile.  The rows are written to a staging folder of their own, which
+    takes the table's name in one step once it is complete."""
+    staging = f"{path}.staging-{uuid.uuid4().hex}"
+    df.write.partitionBy(*partition_cols).parquet(staging)
+    hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    source, target = hadoop.Path(staging), hadoop.Path(path)
+    options = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    context = hadoop.FileContext.getFileContext(target.getFileSystem(conf).getUri(), conf)
+    try:
+        context.rename(source, target, options)
+        return True
+    except Py4JJavaError:
+        if not table_exists(spark, path):
+            raise
+        context.delete(source, True)
+        return False
 
 
 def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
@@ -107,7 +131,9 @@ def write_partitions(spark: SparkSession, df: DataFrame, path: str, partition_co
     bounded by the partitions written; a second job writes only those.  When
     the caller knows the values of a single partition column it writes
     (``known_values``) and none of them is stored yet, the write goes ahead
-    without the comparison."""
+    without the comparison.  A known value that is stored but has no new rows is
+    emptied: its partition is replaced by one row with nulls, which ``read_stored``
+    leaves out."""
     if not table_exists(spark, path):
         replace_partitions(df, path, partition_cols)
         return
@@ -115,6 +141,11 @@ def write_partitions(spark: SparkSession, df: DataFrame, path: str, partition_co
             partition_exists(spark, path, partition_cols[0], v) for v in known_values):
         replace_partitions(df, path, partition_cols)
         return
+    if known_values is not None and len(partition_cols) == 1:
+        col = partition_cols[0]
+        covered = spark.createDataFrame([(v,) for v in known_values], df.select(col).schema)
+        emptied = covered.join(df.select(col).distinct(), col, "left_anti")
+        df = df.unionByName(emptied, allowMissingColumns=True)
     df = df.persist()
     new_fp = _fingerprints(df, partition_cols, ignore_cols)
     stored = spark.read.schema(df.schema).parquet(path).select(*df.columns)
@@ -136,11 +167,6 @@ def append_rows(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     df.write.mode("append").partitionBy(*partition_cols).parquet(path)
 
 
-def overwrite_table(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static") \
-        .partitionBy(*partition_cols).parquet(path)
-
-
 def key_bucket(keys: list[str], buckets: int):
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
