@@ -37,6 +37,8 @@ from tagtide.llm.suffixes import suffix_array
 
 LENGTH = 50
 SEED = 24
+#: About how much text is sorted at once; the sort holds some 200 bytes for each.
+SORTED_BYTES = 300_000
 _NO_ID = -(1 << 63)
 
 
@@ -229,10 +231,14 @@ def _holders(asked: list[tuple]) -> tuple[list[tuple], tuple]:
     at = np.cumsum(size_of) - size_of
     _, group, members = np.unique(seed_of, return_inverse=True, return_counts=True)
     mixed = np.flatnonzero(members[group] > 1)
-    if len(mixed):
-        part = np.concatenate([text[end[i] - length[i]:end[i]] for i in first[mixed]])
-        to = np.arange(size_of[mixed].sum()) + np.repeat(at[mixed] - (np.cumsum(size_of[mixed]) - size_of[mixed]), size_of[mixed])
-        found[to] = smallest_holders(part, size_of[mixed], least[mixed])
+    mixed = mixed[np.argsort(group[mixed], kind="stable")]
+    while len(mixed):  # equal strings share their seed, so seeds are sorted a few at a time
+        fits = max(1, int(np.searchsorted(np.cumsum(length[first[mixed]]), SORTED_BYTES, "right")))
+        stop = np.searchsorted(group[mixed], group[mixed[fits - 1]], "right")
+        some, mixed = mixed[:stop], mixed[stop:]
+        part = np.concatenate([text[end[i] - length[i]:end[i]] for i in first[some]])
+        to = np.arange(size_of[some].sum()) + np.repeat(at[some] - (np.cumsum(size_of[some]) - size_of[some]), size_of[some])
+        found[to] = smallest_holders(part, size_of[some], least[some])
     out, n = [], 0
     for a in asked:
         runs = place[n:n + len(a[1])]
