@@ -217,13 +217,19 @@ def smallest_holders(text: np.ndarray, size: np.ndarray, ids: np.ndarray) -> np.
     return out
 
 
+def _run_hashes(text: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """A hash of each of the runs that lie one after another in ``text``."""
+    end = np.cumsum(size + LENGTH - 1)
+    return Texts(text, np.array([0, len(text)])).hashes(end - (size + LENGTH - 1), end)
+
+
 def _holders(asked: list[tuple]) -> tuple[list[tuple], tuple]:
     """Per asked run, the smallest document with each of its strings."""
     text, size, ids, seed = (np.concatenate([a[i] for a in asked]) for i in range(4))
     length = size + LENGTH - 1
     end = np.cumsum(length)
-    texts = Texts(text, np.concatenate([[0], end]))
-    key, first, place = np.unique(mix(texts.hashes(end - length, end) + seed), return_index=True, return_inverse=True)
+    key = np.concatenate([_run_hashes(a[0], a[1]) for a in asked])  # one message at a time bounds the memory
+    key, first, place = np.unique(mix(key + seed), return_index=True, return_inverse=True)
     least = np.full(len(key), np.iinfo(np.int64).max)
     np.minimum.at(least, place, ids)
     size_of, seed_of = size[first], seed[first]
