@@ -12,13 +12,13 @@ coordinates, and each coordinate keeps its dart of least rank.  Two documents
 keep the same dart with a probability equal to their similarity, and the work
 grows with the shingles plus the darts, not with their product.
 
-Documents that agree on all rows of a band are candidates.  Each band's group is
-compared with one member at a time, the center, so work grows with the group's
-size and not with its square: first a member drawn by hash, then twice the member
-most similar to the last, which in a group of copies is close to their original.
-Every document takes part in ``BANDS`` groups, each with centers of its own.  A link
-between two documents can be missed only where both are unlike all these centers.
-Every link is checked on the whole shingle sets.
+Documents that agree on all rows of a band are candidates, and each pair of them
+ends in one class or is compared on the whole shingle sets.  Most are settled by
+comparing a band's group with one member at a time, the center: first a member
+drawn by hash, then the one most similar to it, which in a group of copies is close
+to their original.  Members still outside the center's class are then compared with
+the whole group in blocks of bounded size, by matrix products within tasks that
+return only links which join two classes.
 
 A text of one to four words is a single shingle.  A text without words, null or
 empty, is a duplicate of equal texts only.
@@ -30,6 +30,7 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,7 +44,10 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS = 16
 ROWS = 4
-CENTERS = 3
+CENTERS = 2
+#: Documents and bytes of shingle hashes that meet in one block of a group.
+BLOCK_ROWS = 1_000
+BLOCK_BYTES = 4 << 20
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: P(X <= n) of a Poisson variable with mean 1, scaled to 32 bits.
@@ -151,6 +155,79 @@ def _similarities(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                   .mapInArrow(_compared, "a binary, b binary, similarity double"), "similarities")
 
 
+def shared_counts(x: list[np.ndarray], y: list[np.ndarray]) -> np.ndarray:
+    """How many hashes every set of ``x`` shares with every set of ``y``."""
+    sides = [(np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(k) for k in sets])) for sets in (x, y)]
+    common = np.intersect1d(*(keys for keys, _ in sides))
+    placed = []
+    for keys, row in sides:
+        at = np.minimum(np.searchsorted(common, keys), max(0, len(common) - 1))
+        known = common[at] == keys if len(common) else np.zeros(len(keys), bool)
+        order = np.argsort(at[known], kind="stable")
+        placed.append((at[known][order], row[known][order]))
+    out = np.zeros((len(x), len(y)), np.float32)
+    for begin in range(0, len(common), 4096):
+        parts = []
+        for (at, row), sets in zip(placed, (x, y)):
+            some = slice(*np.searchsorted(at, [begin, begin + 4096]))
+            part = np.zeros((len(sets), 4096), np.float32)
+            part[row[some], at[some] - begin] = 1
+            parts.append(part)
+        out += parts[0] @ parts[1].T
+    return out
+
+
+def _joining_links(similarity: float):
+    """Links between rows that ask and rows that answer, as many as join their classes."""
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        label = pd.factorize(rows["component"])[0]
+        asks = rows["asks"].to_numpy()
+        x, y = np.flatnonzero(asks), np.flatnonzero(~asks)
+        links = []
+        if len(x) and len(y):
+            sets = [np.frombuffer(k, np.uint32) for k in rows["shingles"]]
+            shared = shared_counts([sets[i] for i in x], [sets[i] for i in y]).astype(np.float64)
+            size = np.array([len(k) for k in sets])
+            near = shared / (size[x][:, None] + size[y] - shared) >= similarity
+            i, j = np.nonzero(near & (label[x][:, None] != label[y]))
+            parent = list(range(len(rows)))
+
+            def root(n: int) -> int:
+                while parent[n] != n:
+                    parent[n] = n = parent[parent[n]]
+                return n
+
+            for a, b in zip(x[i].tolist(), y[j].tolist()):
+                p, q = root(label[a]), root(label[b])
+                if p != q:
+                    parent[p] = q
+                    links.append((a, b))
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pd.DataFrame({"a": rows["node"].to_numpy()[a], "b": rows["node"].to_numpy()[b]})
+
+    return run
+
+
+def _links_in_blocks(state: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links of the members outside their center's class to all of their group."""
+    asks = F.col("component") != F.col("main")
+    parts = [F.greatest(F.lit(1), F.ceil(F.count(F.when(x, 1)) / BLOCK_ROWS), F.ceil(F.sum(F.when(x, F.col("size"))) / BLOCK_BYTES))
+             for x in (asks, F.lit(True))]
+    main = state.groupBy("band").agg(F.max(F.when(F.col("near") == 1, F.col("component"))).alias("main"))
+    members = state.join(sets.select("node", F.length("shingles").alias("size")), "node").join(main, "band")
+    blocks = members.groupBy("band").agg(parts[0].alias("asking"), parts[1].alias("answering"))
+    members = members.join(blocks, "band")
+
+    def dealt(rows: DataFrame, own: str, other: str, asking: bool) -> DataFrame:
+        """Each row in its own block, once for every block of the other side."""
+        mine, theirs = F.pmod(F.xxhash64("node"), F.col(own)), F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))
+        return rows.select("band", "node", "component", F.lit(asking).alias("asks"), mine.alias(own), theirs.alias(other))
+
+    both = dealt(members.where(asks), "asking", "answering", True).unionByName(dealt(members, "answering", "asking", False))
+    return stored(both.join(sets, "node").groupBy("band", "asking", "answering")
+                  .applyInPandas(_joining_links(similarity), "a binary, b binary"), "block-links")
+
+
 def text_key(text="text"):
     """Name of a text: rows with equal texts share it."""
     return F.unhex(F.md5(F.coalesce(F.col(text), F.lit(""))))
@@ -170,13 +247,9 @@ def classes(docs: DataFrame, similarity: float = SIMILARITY, bands: int = BANDS,
                   .select("node", "text").mapInArrow(_shingle_sets, "node binary, shingles binary")
                   .groupBy("node").agg(F.first("shingles").alias("shingles")), "shingle-sets")
 
-    links = merged = None
+    links = None
     state = members.select("band", "node", F.col("node").alias("component"), F.lit(None).cast("double").alias("near"))
     for turn in range(CENTERS):
-        # groups whose members are not all in one component yet
-        open_bands = state.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi")) \
-            .where("lo <> hi").select("band")
-        state = stored(state.join(open_bands, "band"), "band-state")
         order = F.struct(F.coalesce("near", F.lit(-1.0)), F.xxhash64("band", "node", F.lit(turn)))
         centers = stored(state.where("near is null or near < 1").groupBy("band")
                          .agg(F.max_by(F.struct("node", "component"), order).alias("center"))
@@ -186,14 +259,16 @@ def classes(docs: DataFrame, similarity: float = SIMILARITY, bands: int = BANDS,
         found = _similarities(pairs, sets)
         new = found.where(F.col("similarity") >= similarity).select("a", "b")
         links = new if links is None else links.unionByName(new)
-        merged = components(links)
-        if turn == CENTERS - 1:
-            break
         near = found.select(F.col("a").alias("node"), F.col("b").alias("center_node"), "similarity")
-        state = (state.drop("component").join(centers.select("band", "center_node"), "band", "left")
-                 .join(near, ["node", "center_node"], "left").join(merged, "node", "left")
-                 .select("band", "node", F.coalesce("component", "node").alias("component"),
-                         F.when(F.col("node") == F.col("center_node"), 1.0).otherwise(F.col("similarity")).alias("near")))
+        state = stored(state.select("band", "node").join(centers.select("band", "center_node"), "band")
+                       .join(near, ["node", "center_node"], "left").join(components(links), "node", "left")
+                       .select("band", "node", F.coalesce("component", "node").alias("component"),
+                               F.when(F.col("node") == F.col("center_node"), 1.0).otherwise(F.col("similarity")).alias("near")), "band-state")
+        # groups whose members are not all in one component yet
+        open_bands = state.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi")) \
+            .where("lo <> hi").select("band")
+        state = stored(state.join(open_bands, "band"), "open-bands")
+    merged = components(links.unionByName(_links_in_blocks(state, sets, similarity)))
 
     named = stored(named.select("doc_id", "node").join(merged, "node", "left")
                    .select("doc_id", "node", F.coalesce("component", "node").alias("component")), "named")
