@@ -37,6 +37,10 @@ from tagtide.llm.suffixes import suffix_array
 
 LENGTH = 50
 SEED = 24
+#: Text in one block (a longer document has its own); a task holds some 100 bytes for each.
+BLOCK_BYTES = 1 << 20
+#: A shard's task holds what about so many blocks ask, however many there are.
+SHARD_BLOCKS = 16
 #: About how much text is sorted at once; the sort holds some 200 bytes for each.
 SORTED_BYTES = 300_000
 _NO_ID = -(1 << 63)
@@ -45,7 +49,7 @@ _NO_ID = -(1 << 63)
 def _text_blocks(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        for batch, texts in chunks(batches):
+        for batch, texts in chunks(batches, limit=BLOCK_BYTES):
             yield pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), pa.array(
                 [pack(texts.data, texts.offsets, batch.column("doc_id").to_numpy())], pa.binary())], names=["block", "body"])
             number += 1
@@ -284,8 +288,8 @@ def _cut(shards: int):
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Per row of ``docs`` (doc_id long, text): doc_id, n_bytes, n_removed, n_spans
     (removed runs) and kept, the remaining bytes, which may part a character."""
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = _text_blocks(docs)
+    shards = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), blocks.count() // SHARD_BLOCKS)
     known = ask(blocks, None, _ask_seeds(shards), _shared_seeds, "shared-seeds")
     known = known.unionByName(ask(blocks, known, _ask_strings(shards), _shared_strings, "shared-strings"))
     known = known.unionByName(ask(blocks, known, _ask_runs(shards), _holders, "smallest-holders"))
