@@ -68,6 +68,27 @@ def test_near_duplicates(docs, rows):
     assert one.columns == docs.columns and {r["doc_id"] for r in one.collect()} == {r[0] for r in rows} - {30, 31, 32, 41}
 
 
+def test_near_duplicates_lose_no_link(spark):
+    """Many variants of one text, some linked only through others, against all pairs."""
+    base, r = sentence(99, 60).split(), random.Random(5)
+    texts = []
+    for _ in range(70):
+        words = list(base)
+        for at in r.sample(range(60), r.choice((1, 2, 2, 3))):
+            words[at] = f"new{r.randrange(10**6)}"
+        texts.append(words)
+    sets = [{tuple(w[i:i + 5]) for i in range(56)} for w in texts]
+    smallest = list(range(70))
+    for _ in texts:
+        for a in range(70):
+            for b in range(70):
+                if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                    smallest[a] = min(smallest[a], smallest[b])
+    rows = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    assert {r["doc_id"]: r["class_id"] for r in neardup.classes(rows).collect()} == dict(enumerate(smallest))
+    assert 1 < len(set(smallest)) < 70
+
+
 def test_mix_reaches_targets(docs):
     got = mixing.mix_report(docs).collect()
     totals = collections.defaultdict(int)
