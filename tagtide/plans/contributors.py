@@ -23,9 +23,10 @@ COMMUNITY_SHARE_SCHEMA = T.StructType([
     T.StructField("community_answerers", T.LongType())])
 
 
-def write_community_share(spark: SparkSession, store: Store, rows: DataFrame, as_of) -> DataFrame:
-    """Replace the day's row of the community share table."""
-    path = store.path(COMMUNITY_SHARE)
+def write_community_share(spark: SparkSession, store: Store, rows: DataFrame, as_of,
+                          tag: str = watch.COMMUNITY_TAG) -> DataFrame:
+    """Replace the row of a tag and day in the community share table."""
+    path = f"{store.path(COMMUNITY_SHARE)}/tag={tag}"
     write_partitions(spark, rows.select(*COMMUNITY_SHARE_SCHEMA.fieldNames()), path, ["date"],
                      known_values=[as_date(as_of)])
     return read_stored(spark, path, COMMUNITY_SHARE_SCHEMA).where(F.col("date") == as_date(as_of))
@@ -34,10 +35,10 @@ def write_community_share(spark: SparkSession, store: Store, rows: DataFrame, as
 def community_share_job(spark: SparkSession, root: str, as_of=watch.HISTORY_END,
                         tag: str = watch.COMMUNITY_TAG, store: Store | None = None) -> DataFrame:
     """Community share of one tag's answers and answerer names on one day,
-    appended to the community share table (a re-run replaces the day)."""
+    appended to the community share table (a re-run replaces that tag's day)."""
     ctx = JobContext(spark, root, store)
     rows = ops.community_share(ctx.answers, ctx.staff_rules, as_of, tag)
-    return write_community_share(spark, ctx.store, rows, as_of)
+    return write_community_share(spark, ctx.store, rows, as_of, tag)
 
 
 def community_share_history_job(spark: SparkSession, root: str) -> DataFrame:

@@ -35,7 +35,7 @@ def dedupe_question_snaps_job(spark: SparkSession, root: str, store: Store | Non
     written partitioned by snapshot_date."""
     ctx = JobContext(spark, root, store)
     path = ctx.store.path(QUESTION_SNAPS_CLEAN)
-    write_partitions(spark, snapshots.dedupe_question_snaps(ctx.questions), path, ["snapshot_date"])
+    write_partitions(spark, snapshots.dedupe_question_snaps(ctx.questions), path, ["snapshot_date"], whole=True)
     return read_stored(spark, path, t.QUESTION_SNAPSHOT_SCHEMA)
 
 
@@ -43,7 +43,7 @@ def dedupe_answer_snaps_job(spark: SparkSession, root: str, store: Store | None
     """Clean answer snapshot, written partitioned by snapshot_date."""
     ctx = JobContext(spark, root, store)
     path = ctx.store.path(ANSWER_SNAPS_CLEAN)
-    write_partitions(spark, snapshots.dedupe_answer_snaps(ctx.answers), path, ["snapshot_date"])
+    write_partitions(spark, snapshots.dedupe_answer_snaps(ctx.answers), path, ["snapshot_date"], whole=True)
     return read_stored(spark, path, t.ANSWER_SNAPSHOT_SCHEMA)
 
 
@@ -51,7 +51,7 @@ def snapshot_quality_report_job(spark: SparkSession, root: str, store: Store | N
     """Validation of every stored tag-day, written as a validation table."""
     ctx = JobContext(spark, root, store)
     path = ctx.store.path(SNAPSHOT_VALIDATION)
-    write_partitions(spark, quality.snapshot_quality_report(ctx.questions), path, ["snapshot_date"])
+    write_partitions(spark, quality.snapshot_quality_report(ctx.questions), path, ["snapshot_date"], whole=True)
     return read_stored(spark, path, QUALITY_SCHEMA)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,17 +27,26 @@ QUESTION_DELTA_SCHEMA = T.StructType([
     T.StructField("snapshot_date", T.DateType())])
 
 
-def write_view_deltas(spark: SparkSession, store: Store, deltas: DataFrame, dates) -> DataFrame:
+def delta_path(store: Store, table: str, lag_days: int, tags=None) -> str:
+    """Folder of a delta table.  Runs over another lag or for chosen tags keep their
+    days apart, so they never replace those of a run over all tags."""
+    chosen = "all" if tags is None else hashlib.sha1("\n".join(sorted(set(tags))).encode()).hexdigest()[:10]
+    return f"{store.path(table)}/lag_days={lag_days}/tags={chosen}"
+
+
+def write_view_deltas(spark: SparkSession, store: Store, deltas: DataFrame, dates,
+                      lag_days: int = 1, tags=None) -> DataFrame:
     """Replace the given dates of the view delta table with ``deltas``."""
-    path = store.path(VIEW_DELTAS)
+    path = delta_path(store, VIEW_DELTAS, lag_days, tags)
     write_partitions(spark, deltas.select(*VIEW_DELTA_SCHEMA.fieldNames()), path, ["date"],
                      known_values=[as_date(d) for d in dates])
     return read_stored(spark, path, VIEW_DELTA_SCHEMA).where(F.col("date").isin([as_date(d) for d in dates]))
 
 
-def write_question_deltas(spark: SparkSession, store: Store, deltas: DataFrame, dates) -> DataFrame:
+def write_question_deltas(spark: SparkSession, store: Store, deltas: DataFrame, dates,
+                          lag_days: int = 7, tags=None) -> DataFrame:
     """Replace the given snapshot dates of the question delta table."""
-    path = store.path(QUESTION_DELTAS)
+    path = delta_path(store, QUESTION_DELTAS, lag_days, tags)
     write_partitions(spark, deltas.select(*QUESTION_DELTA_SCHEMA.fieldNames()), path, ["snapshot_date"],
                      known_values=[as_date(d) for d in dates])
     return read_stored(spark, path, QUESTION_DELTA_SCHEMA).where(
@@ -50,7 +60,7 @@ def daily_view_delta_job(spark: SparkSession, root: str, as_of=watch.HISTORY_END
     ctx = JobContext(spark, root, store)
     deltas = ops.daily_view_delta(ctx.questions, as_of, lag_days, tags)
     earlier = as_date(as_of) - dt.timedelta(days=lag_days)
-    return write_view_deltas(spark, ctx.store, deltas, [earlier])
+    return write_view_deltas(spark, ctx.store, deltas, [earlier], lag_days, tags)
 
 
 def weekly_question_delta_job(spark: SparkSession, root: str, as_of=watch.HISTORY_END,
@@ -59,7 +69,7 @@ def weekly_question_delta_job(spark: SparkSession, root: str, as_of=watch.HISTOR
     delta table (a re-run of the day replaces its rows)."""
     ctx = JobContext(spark, root, store)
     deltas = ops.weekly_question_delta(ctx.questions, as_of, lag_days, tags)
-    return write_question_deltas(spark, ctx.store, deltas, [as_of])
+    return write_question_deltas(spark, ctx.store, deltas, [as_of], lag_days, tags)
 
 
 def view_delta_history_job(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:

@@ -80,7 +80,7 @@ def create_table(spark: SparkSession, df: DataFrame, path: str, partition_cols:
     did so meanwhile.  The rows are written to a staging folder of their own, which
     takes the table's name in one step once it is complete."""
     staging = f"{path}.staging-{uuid.uuid4().hex}"
-    df.write.partitionBy(*partition_cols).parquet(staging)
+    _balanced(df, partition_cols).write.partitionBy(*partition_cols).parquet(staging)
     hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
     source, target = hadoop.Path(staging), hadoop.Path(path)
     options = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
@@ -95,9 +95,15 @@ def create_table(spark: SparkSession, df: DataFrame, path: str, partition_cols:
         return False
 
 
+def _balanced(df: DataFrame, partition_cols: list[str]) -> DataFrame:
+    """Rows of a partition together, so that it gets few files; adaptive execution
+    splits a partition that is too large for one task."""
+    return df.hint("rebalance", *[F.col(c) for c in partition_cols])
+
+
 def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Write ``df`` so that exactly the partitions it contains are replaced."""
-    (df.write.mode("overwrite")
+    (_balanced(df, partition_cols).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols)
        .parquet(path))
@@ -120,7 +126,7 @@ def partition_exists(spark: SparkSession, path: str, col: str, value) -> bool:
 
 
 def write_partitions(spark: SparkSession, df: DataFrame, path: str, partition_cols: list[str],
-                     ignore_cols=(), known_values=None) -> None:
+                     ignore_cols=(), known_values=None, whole: bool = False) -> None:
     """Replace the partitions of ``df`` whose content differs from what is
     stored; partitions whose rows are already there (ignoring ``ignore_cols``,
     such as a load time) are left untouched.  Re-running a job therefore
@@ -133,7 +139,8 @@ def write_partitions(spark: SparkSession, df: DataFrame, path: str, partition_co
     (``known_values``) and none of them is stored yet, the write goes ahead
     without the comparison.  A known value that is stored but has no new rows is
     emptied: its partition is replaced by one row with nulls, which ``read_stored``
-    leaves out."""
+    leaves out.  With ``whole``, ``df`` is all the table should hold, and every
+    stored partition without new rows is emptied."""
     if not table_exists(spark, path):
         replace_partitions(df, path, partition_cols)
         return
@@ -146,6 +153,10 @@ def write_partitions(spark: SparkSession, df: DataFrame, path: str, partition_co
         covered = spark.createDataFrame([(v,) for v in known_values], df.select(col).schema)
         emptied = covered.join(df.select(col).distinct(), col, "left_anti")
         df = df.unionByName(emptied, allowMissingColumns=True)
+    if whole:
+        held = spark.read.schema(df.schema).parquet(path).select(*partition_cols).distinct()
+        emptied = held.join(df.select(*partition_cols).distinct(), partition_cols, "left_anti")
+        df = df.unionByName(emptied, allowMissingColumns=True)
     df = df.persist()
     new_fp = _fingerprints(df, partition_cols, ignore_cols)
     stored = spark.read.schema(df.schema).parquet(path).select(*df.columns)
