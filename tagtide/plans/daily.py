@@ -31,7 +31,7 @@ def daily_refresh_job(spark: SparkSession, root: str, as_of=watch.RUN_DAY,
     day = as_date(as_of)
     write_question_deltas(spark, ctx.store, trends.weekly_question_delta(questions, day, 7), [day])
     write_community_share(spark, ctx.store,
-                          contributors.community_share(answers, ctx.staff_rules, day, community_tag), day)
+                          contributors.community_share(answers, ctx.staff_rules, day, community_tag), day, community_tag)
     return write_view_deltas(spark, ctx.store, trends.daily_view_delta(questions, day, 1),
                              [day - dt.timedelta(days=1)])
 
