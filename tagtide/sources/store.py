@@ -183,22 +183,18 @@ def key_bucket(keys: list[str], buckets: int):
 
 
 def merge_by_key(spark: SparkSession, new_rows: DataFrame, path: str, schema: T.StructType,
-                 keys: list[str], combine, buckets: int = 64,
-                 partition_keys: list[str] | None = None, skip_unchanged: bool = True) -> DataFrame:
+                 keys: list[str], combine, buckets: int = 64) -> DataFrame:
     """Upsert ``new_rows`` into the current-state table at ``path``.
 
-    The table is partitioned by ``partition_keys`` (a prefix of ``keys`` that
-    new rows tend to share, such as the tag of a landed page) and a hash
-    bucket of ``keys``.  Only the partitions the new rows touch are read
-    (the semi-join on partition columns prunes the rest) and rewritten.
+    The table is partitioned by a hash bucket of ``keys``.  Only the buckets the
+    new rows touch are read (the semi-join on the bucket prunes the rest), and
+    those whose content changes are rewritten.
 
     ``combine(df)`` receives existing and new rows together (existing rows
     carry ``_is_new = false``) and must return one row per key with the
-    columns of ``schema``.  With ``skip_unchanged`` partitions whose merged
-    content equals the stored one are not rewritten.  Returns the merged
-    table, read back from storage.
+    columns of ``schema``.  Returns the merged table, read back from storage.
     """
-    parts = list(partition_keys or []) + [BUCKET_COLUMN]
+    parts = [BUCKET_COLUMN]
     incoming = new_rows.select(*schema.fieldNames()).withColumn("_is_new", F.lit(True)) \
         .withColumn(BUCKET_COLUMN, key_bucket(keys, buckets))
     if table_exists(spark, path):
@@ -217,10 +213,7 @@ def merge_by_key(spark: SparkSession, new_rows: DataFrame, path: str, schema: T.
     # lineage is cut in the shared checkpoint folder before the overwrite.
     ensure_checkpoint_dir(spark)
     merged = merged.checkpoint(eager=True)
-    if skip_unchanged:
-        write_partitions(spark, merged, path, parts)
-    else:
-        replace_partitions(merged, path, parts)
+    write_partitions(spark, merged, path, parts)
     return read_stored(spark, path, schema)
 
 

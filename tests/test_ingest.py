@@ -7,6 +7,8 @@ import json
 import os
 import uuid
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tagtide.operators import ingest as ops
@@ -109,10 +111,33 @@ def test_stream_restart_equals_batch_ingest(spark, scratch):
     batch = ops.ingest_question_pages(pages, RUN)
     assert streamed.count() == 2
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
-    bad = spark.read.parquet(f"{base}/quarantine").select("page_id").collect()
+    bad = sp.read_stream_quarantine(spark, f"{base}/quarantine").select("page_id").collect()
     assert sorted(r["page_id"] for r in bad) == [3, 4, 5, 7]
 
 
+def test_stream_stopped_between_write_and_commit_keeps_all_rows(spark, scratch):
+    base = os.path.join(scratch, f"stopped-{uuid.uuid4().hex[:8]}")
+    pages = _landed(spark)
+
+    def start(on_batch=None):
+        return sp.start_snapshot_stream(spark, f"{base}/landing/*", f"{base}/run", f"{base}/quarantine",
+                                        f"{base}/checkpoint", RUN, "question", 1, on_batch=on_batch)
+
+    def stop(_):
+        raise RuntimeError("stopped before the commit")
+
+    pages.where(F.col("page_id") <= 1).coalesce(1).write.parquet(f"{base}/landing/w0")
+    start().awaitTermination()
+    pages.where(F.col("page_id") > 1).coalesce(1).write.parquet(f"{base}/landing/w1")
+    with pytest.raises(StreamingQueryException):
+        start(stop).awaitTermination()
+    start().awaitTermination()
+    streamed, batch = sp.read_snapshot_stream_table(spark, f"{base}/run"), ops.ingest_question_pages(pages, RUN)
+    assert streamed.count() == 2
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    assert sorted(r["page_id"] for r in sp.read_stream_quarantine(spark, f"{base}/quarantine").collect()) == [3, 4, 5, 7]
+
+
 def _answer_pages(spark):
     # Replies made up for the test: answers by a staff name and a community
     # name, one repeated on a later page, a question item and a broken reply.
