@@ -2,15 +2,15 @@
 
 Encoding starts from characters and merges the neighbouring pair whose joint
 piece has the best score, the leftmost first, until no pair is left.  With
-dropout, a keyed hash of the seed, the word, its variant and the pair's place
-decides whether a candidate merge is skipped for good; the same word then gets
-up to ``VARIANTS`` different segmentations over a corpus, and a run can be
-repeated exactly.  Whatever is skipped, the pieces spell the text, so decoding
-returns it unchanged.
-
-Pieces never reach across the start of a word, so each distinct word (with the
-spaces before it) and variant of a part of the data is merged once, all of them
-together in NumPy arrays.
+dropout, each merge whose turn comes is skipped for good with that probability,
+drawn anew for every word of every text.  A keyed hash of the seed, the text and
+the word's place says how many merges go through before the next one is skipped,
+so a run can be repeated exactly.  Whatever is skipped, the pieces spell the text,
+so decoding returns it unchanged.
+
+Pieces never reach across the start of a word.  Words (with the spaces before
+them) that are equal and skip the same merges have the same pieces, so these are
+found once in a part of the data, all of them together in NumPy arrays.
 """
 
 from __future__ import annotations
@@ -27,7 +27,6 @@ from pyspark.sql import DataFrame
 from tagtide.llm.spans import Texts, chunks, mix
 
 DROPOUT = 0.1
-VARIANTS = 8
 WIDTHS = (8, 16, 32, 64)
 _MARK = "▁"
 _NONE = np.int32(2**31 - 1)
@@ -72,13 +71,15 @@ class PieceModel:
         return np.where(self.pairs[at] == key, self.ranks[at], _NONE).astype(np.int32)
 
 
-def skipped(word: np.ndarray, start: np.ndarray, stop: np.ndarray, dropout: float) -> np.ndarray:
-    """Whether the merge of characters start..stop of a word (by its keyed hash) is skipped."""
-    place = start.astype(np.uint64) << np.uint64(32) | stop.astype(np.uint64)
-    return (mix(word ^ mix(place)) >> np.uint64(11)) < np.uint64(int(dropout * (1 << 53)))
+def until_skip(key: np.ndarray, n: int, dropout: float) -> np.ndarray:
+    """How many merges of the words with these keys go through between the skipped
+    merges ``n`` - 1 and ``n``."""
+    share = ((mix(key + mix(np.array([n + 1], np.uint64))) >> np.uint64(11)) + 0.5) / (1 << 53)
+    with np.errstate(divide="ignore"):
+        return np.minimum(np.log(share) / np.log1p(-dropout), 1 << 30).astype(np.int64)
 
 
-def merge_one(model: PieceModel, chars: np.ndarray, word: np.uint64, dropout: float) -> tuple[list[int], list[int]]:
+def merge_one(model: PieceModel, chars: np.ndarray, key: np.ndarray, dropout: float) -> tuple[list[int], list[int]]:
     """Pieces of one word and where they start, with an agenda of candidates."""
     ids, size = chars.tolist(), len(chars)
     after, before = list(range(1, size + 1)), list(range(-1, size - 1))
@@ -91,12 +92,16 @@ def merge_one(model: PieceModel, chars: np.ndarray, word: np.uint64, dropout: fl
 
     for i in range(size - 1):
         propose(i)
+    skips, left_over = 0, int(until_skip(key, 0, dropout)[0]) if dropout else -1
     while agenda:
         rank, i, j, left, right, end = heapq.heappop(agenda)
         if not (alive[i] and j < size and alive[j] and after[i] == j and (ids[i], ids[j], after[j]) == (left, right, end)):
             continue
-        if dropout and skipped(np.array([word]), np.array([i]), np.array([end]), dropout)[0]:
+        if left_over == 0:
+            skips += 1
+            left_over = int(until_skip(key, skips, dropout)[0])
             continue
+        left_over -= 1
         ids[i], alive[j], after[i] = int(model.merged[rank]), False, end
         if end < size:
             before[end] = i
@@ -106,47 +111,46 @@ def merge_one(model: PieceModel, chars: np.ndarray, word: np.uint64, dropout: fl
     return [ids[i] for i in starts], starts
 
 
-def _merge_block(model: PieceModel, ids: np.ndarray, sizes: np.ndarray, words: np.ndarray,
-                 dropout: float) -> tuple[np.ndarray, np.ndarray]:
-    """As ``merge_one`` for the rows of a matrix, one merge per row and round.
-    Returns piece ids and their starts; unused places hold -1."""
+def _merge_block(model: PieceModel, ids: np.ndarray, sizes: np.ndarray, skips: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As ``merge_one`` for the rows of a matrix, one merge per row and turn; each row
+    skips the merges of its turns in ``skips``.  Returns piece ids and their starts,
+    where unused places hold -1, and how many turns each row had."""
     rows, width = ids.shape
     start = np.minimum(np.arange(width + 1), sizes[:, None]).astype(np.int32)
     ids = np.concatenate([ids, np.full((rows, 1), -1, np.int32)], 1)
-    out_ids, out_start = ids[:, :width].copy(), start[:, :width].copy()
+    out_ids, out_start, turns = ids[:, :width].copy(), start[:, :width].copy(), np.zeros(rows, np.int64)
 
-    def ranks(left, right, s, e, w):
+    def ranks(left, right):
         r = model.rank(left, right)
         r[(left < 0) | (right < 0)] = _NONE
-        if dropout:
-            r[skipped(w, s, e, dropout)] = _NONE
         return r
 
-    end = np.concatenate([start[:, 1:], sizes[:, None].astype(np.int32)], 1)
     rank = np.full((rows, width + 1), _NONE)
-    rank[:, :-1] = ranks(ids[:, :-1], ids[:, 1:], start[:, :-1], end[:, 1:], np.repeat(words[:, None], width, 1))
-    live, columns = np.arange(rows), np.arange(width + 1)
+    rank[:, :-1] = ranks(ids[:, :-1], ids[:, 1:])
+    live, columns, turn = np.arange(rows), np.arange(width + 1), 0
     while len(live):
         at = rank.argmin(1)
-        each = np.arange(len(live))
-        best = rank[each, at]
+        best = rank[np.arange(len(live)), at]
         done = best == _NONE
         if done.any():
-            out_ids[live[done]], out_start[live[done]] = ids[done, :width], start[done, :width]
-            live, ids, start, rank, words, sizes = (x[~done] for x in (live, ids, start, rank, words, sizes))
-            at, best, each = at[~done], best[~done], np.arange(len(live))
+            out_ids[live[done]], out_start[live[done]], turns[live[done]] = ids[done, :width], start[done, :width], turn
+            live, ids, start, rank, skips, sizes, at, best = (x[~done] for x in (live, ids, start, rank, skips, sizes, at, best))
             if not len(live):
                 break
-        source = np.minimum(columns + (columns > at[:, None]), width)
+        skip = (skips == turn).any(1)
+        turn += 1
+        rank[skip, at[skip]] = _NONE
+        source = np.minimum(columns + (columns > np.where(skip, width, at)[:, None]), width)
         ids, start, rank = (np.take_along_axis(x, source, 1) for x in (ids, start, rank))
         ids[:, -1], rank[:, -1], start[:, -1] = -1, _NONE, sizes
-        ids[each, at] = model.merged[best]
+        each = np.flatnonzero(~skip)
+        at = at[each]
+        ids[each, at] = model.merged[best[each]]
         for i in (at, at - 1):
             ok = i >= 0
             r, i = each[ok], i[ok]
-            following = np.minimum(i + 2, width)
-            rank[r, i] = ranks(ids[r, i], ids[r, np.minimum(i + 1, width)], start[r, i], start[r, following], words[r])
-    return out_ids, out_start
+            rank[r, i] = ranks(ids[r, i], ids[r, np.minimum(i + 1, width)])
+    return out_ids, out_start, turns
 
 
 def _units(texts: Texts) -> tuple[Texts, np.ndarray, np.ndarray, np.ndarray]:
@@ -171,16 +175,15 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def encode_texts(model: PieceModel, texts: Texts, salt: np.ndarray, dropout: float = DROPOUT,
-                 seed: int = 0, variants: int = VARIANTS) -> tuple[np.ndarray, np.ndarray]:
+                 seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Piece ids of all texts and the offsets between them.  ``salt`` holds a hash
-    per text, from which its words draw their variants."""
+    per text, from which its words draw the merges they skip."""
     texts, starts, ends, of = _units(texts)
     if not len(starts):
         return np.zeros(0, np.int32), np.zeros(texts.count + 1, np.int64)
     words = texts.hashes(starts, ends)
-    if dropout:
-        turn = mix(salt[of] + np.arange(len(of), dtype=np.uint64) - np.searchsorted(of, of).astype(np.uint64))
-        words = mix(words + turn % np.uint64(variants) * np.uint64(0x9E3779B97F4A7C15) + mix(np.array([seed], np.uint64)))
+    place = (np.arange(len(of)) - np.searchsorted(of, of)).astype(np.uint64)
+    keys = mix(mix(salt + mix(np.array([seed], np.uint64) + np.uint64(1)))[of] + place)
     words, first, inverse = np.unique(words, return_index=True, return_inverse=True)
     starts, ends = starts[first], ends[first]
 
@@ -192,34 +195,51 @@ def encode_texts(model: PieceModel, texts: Texts, salt: np.ndarray, dropout: flo
     begin = np.concatenate([[0], np.cumsum(lead)])[np.concatenate([[0], np.cumsum(ends - starts)])]
     sizes = np.diff(begin)
 
-    found_ids, found_start, found_word = [], [], []
-    lower = 0
-    for width in WIDTHS:
-        some = np.flatnonzero((sizes > lower) & (sizes <= width))
-        lower = width
-        for part in np.array_split(some, len(some) // 50_000 + 1):
-            grid = np.arange(width)
-            inside = grid < sizes[part][:, None]
-            ids = np.where(inside, chars[np.minimum(begin[part][:, None] + grid, len(chars) - 1)], -1).astype(np.int32)
-            ids, at = _merge_block(model, ids, sizes[part], words[part], dropout)
-            row, column = np.nonzero(ids >= 0)
-            found_ids.append(ids[row, column]), found_start.append(begin[part][row] + at[row, column]), found_word.append(part[row])
-    for w in np.flatnonzero(sizes > WIDTHS[-1]):
-        ids, at = merge_one(model, chars[begin[w]:begin[w + 1]], words[w], dropout)
-        found_ids.append(np.array(ids, np.int32)), found_start.append(begin[w] + np.array(at)), found_word.append(np.full(len(ids), w))
-    ids, at, word = map(np.concatenate, (found_ids, found_start, found_word))
-    order = np.argsort(at)
-    ids, at, word = ids[order], at[order], word[order]
+    found: list[tuple] = []
+    way, ways = np.empty(len(inverse), np.int64), 0  # every word's way of being merged, and how many there are
+    kind = np.searchsorted(WIDTHS, sizes)[inverse]
+    for k, width in enumerate(WIDTHS):
+        some = np.flatnonzero(kind == k)
+        word, state = np.unique(inverse[some], return_inverse=True)
+        skips, last = np.zeros((len(word), 0), np.int64), np.full(len(some), -1)
+        while len(some):
+            turns = []
+            for part in np.array_split(np.arange(len(word)), len(word) // 50_000 + 1):
+                w, grid = word[part], np.arange(width)
+                inside = grid < sizes[w][:, None]
+                ids = np.where(inside, chars[np.minimum(begin[w][:, None] + grid, len(chars) - 1)], -1).astype(np.int32)
+                ids, at, n = _merge_block(model, ids, sizes[w], skips[part])
+                row, column = np.nonzero(ids >= 0)
+                found.append((ids[row, column], begin[w][row] + at[row, column], ways + part[row]))
+                turns.append(n)
+            way[some], ways = ways + state, ways + len(word)
+            if not dropout:
+                break
+            # those that skip one more merge go on, together where they skip the same ones
+            last = last + 1 + until_skip(keys[some], skips.shape[1], dropout)
+            more = last < np.concatenate(turns)[state]
+            some, state, last = some[more], state[more], last[more]
+            _, first, joint = np.unique(state * (4 * width) + last, return_index=True, return_inverse=True)
+            word, skips, state = word[state[first]], np.column_stack([skips[state[first]], last[first]]), joint
+    some = np.flatnonzero(kind == len(WIDTHS))
+    _, first, state = np.unique(some if dropout else inverse[some], return_index=True, return_inverse=True)
+    way[some] = ways + state
+    for i in some[first]:
+        w = inverse[i]
+        ids, at = merge_one(model, chars[begin[w]:begin[w + 1]], keys[i:i + 1], dropout)
+        found.append((np.array(ids, np.int32), begin[w] + np.array(at), np.full(len(ids), ways)))
+        ways += 1
+    ids, at, of_way = map(np.concatenate, zip(*found))
 
     unknown = ids == model.n  # spelled by its bytes
     wide = np.where(unknown, char_at[np.minimum(at + 1, len(char_at) - 1)] - char_at[at], 1)
     spread = np.repeat(np.arange(len(ids)), wide)
     from_bytes = model.byte[raw[np.minimum(_ranges(char_at[at], wide), len(raw) - 1)]]
-    ids, word = np.where(unknown[spread], from_bytes, ids[spread]), word[spread]
+    ids, of_way = np.where(unknown[spread], from_bytes, ids[spread]), of_way[spread]
 
-    length = np.bincount(word, minlength=len(words))
-    per_word = length[inverse]
-    out = ids[_ranges((np.cumsum(length) - length)[inverse], per_word)]
+    length = np.bincount(of_way, minlength=ways)
+    per_word = length[way]
+    out = ids[_ranges((np.cumsum(length) - length)[way], per_word)]
     total = np.concatenate([[0], np.cumsum(np.bincount(of, per_word, texts.count).astype(np.int64))])
     return out.astype(np.int32), total
 
@@ -232,15 +252,14 @@ def decode_ids(model: PieceModel, ids: np.ndarray, offsets: np.ndarray) -> list[
     return [data[a + 1:b].decode("utf-8") if b > a else "" for a, b in zip(at[:-1], at[1:])]
 
 
-def encode(docs: DataFrame, model_file: str, dropout: float = DROPOUT, seed: int = 0,
-           variants: int = VARIANTS) -> DataFrame:
+def encode(docs: DataFrame, model_file: str, dropout: float = DROPOUT, seed: int = 0) -> DataFrame:
     """Per document: doc_id and pieces (array of ids).  A null or empty text has
     no pieces.  The segmentation depends on the seed, the doc_id and the text
     alone, not on how the rows are split over tasks."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = PieceModel(model_file)
         for batch, texts in chunks(batches):
-            ids, offsets = encode_texts(model, texts, _salts(batch), dropout, seed, variants)
+            ids, offsets = encode_texts(model, texts, _salts(batch), dropout, seed)
             pieces = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pieces], names=["doc_id", "pieces"])
 

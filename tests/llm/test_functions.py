@@ -43,6 +43,19 @@ def test_pieces_match_the_library_and_decode():
     assert runs[0][0].tolist() == runs[1][0].tolist() != runs[2][0].tolist()
 
 
+def test_every_word_draws_its_own_skipped_merges(monkeypatch):
+    model = pieces.PieceModel(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    salt, n = spans.mix(np.arange(4, dtype=np.uint64)), 5000
+    for word in "abi":  # with the space before it, each has one possible merge
+        ids, at = pieces.encode_texts(model, spans.Texts.of(pa.array([f"{word} " * n] * 4)), salt)
+        assert abs((len(ids) - 4) / (4 * n) - 1.1) < 0.01
+    texts = spans.Texts.of(pa.array([*TEXTS, "unbelievable internationalization of the queen " * 50]))
+    salt = np.arange(texts.count, dtype=np.uint64)
+    together = [pieces.encode_texts(model, texts, salt, d)[0].tolist() for d in (0.1, 0.5, 1.0)]
+    monkeypatch.setattr(pieces, "WIDTHS", (0,))  # now every word is merged on its own
+    assert together == [pieces.encode_texts(model, texts, salt, d)[0].tolist() for d in (0.1, 0.5, 1.0)]
+
+
 def test_signals_by_hand():
     text = "one two three\none two three\n$ 5%\n\n"
     got = quality._signals(spans.Texts.of(pa.array([text, None, ""]).fill_null("")))
