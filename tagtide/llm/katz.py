@@ -4,9 +4,8 @@ Good-Turing discounts take probability from words and word pairs seen up to
 ``RELIABLE`` times.  A pair that was seen has its discounted share; any other gets
 the word's own probability times the backoff weight of the word before it, which
 is set so that the probabilities after each word add up to exactly 1.  Words never
-seen share what the discounts took from single words.  Pairs are kept of words seen
-at least ``MIN_COUNT`` times; after any other word, words have their own
-probability.
+seen share what the discounts took from single words; after them, words have their
+own probability.
 
 The tables of counts lie in shards by the hash of the (first) word.  The pairs of
 very frequent first words are spread over several shards, one for every ``SPREAD``
@@ -31,7 +30,6 @@ from tagtide.llm.spans import chunks, mix
 from tagtide.llm.storage import stored
 
 RELIABLE = 5
-MIN_COUNT = 3
 SPREAD = 50_000_000
 BLOCK_WORDS = 4_000_000
 _END = np.uint64(0x5851F42D4C957F2D)
@@ -122,11 +120,11 @@ class WordProbabilities:
 
 def _pairs(block: tuple, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """First and second word of every token (the first after an end is the end), and
-    which tokens have a pair in the model."""
+    which tokens follow a word that training texts hold."""
     words, tokens, sizes, _, held = block
     end = np.searchsorted(words, _END)
     before = np.concatenate([[end], tokens[:-1]]).astype(np.int64)
-    use = (counts[before] >= MIN_COUNT) & (counts[tokens] >= MIN_COUNT)
+    use = counts[before] > 0
     return before, tokens.astype(np.int64), use, np.repeat(~held, sizes)
 
 

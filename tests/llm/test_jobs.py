@@ -154,6 +154,34 @@ def test_backoff_scores_do_not_depend_on_shards(spark):
     assert all(x < 0 for x in one.values())
 
 
+def test_backoff_scores_match_plain_counts(spark):
+    """Every pair of the training texts counts, also of words seen once or twice."""
+    train = ["the ash grew", "the ash fell", "the oak grew", "old Yggdrasil fell", "the elm", "an elm grew", ""] + ["the ash"] * 6
+    ask = ["old yggdrasil fell", "the elm grew", "an oak", "the unseen ash", "grew old", ""]
+    words = lambda t: [*t.lower().split(), None]  # None: the end
+    single = collections.Counter(w for t in train for w in words(t))
+    pairs = collections.Counter(p for t in train for p in zip([None, *words(t)], words(t)))
+    seen = lambda c: np.array([sum(n == r for n in c.values()) for r in range(1, katz.RELIABLE + 2)])
+    less = lambda n, factor: n * factor[min(n, katz.RELIABLE + 1)]
+    f1, f2, total = katz.discounts(seen(single)), katz.discounts(seen(pairs)), sum(single.values())
+    unknown = 1 - sum(less(n, f1) for n in single.values()) / total
+
+    def probability(v, w):
+        own = lambda x: less(single[x], f1) / total if x in single else unknown
+        if v not in single:
+            return own(w)
+        after = {b: n for (a, b), n in pairs.items() if a == v}
+        kept = sum(less(n, f2) for n in after.values())
+        base = single[v] + (kept >= single[v] - 1e-9)
+        return less(after[w], f2) / base if w in after else (1 - kept / base) / (1 - sum(map(own, after))) * own(w)
+
+    rows = [(i, t, i >= len(train)) for i, t in enumerate(train + ask)]
+    got = {r["doc_id"]: r["score"] for r in katz.score(spark.createDataFrame(rows, "doc_id long, text string, held boolean"), F.col("held")).collect()}
+    for i, t, _ in rows:
+        want = sum(math.log10(probability(v, w)) for v, w in zip([None, *words(t)], words(t)))
+        assert math.isclose(got[i], want, rel_tol=1e-5), t
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     index = lines.LineIndex.build(none)
