@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.llm import balltree, katz, language, lines, mixing, neardup, pieces, quality, repeats, tokenfiles
+from tagtide.llm import articles, balltree, filteraudit, katz, language, lines, mixing, neardup, negatives, pieces, quality, repeats, tokenfiles
 from tagtide.llm.storage import stored
 
 
@@ -73,6 +73,29 @@ def nearest_vectors(spark: SparkSession, root: str, k: int = 20, every: int = 20
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
 
 
+def page_articles(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    found = articles.with_main_text(_table(spark, root, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def hard_negatives(spark: SparkSession, root: str, every: int = 100) -> DataFrame:
+    """For every ``every``-th vector, the most similar vectors of other labels whose
+    similarity is 30 to 90 % of that of a vector of its own label."""
+    rows = _table(spark, root, "embeddings").select(
+        F.col("vec_id").alias("id"), balltree.quantized("embedding", 256).alias("v"),
+        F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).cast("long").alias("label"))
+    found = negatives.mine(rows, F.col("id") % every == 0, positives=5, negatives=10, window=(30, 90))
+    return found.select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five document filters removes, per source, in every order of them."""
+    docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
+    checked = filteraudit.check(docs, labels, part=F.coalesce("source", F.lit("")))
+    return filteraudit.audit(checked)
+
+
 def text_scores(spark: SparkSession, root: str) -> DataFrame:
     """The log10 probability of every document under a backoff model of nine tenths
     of them."""
