@@ -60,7 +60,7 @@ def build_vocabulary(tokens: DataFrame, min_df: int = 10, max_df: float = 0.5,
     with no tokens; with ``group_keys`` each group is its own corpus."""
     keys = group_keys or []
     docs = tokens.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_docs")) if keys else None
-    df_counts = (tokens.select(*keys, "question_id", F.explode(F.array_distinct("tokens")).alias("term"))
+    df_counts = (tokens.select(*keys, F.explode(F.array_distinct("tokens")).alias("term"))
                        .groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("df")))
     if keys:
         df_counts = df_counts.join(docs, keys)
@@ -72,16 +72,17 @@ def build_vocabulary(tokens: DataFrame, min_df: int = 10, max_df: float = 0.5,
                        (F.log((F.lit(1.0) + n) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)).alias("idf"))
 
 
-def tfidf(tokens: DataFrame, vocabulary: DataFrame, group_keys: list[str] | None = None) -> DataFrame:
+def tfidf(tokens: DataFrame, vocabulary: DataFrame, group_keys: list[str] | None = None,
+          doc_key: str = "question_id") -> DataFrame:
     """Unit-length TF-IDF weights in long form: one row per (document, term)
     with a non-zero weight.  Documents without vocabulary terms give no rows."""
     keys = group_keys or []
-    tf = (tokens.select(*keys, "question_id", F.explode("tokens").alias("term"))
-                .groupBy(*keys, "question_id", "term").agg(F.count(F.lit(1)).alias("tf")))
+    tf = (tokens.select(*keys, doc_key, F.explode("tokens").alias("term"))
+                .groupBy(*keys, doc_key, "term").agg(F.count(F.lit(1)).alias("tf")))
     raw = tf.join(vocabulary.select(*keys, "term", "idf"), keys + ["term"]) \
-            .select(*keys, "question_id", "term", (F.col("tf") * F.col("idf")).alias("w"))
-    norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy(*keys, "question_id")))
-    return raw.select(*keys, "question_id", "term", (F.col("w") / norm).alias("weight"))
+            .select(*keys, doc_key, "term", (F.col("tf") * F.col("idf")).alias("w"))
+    norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy(*keys, doc_key)))
+    return raw.select(*keys, doc_key, "term", (F.col("w") / norm).alias("weight"))
 
 
 def empty_documents(titles: DataFrame, tokens: DataFrame, vocabulary: DataFrame) -> DataFrame:

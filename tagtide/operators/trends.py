@@ -143,3 +143,15 @@ def new_questions_per_tag(questions: DataFrame, start, end) -> DataFrame:
               .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return daily.select("queried_tag", "creation_day", "new_questions",
                         F.sum("new_questions").over(w).cast("bigint").alias("cumulative"))
+
+
+def topic_trends(questions: DataFrame, topics: DataFrame) -> DataFrame:
+    """Questions, their views and their share of the day per snapshot day and topic.
+    A question counts once a day, under the topic of its latest title (ties: the greatest
+    title) and with its greatest view count.  ``topics`` has title and cluster."""
+    states = questions.groupBy("snapshot_date", "question_id").agg(
+        F.max(F.struct("loaded_at", "title"))["title"].alias("title"), F.max("view_count").alias("view_count"))
+    counted = states.join(topics, "title").groupBy("snapshot_date", "cluster").agg(
+        F.count("*").alias("questions"), F.sum("view_count").alias("views"))
+    whole_day = F.sum("questions").over(Window.partitionBy("snapshot_date"))
+    return counted.withColumn("question_pct", F.lit(100.0) * F.col("questions") / whole_day)

@@ -14,13 +14,15 @@ from tagtide.functions.time import as_date
 from tagtide.operators import clustering as cl
 from tagtide.operators import text_features as tf
 from tagtide.operators.ingest import ingest_question_pages
+from tagtide.operators.trends import topic_trends
 from tagtide.plans import watch
 from tagtide.plans.context import JobContext
 from tagtide.plans import text_sql as sq
 from tagtide.session import ensure_checkpoint_dir
-from tagtide.sources.store import Store, write_partitions
+from tagtide.sources.store import Store, create_table, table_exists, write_partitions
 
 CLUSTER_SIZES = "cluster_sizes"
+TITLE_TOPICS = "title_topics"
 DEFAULT_K = 8
 SEED = 42
 
@@ -46,21 +48,28 @@ def tag_term_frequencies_job(spark: SparkSession, root: str, as_of=watch.HISTORY
 
 @dataclass
 class Corpus:
-    """Titles of one tag's distinct questions on one day, tokenised, with
-    vocabulary and unit TF-IDF weights."""
+    """Texts, one row per ``key``, tokenised, with vocabulary and unit TF-IDF weights."""
     docs: DataFrame
     tokens: DataFrame
     vocabulary: DataFrame
     weights: DataFrame
+    key: str = "question_id"
 
+    def release(self) -> None:
+        """Free what the fit kept in memory; a later use computes it again."""
+        for part in (self.docs, self.tokens, self.vocabulary, self.weights):
+            part.unpersist()
 
-def build_corpus(docs: DataFrame, rules: TermRules, keys: list[str] | None = None) -> Corpus:
+
+def build_corpus(docs: DataFrame, rules: TermRules, keys: list[str] | None = None, text: str = "title",
+                 key: str = "question_id") -> Corpus:
+    """The corpus of column ``text``; ``keys`` separate several corpora in one table."""
     keys = keys or []
     docs = docs.persist()
-    tokens = docs.select(*keys, "question_id", tokenize("title", rules).alias("tokens")).persist()
+    tokens = docs.withColumn("tokens", tokenize(text, rules)).select(*keys, key, "tokens").persist()
     vocab = tf.build_vocabulary(tokens, group_keys=keys).persist()
-    weights = tf.tfidf(tokens, vocab, group_keys=keys).persist()
-    return Corpus(docs, tokens, vocab, weights)
+    weights = tf.tfidf(tokens, vocab, group_keys=keys, doc_key=key).persist()
+    return Corpus(docs, tokens, vocab, weights, key)
 
 
 def clustering_corpus(ctx: JobContext, tag: str = watch.CLUSTER_TAG, as_of=watch.HISTORY_END,
@@ -114,18 +123,22 @@ class TopicFit:
     assigned: DataFrame
 
 
-def fit_topics(spark: SparkSession, corpus: Corpus, k: int = DEFAULT_K, seed: int = SEED) -> TopicFit:
-    """TF-IDF -> LSA -> unit latent vectors -> k-means for one corpus.  The
-    latent vectors are persisted because every k-means iteration reads them."""
-    model = cl.fit_lsa(spark, corpus.docs, corpus.weights, [])
-    # Lineage is cut at the latent vectors and at the assignments (reliable
-    # checkpoints in the shared folder): k-means reads the vectors many times,
-    # and a second pass built on the first would otherwise carry the first
-    # pass's whole plan into every one of its jobs.
+def latent_vectors(spark: SparkSession, corpus: Corpus, keys: list[str], dims: int = cl.MAX_DIMS) -> tuple[cl.LatentModel, DataFrame]:
+    """The latent semantic model of a corpus and its unit vectors, stored in the shared
+    checkpoint folder: k-means reads them many times, and a second pass built on the
+    first would otherwise carry the first pass's whole plan into each of its jobs."""
+    model = cl.fit_lsa(corpus.tokens, corpus.vocabulary, keys, dims)
     ensure_checkpoint_dir(spark)
-    latent = cl.project(spark, corpus.docs, corpus.weights, model, []).checkpoint(eager=True)
-    assigned = cl.kmeans_single(spark, latent, k, seed).checkpoint(eager=True)
-    return TopicFit(corpus, model, latent, assigned)
+    latent = cl.project(spark, corpus.docs, corpus.weights, model, keys, corpus.key).checkpoint(eager=True)
+    corpus.release()
+    return model, latent
+
+
+def fit_topics(spark: SparkSession, corpus: Corpus, k: int = DEFAULT_K, seed: int = SEED,
+               dims: int = cl.MAX_DIMS) -> TopicFit:
+    """TF-IDF -> LSA -> unit latent vectors -> k-means for one corpus."""
+    model, latent = latent_vectors(spark, corpus, [], dims)
+    return TopicFit(corpus, model, latent, cl.kmeans_single(spark, latent, k, seed, corpus.key))
 
 
 def cluster_sizes(assigned: DataFrame) -> DataFrame:
@@ -169,22 +182,17 @@ def recluster_without_junk_job(spark: SparkSession, root: str, store: Store | No
 
 
 def elbow_curve_job(spark: SparkSession, root: str, ks=range(1, 20), store: Store | None = None) -> DataFrame:
-    """Within-cluster sum of squares for each k on the second-pass latent
-    vectors.  Spark's k-means needs k >= 2; k = 1 is the total sum of squares."""
+    """Within-cluster sum of squares for each k on the second-pass latent vectors."""
     ctx = JobContext(spark, root, store)
-    latent = second_pass(ctx, first_pass(ctx)).latent
-    rows = []
-    for k in ks:
-        cost = cl.total_sum_of_squares(latent) if k == 1 else cl.kmeans_cost(latent, k, SEED)
-        rows.append((int(k), float(cost)))
-    return spark.createDataFrame(rows, "k int, inertia double")
+    costs = cl.elbow(spark, second_pass(ctx, first_pass(ctx)).latent, list(ks), SEED)
+    return spark.createDataFrame([(int(k), float(cost)) for k, cost in costs.items()], "k int, inertia double")
 
 
 def lsa_explained_variance_job(spark: SparkSession, root: str) -> DataFrame:
     """Share of the TF-IDF variance kept by the latent semantic projection."""
     ctx = JobContext(spark, root)
     c = clustering_corpus(ctx)
-    model = cl.fit_lsa(spark, c.docs, c.weights, [])
+    model = cl.fit_lsa(c.tokens, c.vocabulary, [])
     g = next(iter(model.n_docs), "")
     ev = cl.explained_variance(model, g)
     ratio = ev["ratio"]
@@ -199,7 +207,7 @@ def lsa_document_vectors_job(spark: SparkSession, root: str) -> DataFrame:
     """Unit-length latent semantic vectors of the clustering corpus."""
     ctx = JobContext(spark, root)
     c = clustering_corpus(ctx)
-    model = cl.fit_lsa(spark, c.docs, c.weights, [])
+    model = cl.fit_lsa(c.tokens, c.vocabulary, [])
     return cl.project(spark, c.docs, c.weights, model, []).select("question_id", F.col("x").alias("vector"))
 
 
@@ -248,13 +256,51 @@ def cluster_titles_per_tag_job(spark: SparkSession, root: str, as_of=watch.HISTO
     keys = ["queried_tag"]
     docs = tf.day_texts(ctx.questions, as_of, "title", days_back=days_back, per_tag=True)
     corpus = build_corpus(docs, ctx.term_rules, keys)
-    model = cl.fit_lsa(spark, corpus.docs, corpus.weights, keys)
-    ensure_checkpoint_dir(spark)
-    latent = cl.project(spark, corpus.docs, corpus.weights, model, keys).checkpoint(eager=True)
+    _, latent = latent_vectors(spark, corpus, keys)
     assigned = cl.kmeans_grouped(spark, latent, k, SEED)
     return assigned.select("queried_tag", "question_id", "cluster")
 
 
+def cluster_question_bodies_job(spark: SparkSession, root: str, as_of=watch.HISTORY_END,
+                                days_back: int = watch.CLUSTER_DAYS_BACK, column: str = "body", k: int = DEFAULT_K,
+                                dims: int = 100) -> DataFrame:
+    """Topic clusters of one day's question texts, all tags together: any text column,
+    number of clusters and size of the latent space."""
+    ctx = JobContext(spark, root)
+    docs = tf.day_texts(ctx.questions, as_of, column, days_back=days_back)
+    fit = fit_topics(spark, build_corpus(docs, ctx.term_rules, text=column), k, dims=dims)
+    return fit.assigned.select("question_id", "cluster")
+
+
+def title_topics(ctx: JobContext, k: int = DEFAULT_K) -> DataFrame:
+    """title and cluster of every distinct title of all tags and days.
+
+    The labels are stored under a fingerprint of the titles.  All jobs on the same
+    titles therefore load the same topics, and changed titles are clustered anew; of
+    two jobs that cluster at once, both use the labels stored first."""
+    titles = ctx.questions.select("title").distinct()
+    state = titles.agg(F.count("*").alias("n"), F.sum(F.xxhash64("title").cast("decimal(38,0)")).alias("h")).first()
+    path = ctx.store.path(f"{TITLE_TOPICS}/k={k}/titles={state['n']}_{state['h'] or 0}")
+    if not table_exists(ctx.spark, path):
+        corpus = build_corpus(titles, ctx.term_rules, key="title")
+        _, latent = latent_vectors(ctx.spark, corpus, [])
+        start = cl.spread_centres(ctx.spark, latent, k, SEED, "title")
+        group = next(iter(latent.select(cl.GROUP).take(1)), [""])[0]
+        create_table(ctx.spark, cl.refine(ctx.spark, latent, {group: start}, "title").select("title", "cluster"), path, [])
+    return ctx.spark.read.schema("title string, cluster int").parquet(path)
+
+
+def cluster_distinct_titles_job(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
+    """Topic clusters of the distinct question titles of all tags and days."""
+    return title_topics(JobContext(spark, root, store))
+
+
+def topic_trends_job(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
+    """Questions and views per topic and snapshot day, to see which topics grow or fade."""
+    ctx = JobContext(spark, root, store)
+    return topic_trends(ctx.questions, title_topics(ctx))
+
+
 def assign_new_titles_to_clusters_job(spark: SparkSession, root: str, as_of=watch.RUN_DAY,
                                       store: Store | None = None) -> DataFrame:
     """Assign the newly landed run's titles (under the clustering tag) to the

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.text import TermRules
 from tagtide.operators import clustering as cl
+from tagtide.operators.text_features import build_vocabulary
 from tagtide.plans.topics import build_corpus, cluster_sizes, fit_topics
 
 # Three made-up topics with disjoint vocabularies, plus identical junk titles.
@@ -85,7 +86,7 @@ def test_grouped_kmeans_obeys_the_law_per_group(spark):
     docs = _docs(spark)
     two = docs.withColumn("queried_tag", F.when(F.col("question_id") % 2 == 0, "even").otherwise("odd"))
     corpus = build_corpus(two, TermRules.empty(), ["queried_tag"])
-    model = cl.fit_lsa(spark, corpus.docs, corpus.weights, ["queried_tag"])
+    model = cl.fit_lsa(corpus.tokens, corpus.vocabulary, ["queried_tag"])
     latent = cl.project(spark, corpus.docs, corpus.weights, model, ["queried_tag"])
     assigned = cl.kmeans_grouped(spark, latent, 4, seed=3)
     for tag in ["even", "odd"]:
@@ -98,26 +99,39 @@ def test_grouped_kmeans_obeys_the_law_per_group(spark):
 def test_grouped_kmeans_uses_every_label_when_vectors_allow(spark):
     docs = _docs(spark).withColumn("queried_tag", F.lit("all"))
     corpus = build_corpus(docs, TermRules.empty(), ["queried_tag"])
-    model = cl.fit_lsa(spark, corpus.docs, corpus.weights, ["queried_tag"])
+    model = cl.fit_lsa(corpus.tokens, corpus.vocabulary, ["queried_tag"])
     latent = cl.project(spark, corpus.docs, corpus.weights, model, ["queried_tag"])
     assigned = cl.kmeans_grouped(spark, latent, 6, seed=3)
     assert assigned.select("cluster").distinct().count() == 6
     _check_law(assigned)
 
 
-def test_distributed_svd_agrees_with_the_gram_path(spark, fitted, monkeypatch):
-    corpus = fitted.corpus
-    gram = cl.fit_lsa(spark, corpus.docs, corpus.weights, [])
-    monkeypatch.setattr(cl, "MAX_GRAM_TERMS", 3)
-    dist = cl.fit_lsa(spark, corpus.docs, corpus.weights, [])
-    s1, s2 = gram.singular_values[""], dist.singular_values[""]
-    assert len(s2) == len(s1) and np.allclose(s1, s2, atol=1e-8)
-    # Loadings agree up to the basis inside repeated singular values; the
-    # projector onto the latent space is basis-free.
-    p1 = gram.loadings[""] @ gram.loadings[""].T
-    p2 = dist.loadings[""] @ dist.loadings[""].T
-    assert np.allclose(p1, p2, atol=1e-6)
-    assert abs(cl.explained_variance(gram)["ratio"] - cl.explained_variance(dist)["ratio"]) < 1e-9
+def test_large_vocabulary_matches_numpy(spark):
+    """More than 2,000 terms, fewer dimensions than the rank."""
+    r = np.random.default_rng(7)
+    words = [f"w{i:04d}" for i in range(2300)]
+    texts = [list(r.choice(words, 40)) for _ in range(150)] + [[]]
+    tokens = spark.createDataFrame(list(enumerate(texts)), "question_id bigint, tokens array<string>")
+    vocabulary = build_vocabulary(tokens, min_df=1)
+    model = cl.fit_lsa(tokens, vocabulary, [], max_dims=12)
+    idf = {row["term"]: row["idf"] for row in vocabulary.collect()}
+    assert len(idf) > 2000
+    x = np.array([[t.count(w) * idf[w] for w in sorted(idf)] for t in texts])
+    x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-300)
+    _, s, vt = np.linalg.svd(x, full_matrices=False)
+    assert np.allclose(model.singular_values[""], s[:12], atol=1e-8)
+    assert np.allclose(np.abs(model.loadings[""].T @ vt[:12].T), np.eye(12), atol=1e-4)
+    kept = np.var(x @ vt[:12].T, axis=0).sum() / np.var(x, axis=0).sum()
+    assert abs(cl.explained_variance(model, "", 12)["ratio"] - kept) < 1e-6
+
+
+def test_elbow_fits_all_k_together(spark, fitted):
+    costs = cl.elbow(spark, fitted.latent, [1, 2, 3, 4, 60], seed=5)
+    x = np.array(fitted.latent.select("x").toPandas()["x"].tolist())
+    assert abs(costs[1] - ((x - x.mean(axis=0)) ** 2).sum()) < 1e-9
+    values = list(costs.values())
+    assert values == sorted(values, reverse=True) and costs[60] < 1e-9
+    assert abs(costs[4] - cl.inertia(fitted.assigned)) < 1e-9  # the planted topics
 
 
 def test_top_terms_and_second_pass_on_planted_topics(spark, fitted):
