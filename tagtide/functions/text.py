@@ -7,7 +7,9 @@ is stored, with no Python worker in the loop.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
+from html.entities import html5, name2codepoint
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,16 +35,35 @@ OUT_OF_RANGE = (r"&#(?:0*(?:[1-9]\d{7,}|[2-9]\d{6}|1[2-9]\d{5}|11[2-9]\d{4}|111[
                 r"|1[1-9a-fA-F][0-9a-fA-F]{4}));")
 
 
+# Names that mean the same in HTML 4 and 5.
+OLDER_NAMES = sorted(n for n, code in name2codepoint.items() if html5[f"{n};"] == chr(code))
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _newer_names_as_numbers(text: Column) -> Column:
+    """Turn the names that came with HTML 5 into numeric references, which the decoder of
+    HTML 4 names understands.  Every "&" starts a piece of its own, so none is decoded twice."""
+    numbers = {name[:-1]: "".join(f"&#{ord(c)};" for c in chars) for name, chars in html5.items()
+               if name.endswith(";") and name[:-1] not in OLDER_NAMES}
+    table = F.from_json(F.lit(json.dumps(numbers)), "map<string,string>")
+
+    def renamed(piece: Column) -> Column:
+        name = F.regexp_extract(piece, "^&([A-Za-z][A-Za-z0-9]*);", 1)
+        rest = F.substr(piece, F.length(name) + 3)
+        return F.when((name == "") | name.isin(OLDER_NAMES), piece).otherwise(
+            F.coalesce(F.concat(F.try_element_at(table, name), rest), piece))
+
+    return F.array_join(F.transform(F.split(text, "(?=&)"), renamed), "")
+
+
 def decode_entities(text) -> Column:
     """Decode named and numeric HTML entities in one pass ("&amp;lt;" -> "&lt;").
     A number that is no code point becomes the replacement character."""
     col = _col(text)
-    # "&apos;" is no HTML 4 name; as a number it is decoded in the same pass.
-    known = F.regexp_replace(F.replace(col, F.lit("&apos;"), F.lit("&#39;")), OUT_OF_RANGE, "&#65533;")
+    known = F.regexp_replace(_newer_names_as_numbers(col), OUT_OF_RANGE, "&#65533;")
     decoded = F.call_function(
         "reflect", F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), known)
     return F.when(col.contains("&"), decoded).otherwise(col)

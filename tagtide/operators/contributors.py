@@ -61,6 +61,15 @@ def community_share(answers: DataFrame, rules: StaffRules, as_of, tag: str) -> D
                     "pct_community_answers", "community_answerers")
 
 
+def day_shares(answers: DataFrame, rules: StaffRules, as_of) -> DataFrame:
+    """The community share of every tag with answers on one day; the shares are null where
+    no answer has a display name."""
+    day = select_snapshot(answers, as_of)
+    shares = community_share_history(day, rules, keys=("queried_tag",))
+    return day.select("queried_tag").distinct().join(shares, "queried_tag", "left").select(
+        "queried_tag", "pct_community_answers", "pct_community_answerers", "community_answerers")
+
+
 def distinct_answerers(answers: DataFrame) -> DataFrame:
     """Distinct answerers per tag and day, by display name and by user id."""
     return (answers.groupBy("snapshot_date", "queried_tag")
@@ -295,3 +304,45 @@ def answer_latency_by_affiliation(questions: DataFrame, answers: DataFrame, rule
                 .select("queried_tag", "affiliation", "questions",
                         F.coalesce("answered", F.lit(0)).cast("bigint").alias("answered"),
                         F.col("median_hours").cast("double")))
+
+
+def _scored(candidates: DataFrame, records: DataFrame) -> DataFrame:
+    """fit and matched_tags of (tags, user_id) pairs: all records of the user in those tags."""
+    wanted = candidates.select("tags", "user_id", F.explode("tags").alias("tag_name"))
+    return wanted.join(records, ["user_id", "tag_name"]).groupBy("tags", "user_id").agg(
+        F.sum("answer_score").alias("fit"), F.count("*").alias("matched_tags")).where("fit > 0")
+
+
+def best_users_for_tags(tag_sets: DataFrame, records: DataFrame, n: int) -> DataFrame:
+    """The ``n`` users with the highest sum of scores over each set of tags (``tags``), ties
+    to the smaller id: tags, rank, user_id, fit and matched_tags.
+
+    The best users of the single tags give each set an n-th best sum.  To reach it, a user
+    needs at least an equal share of it from one tag, so only records above that share are
+    looked up and only their users are added up."""
+    order = [F.desc("fit"), F.col("user_id")]
+    wanted = tag_sets.select("tags", F.explode("tags").alias("tag_name"))
+    positive = records.where("answer_score > 0")
+    leaders = top_n(positive, ["tag_name"], [F.desc("answer_score"), F.col("user_id")], n).select("tag_name", "user_id")
+    first = top_n(_scored(wanted.join(leaders, "tag_name").select("tags", "user_id").distinct(), records), ["tags"], order, n)
+    reached = first.groupBy("tags").agg(F.when(F.count("*") == n, F.min("fit")).alias("reached"))
+    share = F.coalesce("reached", F.lit(1)) / F.size("tags")
+    possible = (wanted.join(reached, "tags", "left").withColumn("share", share)
+                      .join(positive, "tag_name").where(F.col("answer_score") >= F.col("share")).select("tags", "user_id").distinct())
+    return top_n(_scored(possible, records), ["tags"], order, n).select("tags", "rank", "user_id", "fit", "matched_tags")
+
+
+def suggest_answerers(questions: DataFrame, records: DataFrame, as_of, n: int = 3) -> DataFrame:
+    """The ``n`` users whose answer scores fit the tags of each unanswered question best,
+    its asker left out.  Questions with the same tags share one search."""
+    loads = select_snapshot(questions, as_of).groupBy("question_id", "loaded_at").agg(
+        F.max("answer_count").alias("answers"), F.collect_set("owner_user_id").alias("askers"), F.flatten(F.collect_set("tags")).alias("tags"))
+    tags = F.array_sort(F.array_distinct(F.array_compact(F.max_by("tags", "loaded_at"))))
+    open_questions = loads.groupBy("question_id").agg(
+        F.max("answers").alias("answers"), F.array_distinct(F.flatten(F.collect_list("askers"))).alias("askers"), tags.alias("tags")).where("answers = 0")
+    most_askers = open_questions.agg(F.max(F.size("askers"))).first()[0] or 0
+    best = best_users_for_tags(open_questions.select("tags").distinct(), records, n + most_askers)
+    lists = best.groupBy("tags").agg(F.sort_array(F.collect_list(F.struct("rank", "user_id", "fit", "matched_tags"))).alias("best"))
+    others = F.filter("best", lambda b: ~F.array_contains("askers", b["user_id"]))
+    return (open_questions.join(lists, "tags").select("question_id", F.posexplode(F.slice(others, 1, n)).alias("at", "b"))
+                          .select("question_id", (F.col("at") + 1).cast("int").alias("rank"), "b.user_id", "b.fit", "b.matched_tags"))

@@ -37,12 +37,12 @@ def snapshot_slice(df: DataFrame, as_of, days_back: int, tags: Iterable[str] | N
 def dedupe_question_snaps(df: DataFrame) -> DataFrame:
     """One row per (snapshot_date, queried_tag, question_id) from the latest load
     of each tag-day: greatest view_count, then answer_count, then
-    last_activity_date, then title, then body."""
+    last_activity_date, then title, then body, then score."""
     latest = latest_load(df, ["snapshot_date", "queried_tag"])
     return pick_one(latest, ["snapshot_date", "queried_tag", "question_id"], [
         F.col("view_count").desc_nulls_last(), F.col("answer_count").desc_nulls_last(),
         F.col("last_activity_date").desc_nulls_last(), F.col("title").desc_nulls_last(),
-        F.col("body").desc_nulls_last()]).select(*df.columns)
+        F.col("body").desc_nulls_last(), F.col("score").desc_nulls_last()]).select(*df.columns)
 
 
 def dedupe_answer_snaps(df: DataFrame) -> DataFrame:

@@ -119,14 +119,6 @@ def cosine_similarities(weights: DataFrame, block_size: int = 512) -> DataFrame:
     return pairs.where(F.col("similarity") > 0)
 
 
-def cosine_distances(weights: DataFrame, max_distance: float | None = None, block_size: int = 512) -> DataFrame:
-    """1 - cosine similarity for pairs sharing a term, optionally only those
-    within ``max_distance``.  Pairs not listed have distance 1."""
-    pairs = cosine_similarities(weights, block_size).select(
-        "doc_a", "doc_b", (F.lit(1.0) - F.col("similarity")).alias("distance"))
-    return pairs if max_distance is None else pairs.where(F.col("distance") <= max_distance)
-
-
 def token_sets(tokens: DataFrame) -> DataFrame:
     return tokens.select(*[c for c in tokens.columns if c != "tokens"],
                          F.array_sort(F.array_distinct("tokens")).alias("s")).where(F.size("s") > 0)

@@ -155,3 +155,17 @@ def topic_trends(questions: DataFrame, topics: DataFrame) -> DataFrame:
         F.count("*").alias("questions"), F.sum("view_count").alias("views"))
     whole_day = F.sum("questions").over(Window.partitionBy("snapshot_date"))
     return counted.withColumn("question_pct", F.lit(100.0) * F.col("questions") / whole_day)
+
+
+def day_changes(questions: DataFrame, as_of, view_lag: int = 1, question_lag: int = 7) -> DataFrame:
+    """Per tag with rows on ``as_of`` or ``question_lag`` days before: the absolute change in
+    views since ``view_lag`` days before (null without rows on both days), the rows of the
+    day, and their absolute change (null without earlier rows).  One pass over three days."""
+    on = {name: F.col("snapshot_date") == F.date_sub(date_lit(as_of), lag)
+          for name, lag in (("now", 0), ("before", view_lag), ("earlier", question_lag))}
+    totals = questions.where(on["now"] | on["before"] | on["earlier"]).groupBy("queried_tag").agg(
+        *(F.count_if(day).alias(f"n_{name}") for name, day in on.items()),
+        *(F.sum(F.when(on[name], F.col("view_count"))).alias(f"v_{name}") for name in ("now", "before")))
+    return totals.where("n_now > 0 or n_earlier > 0").select(
+        "queried_tag", F.abs(F.col("v_now") - F.col("v_before")).cast("bigint").alias("view_delta"), F.col("n_now").alias("question_total"),
+        F.when(F.col("n_earlier") > 0, F.abs(F.col("n_now") - F.col("n_earlier"))).alias("question_delta"))

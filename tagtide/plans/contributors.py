@@ -156,6 +156,12 @@ def answer_latency_by_affiliation_job(spark: SparkSession, root: str, tags=tuple
     return ops.answer_latency_by_affiliation(ctx.questions, ctx.answers, ctx.staff_rules, list(tags), start, end)
 
 
+def suggest_answerers_job(spark: SparkSession, root: str, as_of=watch.HISTORY_END, n: int = 3) -> DataFrame:
+    """For every question still without an answer, the users whose record fits its tags best."""
+    ctx = JobContext(spark, root)
+    return ops.suggest_answerers(ctx.questions, ops.current_tag_records(ctx.user_tag_stats), as_of, n)
+
+
 # Reference SQL (DuckDB) stating what the jobs above return.
 
 _STAFF = """(owner_display_name IN (SELECT pattern FROM staff_rules WHERE rule_kind = 'name')
@@ -345,3 +351,14 @@ SELECT g.queried_tag, g.affiliation, CAST(g.questions AS BIGINT) AS questions,
 FROM g LEFT JOIN h ON h.queried_tag = g.queried_tag AND h.affiliation = g.affiliation
 GROUP BY 1, 2, 3
 """
+
+SUGGEST_ANSWERERS_SQL = f"""
+WITH r AS (SELECT *, max(loaded_at) OVER (PARTITION BY question_id) AS latest FROM question_snaps WHERE snapshot_date = DATE '2026-12-13'),
+q AS (SELECT question_id, list(DISTINCT owner_user_id) AS askers, list_distinct(flatten(list(tags) FILTER (loaded_at = latest))) AS tags
+      FROM r GROUP BY 1 HAVING max(answer_count) = 0),
+f AS (SELECT question_id, user_id, sum(answer_score) AS fit, count(*) AS matched_tags
+      FROM q JOIN ({LATEST_USER_TAG_STATS_SQL}) u ON list_contains(q.tags, u.tag_name)
+      WHERE NOT coalesce(list_contains(askers, user_id), false) GROUP BY 1, 2 HAVING sum(answer_score) > 0),
+k AS (SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY fit DESC, user_id) AS rank FROM f)
+SELECT question_id, CAST(rank AS INTEGER) AS rank, user_id, CAST(fit AS BIGINT) AS fit, matched_tags FROM k WHERE rank <= 3
+"""

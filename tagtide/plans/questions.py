@@ -150,6 +150,16 @@ def tag_churn_job(spark: SparkSession, root: str) -> DataFrame:
     return ops.tag_churn(JobContext(spark, root).questions)
 
 
+def question_change_feed_job(spark: SparkSession, root: str) -> DataFrame:
+    """Which questions were edited, retagged or newly answered, and when."""
+    return ops.question_change_feed(JobContext(spark, root).questions)
+
+
+def score_trends_job(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and median question score per tag and day, to follow quality alongside views."""
+    return ops.score_trends(snapshots.dedupe_question_snaps(JobContext(spark, root).questions))
+
+
 # Reference SQL (DuckDB) stating what the jobs above return.
 
 DEDUPE_QUESTION_SNAPS_SQL = """
@@ -322,3 +332,21 @@ SELECT k.queried_tag, k.snapshot_date,
                AND y.snapshot_date = k.snapshot_date - 1) AS BIGINT) AS stayed
 FROM k
 """
+
+QUESTION_CHANGE_FEED_SQL = """
+WITH r AS (SELECT *, max(loaded_at) OVER (PARTITION BY question_id, snapshot_date) AS latest FROM question_snaps),
+s AS (SELECT question_id, snapshot_date, max(title) AS title, max(body) AS body, max(answer_count) AS n,
+             list_sort(list_distinct(flatten(list(tags)))) AS tags FROM r WHERE loaded_at = latest GROUP BY 1, 2),
+p AS (SELECT *, lag(snapshot_date) OVER w AS d0, lag(title) OVER w AS t0, lag(body) OVER w AS b0, lag(n) OVER w AS n0, lag(tags) OVER w AS g0
+      FROM s WINDOW w AS (PARTITION BY question_id ORDER BY snapshot_date))
+SELECT question_id, snapshot_date, d0 AS previous_date, title <> t0 AS title_changed, body <> b0 AS body_changed,
+       list_filter(tags, lambda x: NOT list_contains(g0, x)) AS tags_added, list_filter(g0, lambda x: NOT list_contains(tags, x)) AS tags_removed,
+       n - n0 AS answer_change
+FROM p WHERE d0 IS NOT NULL AND (title <> t0 OR body <> b0 OR n <> n0 OR tags <> g0)
+"""
+
+SCORE_TRENDS_SQL = f"""
+SELECT snapshot_date, queried_tag, count(*) AS questions, avg(score) AS mean_score,
+       list_sort(list(score))[(count(*) + 1) // 2] AS median_score
+FROM ({DEDUPE_QUESTION_SNAPS_SQL}) GROUP BY 1, 2
+"""

@@ -14,6 +14,8 @@ from tagtide.functions.time import as_date
 from tagtide.operators import clustering as cl
 from tagtide.operators import text_features as tf
 from tagtide.operators.ingest import ingest_question_pages
+from tagtide.operators.similarity import most_similar
+from tagtide.operators.snapshots import select_snapshot
 from tagtide.operators.trends import topic_trends
 from tagtide.plans import watch
 from tagtide.plans.context import JobContext
@@ -272,6 +274,19 @@ def cluster_question_bodies_job(spark: SparkSession, root: str, as_of=watch.HIST
     return fit.assigned.select("question_id", "cluster")
 
 
+def similar_answered_questions_job(spark: SparkSession, root: str, as_of=watch.HISTORY_END, k: int = 3) -> DataFrame:
+    """For every question still without an answer, the answered questions most like it in
+    title and body, so that existing answers can be reused."""
+    ctx = JobContext(spark, root)
+    rows = select_snapshot(ctx.questions, as_of).groupBy("question_id").agg(
+        F.max(F.struct("loaded_at", "title", "body")).alias("r"), F.max("answer_count").alias("answers"))
+    docs = rows.select("question_id", "answers", F.concat_ws(" ", "r.title", "r.body").alias("text"))
+    corpus = build_corpus(docs, ctx.term_rules, text="text")
+    of = lambda condition: corpus.weights.join(docs.where(condition), "question_id", "left_semi")
+    found = most_similar(of("answers = 0"), of("answers > 0"), k)
+    return found.select(F.col("doc_a").alias("question_id"), F.col("rank").cast("int"), F.col("doc_b").alias("answered_id"), "similarity")
+
+
 def title_topics(ctx: JobContext, k: int = DEFAULT_K) -> DataFrame:
     """title and cluster of every distinct title of all tags and days.
 
@@ -374,3 +389,20 @@ p AS (SELECT a.queried_tag, a.question_id AS question_a, b.question_id AS questi
       WHERE len(a.s) > 0 AND len(b.s) > 0)
 SELECT queried_tag, question_a, question_b, i / u AS jaccard FROM p WHERE i / u >= 0.8
 """
+
+SIMILAR_ANSWERED_QUESTIONS_SQL = f"""
+WITH {sq.RULES},
+d AS (SELECT question_id, max(answer_count) AS answers, arg_max(title || ' ' || body, (loaded_at, title, body)) AS text
+      FROM question_snaps WHERE snapshot_date = DATE '2026-12-13' GROUP BY 1),
+tok AS (SELECT question_id, answers, {sq.tokens('d.text')} AS tokens FROM d, r),
+n AS (SELECT count(*) AS n FROM tok),
+dfs AS (SELECT term, count(*) AS df FROM (SELECT DISTINCT question_id, unnest(tokens) AS term FROM tok) GROUP BY 1),
+vocab AS (SELECT term, ln((1 + n) / (1 + df)) + 1 AS idf FROM dfs, n WHERE df >= 10 AND df <= floor(0.5 * n)),
+tf AS (SELECT question_id, answers, term, count(*) AS c FROM (SELECT question_id, answers, unnest(tokens) AS term FROM tok) GROUP BY 1, 2, 3),
+raw AS (SELECT question_id, answers, term, c * idf AS w FROM tf JOIN vocab USING (term)),
+wts AS (SELECT question_id, answers, term, w / sqrt(sum(w * w) OVER (PARTITION BY question_id)) AS weight FROM raw),
+s AS (SELECT a.question_id, b.question_id AS answered_id, sum(a.weight * b.weight) AS similarity
+      FROM wts a JOIN wts b ON a.term = b.term AND a.answers = 0 AND b.answers > 0 GROUP BY 1, 2),
+k AS (SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY round(similarity, 9) DESC, answered_id) AS rank FROM s)
+SELECT question_id, CAST(rank AS INTEGER) AS rank, answered_id, similarity FROM k WHERE rank <= 3
+"""

@@ -109,7 +109,7 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> N
        .parquet(path))
 
 
-def _fingerprints(df: DataFrame, partition_cols: list[str], ignore_cols=()) -> DataFrame:
+def fingerprints(df: DataFrame, partition_cols: list[str], ignore_cols=()) -> DataFrame:
     """Row count and an order-free sum of row hashes per partition."""
     cols = [c for c in df.columns if c not in set(partition_cols) | set(ignore_cols)]
     return df.groupBy(*partition_cols).agg(
@@ -158,9 +158,9 @@ def write_partitions(spark: SparkSession, df: DataFrame, path: str, partition_co
         emptied = held.join(df.select(*partition_cols).distinct(), partition_cols, "left_anti")
         df = df.unionByName(emptied, allowMissingColumns=True)
     df = df.persist()
-    new_fp = _fingerprints(df, partition_cols, ignore_cols)
+    new_fp = fingerprints(df, partition_cols, ignore_cols)
     stored = spark.read.schema(df.schema).parquet(path).select(*df.columns)
-    old_fp = _fingerprints(stored.join(new_fp.select(*partition_cols), partition_cols, "left_semi"),
+    old_fp = fingerprints(stored.join(new_fp.select(*partition_cols), partition_cols, "left_semi"),
                            partition_cols, ignore_cols).withColumnRenamed("_rows", "_old_rows") \
         .withColumnRenamed("_hash", "_old_hash")
     changed = (new_fp.join(old_fp, partition_cols, "left")
