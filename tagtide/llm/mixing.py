@@ -175,8 +175,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
     _, rules = plan(docs, weights)
     names = [f"c{i}" for i in range(len(docs.columns))]
     text, doc_id, source = (F.col(f"c{docs.columns.index(x)}") for x in ("text", "doc_id", "source"))
-    rows = docs.toDF(*names).join(rules, source.eqNullSafe(F.col("source")))
-    copies = _copies(word_count(text), F.xxhash64(doc_id, text))
-    return (rows.withColumn("copies", copies).where("copies > 0")
+    counted = docs.toDF(*names).withColumns({"words": word_count(text), "key": F.xxhash64(doc_id, text)})
+    rows = counted.join(rules, source.eqNullSafe(F.col("source")))
+    return (rows.withColumn("copies", _copies(F.col("words"), F.col("key"))).where("copies > 0")
             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
             .select(*names).toDF(*docs.columns))

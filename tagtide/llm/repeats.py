@@ -75,13 +75,18 @@ class _Strings:
                 least = np.minimum(least[:-width], least[width:])
                 width *= 2
             least = np.minimum(least[:len(least) - (whole - width)], least[whole - width:])
-            self.seed = least[self.at]
+            self._seed = least[self.at]
         else:
-            self.seed = np.zeros(0, np.uint64)
+            self._seed = np.zeros(0, np.uint64)
+
+    def seeds(self, some: np.ndarray) -> np.ndarray:
+        """The representatives of some strings.  The least of many hashes is small, so they
+        are scrambled again: shards, which are ranges of values, then hold equally many."""
+        return mix(self._seed[some])
 
     def runs(self, use: np.ndarray) -> np.ndarray:
         """Where among the used strings a new run starts: other text, seed or a gap."""
-        at, of, seed = self.at[use], self.of[use], self.seed[use]
+        at, of, seed = self.at[use], self.of[use], self._seed[use]
         return np.flatnonzero(np.concatenate([[True], (np.diff(at) != 1) | (np.diff(of) != 0) | (seed[1:] != seed[:-1])])[:len(at)])
 
     def hashes(self, use: np.ndarray) -> np.ndarray:
@@ -97,7 +102,8 @@ class _Strings:
         starts = self.runs(np.arange(len(self.at)))
         size = np.diff(np.append(starts, len(self.at)))[:len(starts)]
         same, other = ([(0, k[1 + i]) for k in seeds] for i in (0, 1))
-        return np.repeat(_among(self.seed[starts], same), size), np.repeat(_among(self.seed[starts], other), size)
+        own = self.seeds(starts)
+        return np.repeat(_among(own, same), size), np.repeat(_among(own, other), size)
 
 
 def _message(keys: np.ndarray, docs: np.ndarray, shards: int) -> Iterator[tuple[int, tuple]]:
@@ -130,7 +136,7 @@ def _ask_seeds(shards: int):
     def question(block: tuple, _: list) -> Iterator[tuple[int, tuple]]:
         strings = _Strings(block)
         starts = strings.runs(np.arange(len(strings.at)))
-        seed, key, of = strings.seed[starts], strings.run_keys(starts), strings.of[starts]
+        seed, key, of = strings.seeds(starts), strings.run_keys(starts), strings.of[starts]
         order = np.lexsort((of, key, seed))
         seed, key, of = seed[order], key[order], of[order]
         first = np.flatnonzero(np.concatenate([[True], (seed[1:] != seed[:-1]) | (key[1:] != key[:-1])])[:len(seed)])
@@ -175,15 +181,16 @@ def _repeated_runs(block: tuple, known: list, shards: int) -> tuple:
     starts = strings.runs(use)
     size = np.diff(np.append(starts, len(use)))
     lo = strings.at[use[starts]]
-    key = mix(strings.texts.hashes(lo, lo + size + LENGTH - 1) + strings.seed[use[starts]])
+    seed = strings.seeds(use[starts])
+    key = mix(strings.texts.hashes(lo, lo + size + LENGTH - 1) + seed)
     _, first, place = np.unique(key, return_index=True, return_inverse=True)
     ids = np.full(len(first), np.iinfo(np.int64).max)
     np.minimum.at(ids, place, strings.ids[strings.of[use[starts]]])
-    shard = shard_of(strings.seed[use[starts[first]]], shards)
+    shard = shard_of(seed[first], shards)
     order = np.argsort(shard, kind="stable")
     rank = np.empty(len(order), np.int64)
     rank[order] = np.arange(len(order))
-    return strings, use, size, rank[place], lo[first][order], size[first][order], ids[order], strings.seed[use[starts[first]]][order], shard[order]
+    return strings, use, size, rank[place], lo[first][order], size[first][order], ids[order], seed[first][order], shard[order]
 
 
 def _ask_runs(shards: int):
