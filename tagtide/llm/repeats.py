@@ -68,8 +68,7 @@ class _Strings:
         self.of = np.repeat(np.arange(len(room)), room)
         self.at = np.arange(len(self.of)) + np.repeat(offsets[:-1] - (np.cumsum(room) - room), room)
         if len(self.at):
-            starts = np.arange(len(data) - SEED + 1)
-            least = self.texts.hashes(starts, starts + SEED)
+            least = self.texts.window_hashes(SEED)
             width, whole = 1, LENGTH - SEED + 1
             while 2 * width <= whole:
                 least = np.minimum(least[:-width], least[width:])

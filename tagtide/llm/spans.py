@@ -92,6 +92,16 @@ class Texts:
         np.cumsum((_FOLDED if fold else _BYTE)[self.data] * power[:len(self.data)], out=total[1:])
         return mix((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
+    def window_hashes(self, width: int) -> np.ndarray:
+        """``hashes`` of all spans of ``width`` bytes, by their start."""
+        power, inverse = _power_tables(len(self.data) + 1)
+        total = np.zeros(len(self.data) + 1, np.uint64)
+        np.cumsum(_BYTE[self.data] * power[:len(self.data)], out=total[1:])
+        found = total[width:] - total[:-width]
+        found *= inverse[:len(found)]
+        found += np.uint64(width)
+        return mix(found)
+
 
 def chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
            limit: int = CHUNK_BYTES) -> Iterator[tuple[pa.RecordBatch, Texts]]:
