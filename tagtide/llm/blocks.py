@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import gc
 import pickle
+import time
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -61,8 +62,10 @@ def ask(blocks: DataFrame, answers: DataFrame | None, question: Callable[[tuple,
 
 def release_shuffles(spark) -> None:
     """Let Spark delete the shuffle files of steps whose results are stored; it does
-    so only when the driver's garbage is collected."""
+    so only when the driver's garbage is collected.  Python tells the JVM about objects
+    it no longer needs from a thread of its own, about once a second."""
     gc.collect()
+    time.sleep(2)
     spark.sparkContext._jvm.System.gc()
 
 

@@ -30,8 +30,8 @@ from tagtide.llm.spans import chunks, mix
 from tagtide.llm.storage import stored
 
 RELIABLE = 5
-SPREAD = 50_000_000
-BLOCK_WORDS = 4_000_000
+SPREAD = 2_000_000
+BLOCK_WORDS = 1_000_000
 _END = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -96,11 +96,18 @@ def _ask_words(shards: int):
     return question
 
 
+def _small(numbers: np.ndarray) -> np.ndarray:
+    """Counts in the smallest type that holds them."""
+    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))))
+
+
 def _count_words(asked: list[tuple]) -> tuple[list[tuple], tuple]:
     words, place = np.unique(np.concatenate([a[0] for a in asked]), return_inverse=True)
     count = np.bincount(place, np.concatenate([a[1] for a in asked]), len(words)).astype(np.int64)
-    found = np.split(count[place], np.cumsum([len(a[0]) for a in asked])[:-1])
-    return [(x,) for x in found], (np.concatenate([[count.sum(), (count > 0).sum()], _counts_of(count)]),)
+    rank = np.empty(len(words), np.int64)
+    rank[np.argsort(-count, kind="stable")] = np.arange(len(words))
+    found = np.split(place, np.cumsum([len(a[0]) for a in asked])[:-1])
+    return [(_small(count[i]), _small(rank[i])) for i in found], (np.concatenate([[count.sum(), (count > 0).sum()], _counts_of(count)]),)
 
 
 class WordProbabilities:
@@ -150,39 +157,52 @@ def _distinct_pairs(block: tuple, counts: np.ndarray, shards: int, spread: int)
 
 
 def _known_counts(known: list) -> np.ndarray:
-    return np.concatenate([k[1] for k in known if len(k) == 2])
+    return np.concatenate([k[1] for k in known if len(k) == 3]).astype(np.int64)
+
+
+def _numbers(known: list, shards: int) -> np.ndarray:
+    """A number for every word, the same in all blocks.  Frequent words have small ones,
+    so messages about pairs are short."""
+    return np.concatenate([k[2].astype(np.int64) * shards + k[0] for k in known if len(k) == 3])
 
 
-def _ask_pairs(shards: int, spread: int, total: np.ndarray):
+def _ask_pairs(shards: int, spread: int):
     def question(block: tuple, known: list) -> Iterator[tuple[int, tuple]]:
-        counts, words = _known_counts(known), block[0]
+        counts, number = _known_counts(known), _numbers(known, shards)
         first, second, shard, seen, _, heads, to = _distinct_pairs(block, counts, shards, spread)
-        own = WordProbabilities(total)(counts)
         cuts, ends = (np.searchsorted(x, np.arange(shards + 1)) for x in (shard, to))
         for s in np.flatnonzero(np.diff(cuts) + np.diff(ends)):
             p = slice(cuts[s], cuts[s + 1])
-            yield s, (words[first[p]], words[second[p]], seen[p].astype(np.uint32), own[second[p]].astype(np.float32), words[heads[ends[s]:ends[s + 1]]])
+            yield s, (_small(number[first[p]]), _small(number[second[p]]), _small(seen[p]), _small(counts[second[p]]), _small(number[heads[ends[s]:ends[s + 1]]]))
 
     return question
 
 
-def _count_pairs(asked: list[tuple]) -> tuple[list[tuple], tuple]:
-    first, second, seen, own = (np.concatenate([a[i] for a in asked]) for i in range(4))
-    _, at, place = np.unique(mix(first + mix(second)), return_index=True, return_inverse=True)
-    count = np.bincount(place, seen, len(at)).astype(np.int64)
-    real = count > 0
-    heads, of = np.unique(first[at][real], return_inverse=True)
-    # per first word: followers seen 1..RELIABLE times, occurrences of the others, and all followers' own probability
-    few = np.zeros((len(heads) + 1, RELIABLE + 2))
-    r = count[real]
-    np.add.at(few, (of, np.minimum(r, RELIABLE + 1) - 1), np.where(r > RELIABLE, r, 1))
-    few[:-1, -1] = np.bincount(of, own[at][real].astype(float), len(heads))
-    found = np.split(count[place].astype(np.uint32), np.cumsum([len(a[0]) for a in asked])[:-1])
-    out = []
-    for a, counts in zip(asked, found):
-        i = np.searchsorted(heads, a[4])
-        out.append((counts, few[np.where(np.append(heads, np.uint64(0))[i] == a[4], i, len(heads))]))
-    return out, (_counts_of(count),)
+def _count_pairs(total: np.ndarray):
+    own = WordProbabilities(total)
+
+    def answer(asked: list[tuple]) -> tuple[list[tuple], tuple]:
+        first, second = (np.concatenate([a[i] for a in asked]).astype(np.uint64) for i in range(2))
+        _, at, place = np.unique(mix(first + mix(second)), return_index=True, return_inverse=True)
+        count = np.bincount(place, np.concatenate([a[2] for a in asked]), len(at)).astype(np.int64)
+        real = np.flatnonzero(count)
+        heads, of = np.unique(first[at[real]], return_inverse=True)
+        # per first word: followers seen 1..RELIABLE times, occurrences of the others, and all followers' own probability
+        few, r = np.zeros((RELIABLE + 1, len(heads) + 1), np.int64), count[real]
+        for i in range(RELIABLE):
+            few[i, :-1] = np.bincount(of[r == i + 1], minlength=len(heads))
+        few[RELIABLE, :-1] = np.bincount(of, np.where(r > RELIABLE, r, 0), len(heads))
+        likely = np.zeros(len(heads) + 1)
+        likely[:-1] = np.bincount(of, own(np.concatenate([a[3] for a in asked])[at[real]].astype(np.int64)), len(heads))
+        out, n = [], 0
+        for a in asked:
+            i = np.searchsorted(heads, a[4])
+            i = np.where(np.append(heads, np.uint64(0))[i] == a[4], i, len(heads))
+            out.append((_small(count[place[n:n + len(a[0])]]), _small(few[:, i]), likely[i]))
+            n += len(a[0])
+        return out, (_counts_of(count),)
+
+    return answer
 
 
 def _score(shards: int, spread: int, total: np.ndarray, pairs: np.ndarray):
@@ -191,7 +211,7 @@ def _score(shards: int, spread: int, total: np.ndarray, pairs: np.ndarray):
     def use(_: int, body: bytes, known: list) -> pd.DataFrame:
         block = unpack(body)
         words, tokens, sizes, ids, held = block
-        counts, found = _known_counts(known), [k for k in known if len(k) == 3]
+        counts, found = _known_counts(known), [k for k in known if len(k) == 4]
         before, after, model, _ = _pairs(block, counts)
         *_, where, heads, _ = _distinct_pairs(block, counts, shards, spread)
         own = words_p(counts)
@@ -199,7 +219,9 @@ def _score(shards: int, spread: int, total: np.ndarray, pairs: np.ndarray):
         if found:
             seen = np.concatenate([k[1] for k in found]).astype(np.int64)[where]
             sums = np.zeros((len(words), RELIABLE + 2))
-            np.add.at(sums, heads, np.concatenate([k[2] for k in found]))
+            for i in range(RELIABLE + 1):
+                sums[:, i] = np.bincount(heads, np.concatenate([k[2][i] for k in found]), len(words))
+            sums[:, -1] = np.bincount(heads, np.concatenate([k[3] for k in found]), len(words))
             r = np.arange(1, RELIABLE + 1)
             kept = sums[:, :RELIABLE] @ (factor[1:RELIABLE + 1] * r) + sums[:, RELIABLE]
             base = np.where(kept >= counts - 1e-9, counts + 1, counts)  # nothing left to back off with
@@ -228,6 +250,6 @@ def score(docs: DataFrame, held_out: Column, spread: int = SPREAD) -> DataFrame:
     if not words.take(1):
         return docs.sparkSession.createDataFrame([], out)
     total = totals(words)
-    pairs = ask(blocks, words, _ask_pairs(shards, spread, total), _count_pairs, "pair-counts")
+    pairs = ask(blocks, words, _ask_pairs(shards, spread), _count_pairs(total), "pair-counts")
     n = totals(pairs) if pairs.take(1) else np.zeros(RELIABLE + 1)
     return with_answers(blocks, words.unionByName(pairs), _score(shards, spread, total, n), out)
