@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.llm.blocks import TOTALS, ask, pack, shard_of, totals, unpack, with_answers
+from tagtide.llm.blocks import ask, pack, shard_of, totals, unpack, with_answers
 from tagtide.llm.spans import chunks, mix
 from tagtide.llm.storage import stored
 
