@@ -30,7 +30,3 @@ def epoch_to_timestamp(seconds) -> Column:
     """Unix epoch seconds to a timestamp (an instant; shown in the session zone)."""
     col = F.col(seconds) if isinstance(seconds, str) else seconds
     return F.timestamp_seconds(col)
-
-
-def days_between(later, earlier) -> Column:
-    return F.datediff(later, earlier)
