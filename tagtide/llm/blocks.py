@@ -13,6 +13,7 @@ import gc
 import pickle
 import time
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -27,12 +28,31 @@ MESSAGE = "shard int, block long, body binary"
 TOTALS = -1
 
 
+class Planes(NamedTuple):
+    """An array as the first bytes of all its numbers, then the second ones, and so on:
+    small or sorted numbers then compress well."""
+    kind: str
+    shape: tuple[int, ...]
+    data: np.ndarray
+
+    @classmethod
+    def of(cls, value):
+        if not isinstance(value, np.ndarray) or value.dtype.kind not in "iuf" or value.itemsize == 1:
+            return value
+        flat = np.ascontiguousarray(value).reshape(-1).view(np.uint8)
+        return cls(value.dtype.str, value.shape, np.ascontiguousarray(flat.reshape(-1, value.itemsize).T))
+
+    def array(self) -> np.ndarray:
+        return np.ascontiguousarray(self.data.T).reshape(-1).view(self.kind).reshape(self.shape)
+
+
 def pack(*values) -> bytes:
-    return zstandard.ZstdCompressor(level=1).compress(pickle.dumps(values, 5))
+    return zstandard.ZstdCompressor(level=1).compress(pickle.dumps(tuple(map(Planes.of, values)), 5))
 
 
 def unpack(body: bytes) -> tuple:
-    return pickle.loads(zstandard.ZstdDecompressor().decompress(body))
+    values = pickle.loads(zstandard.ZstdDecompressor().decompress(body))
+    return tuple(v.array() if isinstance(v, Planes) else v for v in values)
 
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:

@@ -36,18 +36,20 @@ _END = np.uint64(0x5851F42D4C957F2D)
 
 
 def token_blocks(docs: DataFrame, held_out: Column) -> DataFrame:
-    """Blocks of about ``BLOCK_WORDS`` tokens: distinct word hashes in order, the
-    tokens as places among them, tokens per document, doc_ids, held-out flags."""
+    """Blocks of about ``BLOCK_WORDS`` tokens (see ``_read``): distinct word hashes, the
+    most frequent first, the tokens as places among them, tokens per document, doc_ids
+    and held-out flags."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: list[tuple] = []
         number = TaskContext.get().partitionId() << 32
 
         def emit() -> pa.RecordBatch:
             words, sizes, ids, held = (np.concatenate(x) for x in zip(*parts))
-            distinct, tokens = np.unique(words, return_inverse=True)
+            distinct, tokens, times = np.unique(words, return_inverse=True, return_counts=True)
             parts.clear()
+            order = np.argsort(-times, kind="stable")
             return pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), pa.array(
-                [pack(distinct, tokens.astype(np.int32), sizes, ids, held)], pa.binary())], names=["block", "body"])
+                [pack(distinct[order], _inverse(order)[tokens].astype(np.int32), sizes, ids, held)], pa.binary())], names=["block", "body"])
 
         for batch, texts in chunks(batches):
             starts, ends, of = texts.words()
@@ -65,6 +67,20 @@ def token_blocks(docs: DataFrame, held_out: Column) -> DataFrame:
     return stored(rows.mapInArrow(run, "block long, body binary"), "token-blocks")
 
 
+def _inverse(order: np.ndarray) -> np.ndarray:
+    out = np.empty(len(order), np.int64)
+    out[order] = np.arange(len(order))
+    return out
+
+
+def _read(block: tuple) -> tuple:
+    """A block with its distinct words in the order of their hashes.  Stored by frequency,
+    most tokens are small numbers, which take half the space."""
+    words, tokens, *others = block
+    order = np.argsort(words)
+    return words[order], _inverse(order).astype(np.int32)[tokens], *others
+
+
 def _counts_of(counts: np.ndarray) -> np.ndarray:
     """How many entries were seen once, twice, ... up to ``RELIABLE`` + 1 times."""
     return np.bincount(np.minimum(counts, RELIABLE + 2), minlength=RELIABLE + 3)[1:RELIABLE + 2]
@@ -87,7 +103,7 @@ def discounts(n: np.ndarray) -> np.ndarray:
 
 def _ask_words(shards: int):
     def question(block: tuple, _: list) -> Iterator[tuple[int, tuple]]:
-        words, tokens, sizes, _, held = block
+        words, tokens, sizes, _, held = _read(block)
         seen = np.bincount(tokens[np.repeat(~held, sizes)], minlength=len(words))
         cuts = np.searchsorted(shard_of(words, shards), np.arange(shards + 1))
         for s in np.flatnonzero(np.diff(cuts)):
@@ -104,8 +120,7 @@ def _small(numbers: np.ndarray) -> np.ndarray:
 def _count_words(asked: list[tuple]) -> tuple[list[tuple], tuple]:
     words, place = np.unique(np.concatenate([a[0] for a in asked]), return_inverse=True)
     count = np.bincount(place, np.concatenate([a[1] for a in asked]), len(words)).astype(np.int64)
-    rank = np.empty(len(words), np.int64)
-    rank[np.argsort(-count, kind="stable")] = np.arange(len(words))
+    rank = _inverse(np.argsort(-count, kind="stable"))
     found = np.split(place, np.cumsum([len(a[0]) for a in asked])[:-1])
     return [(_small(count[i]), _small(rank[i])) for i in found], (np.concatenate([[count.sum(), (count > 0).sum()], _counts_of(count)]),)
 
@@ -135,18 +150,19 @@ def _pairs(block: tuple, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     return before, tokens.astype(np.int64), use, np.repeat(~held, sizes)
 
 
-def _distinct_pairs(block: tuple, counts: np.ndarray, shards: int, spread: int) -> tuple:
-    """The block's pairs, ordered by the shard that holds them; where each token's
+def _distinct_pairs(block: tuple, counts: np.ndarray, number: np.ndarray, shards: int, spread: int) -> tuple:
+    """The block's pairs, ordered by the shard that holds them and their words' numbers; where each token's
     pair is; and the words asked for their backoff sums, by shard."""
     before, after, use, known = _pairs(block, counts)
     words = block[0]
-    pair, place = np.unique(before[use] * len(words) + after[use], return_inverse=True)
-    first, second = pair // len(words), pair % len(words)
+    by_number = np.argsort(number)
+    rank = _inverse(by_number)
+    pair, place = np.unique(rank[before[use]] * len(words) + rank[after[use]], return_inverse=True)
+    first, second = by_number[pair // len(words)], by_number[pair % len(words)]
     parts = 1 + counts // spread
     shard = (shard_of(words, shards)[first] + (mix(words[second]) % parts[first].astype(np.uint64)).astype(np.int64)) % shards
     order = np.argsort(shard, kind="stable")
-    where = np.empty(len(order), np.int64)
-    where[order] = np.arange(len(order))
+    where = _inverse(order)
     seen = np.bincount(place, known[use], len(pair)).astype(np.int64)
     heads = np.unique(before[use])
     part = np.repeat(heads, np.minimum(parts[heads], shards))
@@ -168,12 +184,14 @@ def _numbers(known: list, shards: int) -> np.ndarray:
 
 def _ask_pairs(shards: int, spread: int):
     def question(block: tuple, known: list) -> Iterator[tuple[int, tuple]]:
-        counts, number = _known_counts(known), _numbers(known, shards)
-        first, second, shard, seen, _, heads, to = _distinct_pairs(block, counts, shards, spread)
+        block, counts, number = _read(block), _known_counts(known), _numbers(known, shards)
+        first, second, shard, seen, _, heads, to = _distinct_pairs(block, counts, number, shards, spread)
         cuts, ends = (np.searchsorted(x, np.arange(shards + 1)) for x in (shard, to))
         for s in np.flatnonzero(np.diff(cuts) + np.diff(ends)):
             p = slice(cuts[s], cuts[s + 1])
-            yield s, (_small(number[first[p]]), _small(number[second[p]]), _small(seen[p]), _small(counts[second[p]]), _small(number[heads[ends[s]:ends[s + 1]]]))
+            _, at, place = np.unique(number[second[p]], return_index=True, return_inverse=True)
+            after = second[p][at]
+            yield s, (_small(number[first[p]]), _small(place), _small(seen[p]), _small(number[after]), _small(counts[after]), _small(number[heads[ends[s]:ends[s + 1]]]))
 
     return question
 
@@ -182,7 +200,7 @@ def _count_pairs(total: np.ndarray):
     own = WordProbabilities(total)
 
     def answer(asked: list[tuple]) -> tuple[list[tuple], tuple]:
-        first, second = (np.concatenate([a[i] for a in asked]).astype(np.uint64) for i in range(2))
+        first, second = (np.concatenate(x).astype(np.uint64) for x in ([a[0] for a in asked], [a[3][a[1]] for a in asked]))
         _, at, place = np.unique(mix(first + mix(second)), return_index=True, return_inverse=True)
         count = np.bincount(place, np.concatenate([a[2] for a in asked]), len(at)).astype(np.int64)
         real = np.flatnonzero(count)
@@ -193,11 +211,11 @@ def _count_pairs(total: np.ndarray):
             few[i, :-1] = np.bincount(of[r == i + 1], minlength=len(heads))
         few[RELIABLE, :-1] = np.bincount(of, np.where(r > RELIABLE, r, 0), len(heads))
         likely = np.zeros(len(heads) + 1)
-        likely[:-1] = np.bincount(of, own(np.concatenate([a[3] for a in asked])[at[real]].astype(np.int64)), len(heads))
+        likely[:-1] = np.bincount(of, own(np.concatenate([a[4][a[1]] for a in asked])[at[real]].astype(np.int64)), len(heads))
         out, n = [], 0
         for a in asked:
-            i = np.searchsorted(heads, a[4])
-            i = np.where(np.append(heads, np.uint64(0))[i] == a[4], i, len(heads))
+            i = np.searchsorted(heads, a[5])
+            i = np.where(np.append(heads, np.uint64(0))[i] == a[5], i, len(heads))
             out.append((_small(count[place[n:n + len(a[0])]]), _small(few[:, i]), likely[i]))
             n += len(a[0])
         return out, (_counts_of(count),)
@@ -209,11 +227,11 @@ def _score(shards: int, spread: int, total: np.ndarray, pairs: np.ndarray):
     words_p, factor = WordProbabilities(total), discounts(pairs)
 
     def use(_: int, body: bytes, known: list) -> pd.DataFrame:
-        block = unpack(body)
+        block = _read(unpack(body))
         words, tokens, sizes, ids, held = block
         counts, found = _known_counts(known), [k for k in known if len(k) == 4]
         before, after, model, _ = _pairs(block, counts)
-        *_, where, heads, _ = _distinct_pairs(block, counts, shards, spread)
+        *_, where, heads, _ = _distinct_pairs(block, counts, _numbers(known, shards), shards, spread)
         own = words_p(counts)
         score = np.log10(own)[after]
         if found:
