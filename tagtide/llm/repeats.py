@@ -44,6 +44,7 @@ SHARD_BLOCKS = 16
 #: About how much text is sorted at once; the sort holds some 200 bytes for each.
 SORTED_BYTES = 300_000
 _NO_ID = -(1 << 63)
+_SHORT = np.uint64(0xFFFFFFFFFFFF0000)
 
 
 def _text_blocks(docs: DataFrame) -> DataFrame:
@@ -80,29 +81,32 @@ class _Strings:
 
     def seeds(self, some: np.ndarray) -> np.ndarray:
         """The representatives of some strings.  The least of many hashes is small, so they
-        are scrambled again: shards, which are ranges of values, then hold equally many."""
-        return mix(self._seed[some])
+        are scrambled again: shards, which are ranges of values, then hold equally many.
+        Different strings may share one, so a short value will do."""
+        return mix(self._seed[some]) & _SHORT
 
     def runs(self, use: np.ndarray) -> np.ndarray:
-        """Where among the used strings a new run starts: other text, seed or a gap."""
-        at, of, seed = self.at[use], self.of[use], self._seed[use]
-        return np.flatnonzero(np.concatenate([[True], (np.diff(at) != 1) | (np.diff(of) != 0) | (seed[1:] != seed[:-1])])[:len(at)])
+        """Where among the used strings a new run starts: at another seed or after a gap,
+        as there is one between documents."""
+        at, seed = self.at[use], self._seed[use]
+        return np.flatnonzero(np.concatenate([[True], (np.diff(at) != 1) | (seed[1:] != seed[:-1])])[:len(at)])
 
     def hashes(self, use: np.ndarray) -> np.ndarray:
-        return self.texts.hashes(self.at[use], self.at[use] + LENGTH)
+        """Short hashes: a string taken for a repeated one by mistake is found alone later."""
+        return self.texts.hashes(self.at[use], self.at[use] + LENGTH) & _SHORT
 
     def run_keys(self, starts: np.ndarray) -> np.ndarray:
-        """Hashes of the whole texts of the runs of all strings."""
+        """Short hashes of the whole texts of the runs of all strings: runs with one
+        representative that seem equal by mistake are told apart when they are sorted."""
         last = np.append(starts[1:], len(self.at)) - 1
-        return mix(self.texts.hashes(self.at[starts], self.at[last[:len(starts)]] + LENGTH) + np.uint64(1))
+        return (self.texts.hashes(self.at[starts], self.at[last[:len(starts)]] + LENGTH) >> np.uint64(32)).astype(np.uint32)
 
     def repeating(self, seeds: list) -> tuple[np.ndarray, np.ndarray]:
         """Which strings lie in runs that repeat as a whole, and which others may repeat."""
         starts = self.runs(np.arange(len(self.at)))
         size = np.diff(np.append(starts, len(self.at)))[:len(starts)]
-        same, other = ([(0, k[1 + i]) for k in seeds] for i in (0, 1))
-        own = self.seeds(starts)
-        return np.repeat(_among(own, same), size), np.repeat(_among(own, other), size)
+        _, place = np.unique(self.seeds(starts), return_inverse=True)
+        return tuple(np.repeat(_flags([k[1 + i] for k in seeds])[place], size) for i in (0, 1))
 
 
 def _message(keys: np.ndarray, docs: np.ndarray, shards: int) -> Iterator[tuple[int, tuple]]:
@@ -117,18 +121,21 @@ def _message(keys: np.ndarray, docs: np.ndarray, shards: int) -> Iterator[tuple[
         yield s, (distinct[cuts[s]:cuts[s + 1]], many[cuts[s]:cuts[s + 1]])
 
 
+def _bits(flags: np.ndarray) -> tuple[np.ndarray, int]:
+    return np.packbits(flags), len(flags)
+
+
+def _flags(parts: list[tuple[np.ndarray, int]]) -> np.ndarray:
+    """What all shards say about a block's distinct keys: shards ascend, and so do keys."""
+    return np.concatenate([np.zeros(0, bool), *(np.unpackbits(bits, count=n).astype(bool) for bits, n in parts)])
+
+
 def _shared_strings(asked: list[tuple]) -> tuple[list[tuple], tuple]:
-    """The asked hashes that more than one document has."""
+    """Whether more than one document has each asked hash."""
     keys, place = np.unique(np.concatenate([a[0] for a in asked]), return_inverse=True)
     shared = np.bincount(place, np.concatenate([a[1] for a in asked]) + 1.0, len(keys)) > 1
     found = np.split(shared[place], np.cumsum([len(a[0]) for a in asked])[:-1])
-    return [(a[0][f], "strings") for a, f in zip(asked, found)], (0,)
-
-
-def _among(values: np.ndarray, known: list) -> np.ndarray:
-    keys = np.concatenate([np.zeros(0, np.uint64), *(k[1] for k in known)])  # shards ascend, so keys do
-    at = np.minimum(np.searchsorted(keys, values), len(keys) - 1)
-    return keys[at] == values if len(keys) else np.zeros(len(values), bool)
+    return [(_bits(f), "strings") for f in found], (0,)
 
 
 def _ask_seeds(shards: int):
@@ -150,14 +157,17 @@ def _ask_seeds(shards: int):
 
 
 def _shared_seeds(asked: list[tuple]) -> tuple[list[tuple], tuple]:
-    """The asked representatives that more than one run has: those whose runs are all
-    equal, and the others."""
+    """Whether each distinct asked representative has more than one run, all of them
+    equal; and whether it has different ones."""
     seed, key, many = (np.concatenate([a[i] for a in asked]) for i in range(3))
     seeds, first, place = np.unique(seed, return_index=True, return_inverse=True)
     shared = np.bincount(place, many + 1.0, len(seeds)) > 1
     mixed = np.bincount(place, key != key[first][place], len(seeds)) > 0
-    found = np.split(place, np.cumsum([len(a[0]) for a in asked])[:-1])
-    return [(np.unique(a[0][(shared & ~mixed)[i]]), np.unique(a[0][(shared & mixed)[i]]), "seeds") for a, i in zip(asked, found)], (0,)
+    out = []
+    for own in np.split(place, np.cumsum([len(a[0]) for a in asked])[:-1]):
+        own = own[np.append(True, own[1:] != own[:-1])]
+        out.append((_bits((shared & ~mixed)[own]), _bits((shared & mixed)[own]), "seeds"))
+    return out, (0,)
 
 
 def _ask_strings(shards: int):
@@ -175,7 +185,8 @@ def _repeated_runs(block: tuple, known: list, shards: int) -> tuple:
     seeds, hashes = ([k for k in known if k[-1] == name] for name in ("seeds", "strings"))
     whole, maybe = strings.repeating(seeds)
     maybe = np.flatnonzero(maybe)
-    whole[maybe[_among(strings.hashes(maybe), hashes)]] = True
+    _, place = np.unique(strings.hashes(maybe), return_inverse=True)
+    whole[maybe[_flags([k[1] for k in hashes])[place]]] = True
     use = np.flatnonzero(whole)
     starts = strings.runs(use)
     size = np.diff(np.append(starts, len(use)))
