@@ -56,9 +56,10 @@ def test_repeated_passages(docs, rows):
         grams = [t[i:i + 50] for i in range(len(t) - 49)]
         gone = {i + j for i, g in enumerate(grams) if g in seen for j in range(50)}
         seen.update(grams)
-        want[r[0]] = bytes(b for i, b in enumerate(t) if i not in gone)
-    got = {r["doc_id"]: bytes(r["kept"]) for r in repeats.remove_repeats(docs).collect()}
-    assert got == want and got[30] == b""
+        spans = sum(i - 1 not in gone for i in gone)
+        want[r[0]] = (len(t), len(gone), spans, bytes(b for i, b in enumerate(t) if i not in gone))
+    got = {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in repeats.remove_repeats(docs).collect()}
+    assert got == want and got[30][-1] == b""
 
 
 def test_near_duplicates(docs, rows):
