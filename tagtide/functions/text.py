@@ -145,6 +145,18 @@ def tokenize(text, rules: TermRules, min_len: int = MIN_TOKEN_LENGTH) -> Column:
     return rules.drop_stop_words(rules.replace_synonyms(kept))
 
 
+def phrases(tokens, longest: int) -> Column:
+    """All runs of 1 to ``longest`` successive tokens, joined by single spaces."""
+    tokens = _col(tokens)
+
+    def of_length(n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.size(tokens) - (n - 1))
+        return F.when(F.size(tokens) >= n, F.transform(starts, lambda i: F.array_join(F.slice(tokens, i, n), " "))) \
+                .otherwise(F.array().cast("array<string>"))
+
+    return F.concat(*[of_length(n) for n in range(1, longest + 1)])
+
+
 def normalize_title(text) -> Column:
     """Entities decoded, lower-cased, white-space runs folded to one space, trimmed."""
     decoded = F.lower(decode_entities(_col(text)))

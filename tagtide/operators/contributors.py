@@ -346,3 +346,28 @@ def suggest_answerers(questions: DataFrame, records: DataFrame, as_of, n: int =
     others = F.filter("best", lambda b: ~F.array_contains("askers", b["user_id"]))
     return (open_questions.join(lists, "tags").select("question_id", F.posexplode(F.slice(others, 1, n)).alias("at", "b"))
                           .select("question_id", (F.col("at") + 1).cast("int").alias("rank"), "b.user_id", "b.fit", "b.matched_tags"))
+
+
+def topic_support(questions: DataFrame, answers: DataFrame, topics: DataFrame, rules: StaffRules, as_of) -> DataFrame:
+    """Who answers the questions of each topic, and the median hours to the first answer.
+
+    Questions are those listed on ``as_of`` under a tag whose answers are collected; their
+    topic is that of their latest title (``topics`` has title and cluster).  Each counts as
+    answered by staff, else by the community, else as unanswered; answers of any day count.
+    """
+    tags = answers.select("queried_tag").distinct().withColumn("collected", F.lit(True))
+    listed = (select_snapshot(questions, as_of).select("question_id", "queried_tag", "loaded_at", "title")
+              .join(tags, "queried_tag", "left").groupBy("question_id")
+              .agg(F.max(F.struct("loaded_at", "title"))["title"].alias("title"), F.max("collected").alias("collected"))
+              .where("collected"))
+    created = questions.groupBy("question_id").agg(F.min("creation_date").alias("created"))
+    replies = answers.groupBy("question_id").agg(
+        F.min("creation_date").alias("first_answer"),
+        F.max(F.coalesce(rules.is_staff("owner_display_name"), F.lit(False))).alias("by_staff"))
+    states = (listed.join(topics, "title").join(created, "question_id").join(replies, "question_id", "left")
+              .select("cluster", "by_staff",
+                      ((F.unix_micros("first_answer") - F.unix_micros("created")) / F.lit(3.6e9)).alias("hours")))
+    counts = states.groupBy("cluster").agg(
+        F.count("*").alias("questions"), F.count_if("by_staff").alias("staff_answered"),
+        F.count_if(~F.col("by_staff")).alias("community_only"), F.count_if(F.col("by_staff").isNull()).alias("unanswered"))
+    return counts.join(lower_median_by_group(states, ["cluster"], "hours", out="median_hours"), "cluster", "left")

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.functions.text import TermRules, strip_html, tokenize
+from tagtide.functions.text import TermRules, phrases, strip_html, tokenize
+from tagtide.functions.time import date_lit, utc_date
 from tagtide.operators.snapshots import filter_tags, select_snapshot
 
 
@@ -190,3 +191,30 @@ def approx_near_duplicate_pairs(tokens: DataFrame, min_jaccard: float = 0.6, ban
                    .dropDuplicates(["question_a", "question_b"]))
     return (cand.select("question_a", "question_b", _jaccard(F.col("s"), F.col("s_b")).alias("jaccard"))
                 .where(F.col("jaccard") >= min_jaccard))
+
+
+def emerging_phrases(questions: DataFrame, rules: TermRules, as_of, days: int = 7, longest: int = 3,
+                     min_questions: int = 10) -> DataFrame:
+    """Phrases of up to ``longest`` tokens in at least ``min_questions`` questions, with their
+    share among questions of the last ``days`` days and among older ones, and the ratio of both.
+    A question counts once, with its latest title and text; no phrase spans the two."""
+    recent = utc_date("created") > F.date_sub(date_lit(as_of), days)
+    created = F.min("creation_date").alias("created")
+    n_recent, n_earlier = (questions.groupBy("question_id").agg(created)
+                           .agg(F.count_if(recent), F.count_if(~recent)).first())
+    latest = questions.groupBy("question_id").agg(
+        created, F.max(F.struct("snapshot_date", "loaded_at", "title", "body")).alias("last"))
+    tokens = latest.select(recent.alias("recent"), tokenize("last.title", rules).alias("title"),
+                           tokenize("last.body", rules).alias("body"))
+    found = tokens.select("recent", F.explode(F.array_distinct(
+        F.concat(phrases("title", longest), phrases("body", longest)))).alias("phrase"))
+    counted = (found.groupBy("phrase")
+               .agg(F.count_if("recent").alias("recent_questions"), F.count_if(~F.col("recent")).alias("earlier_questions"))
+               .where(F.col("recent_questions") + F.col("earlier_questions") >= min_questions))
+
+    def percent(count: str, total: int):
+        return F.try_divide(F.lit(100.0) * F.col(count), F.lit(float(total)))
+
+    return (counted.withColumn("recent_pct", percent("recent_questions", n_recent))
+            .withColumn("earlier_pct", percent("earlier_questions", n_earlier))
+            .withColumn("lift", F.try_divide("recent_pct", "earlier_pct")))

@@ -157,6 +157,34 @@ def topic_trends(questions: DataFrame, topics: DataFrame) -> DataFrame:
     return counted.withColumn("question_pct", F.lit(100.0) * F.col("questions") / whole_day)
 
 
+def true_view_growth(questions: DataFrame) -> DataFrame:
+    """Views that the questions of each tag gained per day.
+
+    A question's views on a day are its greatest count.  Growth between two days on
+    which a tag's run returned it is spread evenly over the days since the first, so a
+    failed run moves no views to another day.  A question asked after the history began
+    and before its first day under the tag starts at 0 on the eve of its creation.
+    """
+    first_day = questions.agg(F.min("snapshot_date")).first()[0]
+    seen = questions.groupBy("queried_tag", "question_id", "snapshot_date").agg(F.max("view_count").alias("views"))
+    created = questions.groupBy("question_id").agg(utc_date(F.min("creation_date")).alias("created"))
+    asked = (seen.groupBy("queried_tag", "question_id").agg(F.min("snapshot_date").alias("first_seen"))
+             .join(created, "question_id")
+             .where((F.col("created") > F.lit(first_day).cast("date")) & (F.col("created") <= F.col("first_seen")))
+             .select("queried_tag", "question_id", F.date_sub("created", 1).alias("snapshot_date"),
+                     F.lit(0).cast("bigint").alias("views")))
+    by_day = Window.partitionBy("queried_tag", "question_id").orderBy("snapshot_date")
+    steps = (seen.unionByName(asked)
+             .select("queried_tag", "snapshot_date", F.lag("snapshot_date").over(by_day).alias("since"),
+                     (F.col("views") - F.lag("views").over(by_day)).alias("gained"))
+             .where(F.col("since").isNotNull()))
+    shares = steps.select(
+        "queried_tag", (F.col("gained") / F.date_diff("snapshot_date", "since")).alias("share"),
+        F.explode(F.sequence(F.date_add("since", 1), F.col("snapshot_date"))).alias("snapshot_date"))
+    return shares.groupBy("queried_tag", "snapshot_date").agg(
+        F.sum("share").alias("views_gained"), F.count("*").alias("questions"))
+
+
 def day_changes(questions: DataFrame, as_of, view_lag: int = 1, question_lag: int = 7) -> DataFrame:
     """Per tag with rows on ``as_of`` or ``question_lag`` days before: the absolute change in
     views since ``view_lag`` days before (null without rows on both days), the rows of the

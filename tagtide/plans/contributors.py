@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from tagtide.functions.time import as_date
 from tagtide.operators import contributors as ops
+from tagtide.operators.influence import answer_links, answerer_influence
 from tagtide.plans import watch
 from tagtide.plans.context import JobContext
 from tagtide.sources import tables as t
@@ -156,6 +157,12 @@ def answer_latency_by_affiliation_job(spark: SparkSession, root: str, tags=tuple
     return ops.answer_latency_by_affiliation(ctx.questions, ctx.answers, ctx.staff_rules, list(tags), start, end)
 
 
+def answerer_influence_job(spark: SparkSession, root: str) -> DataFrame:
+    """Users scored by whom they answer: help for people who answer others counts more."""
+    ctx = JobContext(spark, root)
+    return answerer_influence(answer_links(ctx.questions, ctx.answers))
+
+
 def suggest_answerers_job(spark: SparkSession, root: str, as_of=watch.HISTORY_END, n: int = 3) -> DataFrame:
     """For every question still without an answer, the users whose record fits its tags best."""
     ctx = JobContext(spark, root)

@@ -16,6 +16,7 @@ from tagtide.operators import text_features as tf
 from tagtide.operators.ingest import ingest_question_pages
 from tagtide.operators.similarity import most_similar
 from tagtide.operators.snapshots import select_snapshot
+from tagtide.operators.contributors import topic_support
 from tagtide.operators.trends import topic_trends
 from tagtide.plans import watch
 from tagtide.plans.context import JobContext
@@ -316,6 +317,20 @@ def topic_trends_job(spark: SparkSession, root: str, store: Store | None = None)
     return topic_trends(ctx.questions, title_topics(ctx))
 
 
+def topic_support_report_job(spark: SparkSession, root: str, as_of=watch.HISTORY_END,
+                             store: Store | None = None) -> DataFrame:
+    """Per topic of the stored labels: questions answered by staff, by the community
+    alone and by nobody, and the median hours to the first answer."""
+    ctx = JobContext(spark, root, store)
+    return topic_support(ctx.questions, ctx.answers, title_topics(ctx), ctx.staff_rules, as_of)
+
+
+def emerging_phrases_job(spark: SparkSession, root: str, as_of=watch.HISTORY_END) -> DataFrame:
+    """Phrases that last week's new questions use more, or less, than older ones."""
+    ctx = JobContext(spark, root)
+    return tf.emerging_phrases(ctx.questions, ctx.term_rules, as_of)
+
+
 def assign_new_titles_to_clusters_job(spark: SparkSession, root: str, as_of=watch.RUN_DAY,
                                       store: Store | None = None) -> DataFrame:
     """Assign the newly landed run's titles (under the clustering tag) to the
@@ -406,3 +421,20 @@ s AS (SELECT a.question_id, b.question_id AS answered_id, sum(a.weight * b.weigh
 k AS (SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY round(similarity, 9) DESC, answered_id) AS rank FROM s)
 SELECT question_id, CAST(rank AS INTEGER) AS rank, answered_id, similarity FROM k WHERE rank <= 3
 """
+
+EMERGING_PHRASES_SQL = f"""
+WITH {sq.RULES},
+q AS (SELECT question_id, arg_max(title, (snapshot_date, loaded_at, title, body)) AS title,
+             arg_max(body, (snapshot_date, loaded_at, title, body)) AS body,
+             CAST(min(creation_date) AT TIME ZONE 'UTC' AS DATE) >= DATE '2026-12-07' AS recent FROM question_snaps GROUP BY 1),
+tok AS (SELECT question_id, recent, {sq.tokens('q.title')} AS tokens FROM q, r
+        UNION ALL SELECT question_id, recent, {sq.tokens('q.body')} FROM q, r),
+spots AS (SELECT *, unnest(range(1, len(tokens) + 1)) AS i FROM tok),
+found AS (SELECT DISTINCT question_id, recent, array_to_string(tokens[i:i + size - 1], ' ') AS phrase
+          FROM spots, (VALUES (1), (2), (3)) AS sizes(size) WHERE i + size - 1 <= len(tokens)),
+totals AS (SELECT nullif(count(*) FILTER (recent), 0) AS nr, nullif(count(*) FILTER (NOT recent), 0) AS ne FROM q),
+counted AS (SELECT phrase, count(*) FILTER (recent) AS recent_questions, count(*) FILTER (NOT recent) AS earlier_questions
+            FROM found GROUP BY 1 HAVING count(*) >= 10),
+shares AS (SELECT counted.*, 100.0 * recent_questions / nr AS recent_pct, 100.0 * earlier_questions / ne AS earlier_pct FROM counted, totals)
+SELECT *, recent_pct / nullif(earlier_pct, 0) AS lift FROM shares
+"""

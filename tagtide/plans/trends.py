@@ -119,6 +119,11 @@ def tag_view_share_job(spark: SparkSession, root: str) -> DataFrame:
     return ops.tag_view_share(JobContext(spark, root).questions)
 
 
+def true_view_growth_job(spark: SparkSession, root: str) -> DataFrame:
+    """Views really gained per tag and day, whatever runs failed or loaded twice."""
+    return ops.true_view_growth(JobContext(spark, root).questions)
+
+
 def new_questions_per_tag_job(spark: SparkSession, root: str, start=watch.HISTORY_START,
                               end=watch.HISTORY_END) -> DataFrame:
     """Questions created per tag and day in the history window, with a running total."""
@@ -218,3 +223,15 @@ SELECT queried_tag, creation_day, CAST(new_questions AS BIGINT) AS new_questions
             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cumulative
 FROM d
 """
+
+TRUE_VIEW_GROWTH_SQL = """
+WITH v AS (SELECT queried_tag, question_id, snapshot_date AS d, max(view_count) AS v FROM question_snaps GROUP BY 1, 2, 3),
+c AS (SELECT question_id, CAST(min(creation_date) AT TIME ZONE 'UTC' AS DATE) AS c FROM question_snaps GROUP BY 1),
+z AS (SELECT queried_tag, question_id, any_value(c) - 1 AS d, 0 AS v FROM v JOIN c USING (question_id) GROUP BY 1, 2
+      HAVING any_value(c) > (SELECT min(snapshot_date) FROM question_snaps) AND any_value(c) <= min(d)),
+p AS (SELECT *, lag(d) OVER w AS d0, lag(v) OVER w AS v0 FROM (SELECT * FROM v UNION ALL SELECT * FROM z)
+      WINDOW w AS (PARTITION BY queried_tag, question_id ORDER BY d)),
+s AS (SELECT queried_tag, d0 + CAST(unnest(range(1, d - d0 + 1)) AS INTEGER) AS snapshot_date, (v - v0) / (d - d0) AS share
+      FROM p WHERE d0 IS NOT NULL)
+SELECT queried_tag, snapshot_date, sum(share) AS views_gained, count(*) AS questions FROM s GROUP BY 1, 2
+"""
