@@ -12,7 +12,8 @@ from tagtide.operators.influence import answer_links, answerer_influence
 from tagtide.plans import watch
 from tagtide.plans.context import JobContext
 from tagtide.sources import tables as t
-from tagtide.sources.store import Store, merge_by_key, read_stored, write_partitions
+from tagtide.sources.current import merge_by_key
+from tagtide.sources.store import Store, read_stored, write_partitions
 
 COMMUNITY_SHARE = "community_share"
 USER_TAG_CURRENT = "user_tag_current"

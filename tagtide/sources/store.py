@@ -1,16 +1,13 @@
-"""Output tables: snapshot history, metric tables and current-state tables.
+"""Output tables, such as metric tables.
 
-Tables are Parquet folders partitioned by a date (or by a key bucket for
-current-state tables).  Three write disciplines cover every job:
+Tables are Parquet folders partitioned by a date.  They are written in two ways:
 
 * ``replace_partitions``: dynamic partition overwrite.  Only the partitions
   present in the written rows are replaced, so re-running a day replaces that
   day instead of doubling it, and other days are never touched.
 * ``append_rows``: plain append for logs where repeats are wanted.
-* ``merge_by_key``: an upsert for current-state tables.  Rows are bucketed by a
-  hash of the key; the buckets touched by new rows are read, combined with the
-  new rows, reduced to one row per key, cut from their lineage into the shared
-  checkpoint folder and written back with dynamic partition overwrite.
+
+Current-state tables have their own module, ``current``.
 """
 
 from __future__ import annotations
@@ -24,10 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tagtide.session import ensure_checkpoint_dir
-
-BUCKET_COLUMN = "key_bucket"
-
 
 class Store:
     """A folder of output tables.
@@ -178,45 +171,6 @@ def append_rows(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     df.write.mode("append").partitionBy(*partition_cols).parquet(path)
 
 
-def key_bucket(keys: list[str], buckets: int):
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
-def merge_by_key(spark: SparkSession, new_rows: DataFrame, path: str, schema: T.StructType,
-                 keys: list[str], combine, buckets: int = 64) -> DataFrame:
-    """Upsert ``new_rows`` into the current-state table at ``path``.
-
-    The table is partitioned by a hash bucket of ``keys``.  Only the buckets the
-    new rows touch are read (the semi-join on the bucket prunes the rest), and
-    those whose content changes are rewritten.
-
-    ``combine(df)`` receives existing and new rows together (existing rows
-    carry ``_is_new = false``) and must return one row per key with the
-    columns of ``schema``.  Returns the merged table, read back from storage.
-    """
-    parts = [BUCKET_COLUMN]
-    incoming = new_rows.select(*schema.fieldNames()).withColumn("_is_new", F.lit(True)) \
-        .withColumn(BUCKET_COLUMN, key_bucket(keys, buckets))
-    if table_exists(spark, path):
-        stored = spark.read.schema(
-            T.StructType(schema.fields + [T.StructField(BUCKET_COLUMN, T.IntegerType())])
-        ).parquet(path)
-        touched = incoming.select(*parts).distinct()
-        existing = stored.join(touched, parts, "left_semi") \
-            .select(*schema.fieldNames(), BUCKET_COLUMN).withColumn("_is_new", F.lit(False))
-        both = existing.unionByName(incoming)
-    else:
-        both = incoming
-    merged = combine(both.drop(BUCKET_COLUMN)).select(*schema.fieldNames())
-    merged = merged.withColumn(BUCKET_COLUMN, key_bucket(keys, buckets))
-    # The merged rows are computed from the table being replaced, so the
-    # lineage is cut in the shared checkpoint folder before the overwrite.
-    ensure_checkpoint_dir(spark)
-    merged = merged.checkpoint(eager=True)
-    write_partitions(spark, merged, path, parts)
-    return read_stored(spark, path, schema)
-
-
 def append_snapshot(df: DataFrame, path: str, date_col: str = "snapshot_date",
                     replace_date: bool = False) -> None:
     """Add a run's rows to a table partitioned by ``date_col``, creating it on

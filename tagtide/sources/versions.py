@@ -48,6 +48,18 @@ class Change:
     input_state: list | None
 
 
+def entries(df: DataFrame, part: str, load: str, origin: str, ignore=()) -> dict:
+    """What a version notes about every partition of ``df``."""
+    return {str(r[part]): {"load": load, "rows": r["_rows"], "hash": str(r["_hash"]), "from": origin}
+            for r in fingerprints(df, [part], ignore).collect()}
+
+
+def differing(found: dict, known: dict) -> dict:
+    """The entries whose rows or origin differ from the known ones; None stands for no rows."""
+    same = lambda a, b: a and b and {**a, "load": ""} == {**b, "load": ""}
+    return {p: entry for p, entry in found.items() if not same(entry, known.get(p)) and (entry or p in known)}
+
+
 def input_state(df: DataFrame) -> list | None:
     """Number, sizes and times of the files behind ``df`` in one value, read without any
     column; None for rows that come from no file."""
@@ -59,8 +71,10 @@ def input_state(df: DataFrame) -> list | None:
 
 
 class VersionedTables:
-    def __init__(self, spark: SparkSession, store: Store):
-        self.spark, self.store, self.log = spark, store, store.path("_versions")
+    """Tables of one store with a common log; ``part`` is the column they are parted by."""
+
+    def __init__(self, spark: SparkSession, store: Store, part: str = DAY):
+        self.spark, self.store, self.part, self.log = spark, store, part, store.path("_versions")
         hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
         self._path = hadoop.Path
         self._fs = self._path(self.log).getFileSystem(conf)
@@ -84,14 +98,26 @@ class VersionedTables:
         while True:
             with _publishing:
                 base = self.latest()
-                tables, inputs = {t: dict(days) for t, days in base.tables.items()}, dict(base.inputs)
-                for change in changes:
-                    merged = tables.get(change.table, {}) | change.days
-                    tables[change.table] = {day: entry for day, entry in merged.items() if entry}
-                    inputs[change.table] = change.input_state
-                new = Version(base.number + 1, tables, inputs)
-                if (tables, inputs) == (base.tables, base.inputs) or self._create(new):
-                    return new if (tables, inputs) != (base.tables, base.inputs) else base
+                new = self._next(base, changes)
+                if (new.tables, new.inputs) == (base.tables, base.inputs):
+                    return base
+                if self._create(new):
+                    return new
+
+    def publish_on(self, base: Version, change: Change) -> Version | None:
+        """The version with ``change`` on top of ``base``; None if another one followed it."""
+        with _publishing:
+            new = self._next(base, [change])
+            return new if self._create(new) else None
+
+    @staticmethod
+    def _next(base: Version, changes: list[Change]) -> Version:
+        tables, inputs = {t: dict(days) for t, days in base.tables.items()}, dict(base.inputs)
+        for change in changes:
+            merged = tables.get(change.table, {}) | change.days
+            tables[change.table] = {day: entry for day, entry in merged.items() if entry}
+            inputs[change.table] = change.input_state
+        return Version(base.number + 1, tables, inputs)
 
     def _create(self, version: Version) -> bool:
         """Whether the version's number was still free."""
@@ -108,14 +134,17 @@ class VersionedTables:
             self._fs.delete(draft, False)
             return False
 
-    def read(self, table: str, schema: T.StructType, version: Version | None = None) -> DataFrame:
-        """The table as of ``version`` (default: the latest); later writes don't change it."""
-        days = (version or self.latest()).tables.get(table)
+    def read(self, table: str, schema: T.StructType, version: Version | None = None, parts: set[str] | None = None) -> DataFrame:
+        """The table, or some of its partitions, as of ``version`` (default: the latest);
+        later writes don't change it."""
+        days = (version or self.latest()).tables.get(table, {})
+        days = {day: entry for day, entry in days.items() if parts is None or day in parts}
         if not days:
             return self.spark.createDataFrame([], schema)
-        whole = self.spark.read.schema(T.StructType([*schema.fields, T.StructField(LOAD, T.StringType())])).parquet(self.store.path(table))
+        hidden = [] if self.part in schema.names else [T.StructField(self.part, T.IntegerType())]
+        whole = self.spark.read.schema(T.StructType([*schema.fields, *hidden, T.StructField(LOAD, T.StringType())])).parquet(self.store.path(table))
         # The condition names partition columns only, so other loads are never opened.
-        chosen = F.concat_ws("/", F.col(DAY).cast("string"), LOAD).isin([f"{day}/{entry['load']}" for day, entry in days.items()])
+        chosen = F.concat_ws("/", F.col(self.part).cast("string"), LOAD).isin([f"{day}/{entry['load']}" for day, entry in days.items()])
         return whole.where(chosen).select(*schema.fieldNames())
 
     def prepare(self, table: str, history: DataFrame, run: DataFrame, as_of: dt.date) -> Change:
@@ -127,18 +156,15 @@ class VersionedTables:
         base = self.latest()
         known, load, day = base.tables.get(table, {}), uuid.uuid4().hex, as_of.isoformat()
         run = run.persist()
-        entries = lambda df, origin, ignore=(): {r[DAY].isoformat(): {"load": load, "rows": r["_rows"], "hash": str(r["_hash"]), "from": origin}
-                                                 for r in fingerprints(df, [DAY], ignore).collect()}
-        days, new = {day: None} | entries(run, "run", ("loaded_at",)), run
+        days, new = {day: None} | entries(run, DAY, load, "run", ("loaded_at",)), run
         state = input_state(history)
         if state is None or state != base.inputs.get(table):
             older = history.where(F.col(DAY) != F.lit(as_of))
-            found = entries(older, "history")
+            found = entries(older, DAY, load, "history")
             gone = {d: None for d, entry in known.items() if entry["from"] == "history" and d not in found and d != day}
             days |= found | gone
             new = older.unionByName(run)
-        same = lambda a, b: a and b and {**a, "load": ""} == {**b, "load": ""}
-        days = {d: entry for d, entry in days.items() if not same(entry, known.get(d)) and (entry or d in known)}
+        days = differing(days, known)
         changed = [dt.date.fromisoformat(d) for d, entry in days.items() if entry]
         if changed:
             replace_partitions(new.where(F.col(DAY).isin(changed)).withColumn(LOAD, F.lit(load)), self.store.path(table), [DAY, LOAD])
