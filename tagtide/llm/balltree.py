@@ -119,8 +119,9 @@ def _search(k: int):
 def top_k(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """query_id, rank, id and score of the ``k`` rows with the highest inner product
     for each query, ties to the smaller id; a row with the query's own id is left out.
-    Both inputs hold id (long) and v (array of long)."""
-    usable = lambda df: df.where(F.col("v").isNotNull() & ~F.exists("v", lambda x: x.isNull())).select("id", "v")
+    Both inputs hold id (long) and v (array of long).  An id counts once, with the
+    smallest of its vectors if there are several."""
+    usable = lambda df: df.where(F.col("v").isNotNull() & ~F.exists("v", lambda x: x.isNull())).groupBy("id").agg(F.min("v").alias("v"))
     rows, queries = stored(usable(rows), "search-rows"), stored(usable(queries), "search-queries")
     shards, parts = (max(1, -(-df.count() // n)) for df, n in ((rows, SHARD_ROWS), (queries, QUERY_ROWS)))
     deal = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")

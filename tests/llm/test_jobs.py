@@ -142,6 +142,8 @@ def test_top_k_with_ties(spark):
         best = sorted((-int(4096 * np.dot(v, w)), i) for i, w in made if i != q)[:5]
         want += [(q, n + 1, i, -s) for n, (s, i) in enumerate(best)]
     assert got == want
+    twice = df.union(df)
+    assert [tuple(x) for x in balltree.top_k(twice, twice.where("id % 50 = 0"), 5).orderBy("query_id", "rank").collect()] == want
 
 
 def test_backoff_scores_do_not_depend_on_shards(spark):
