@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 
 from tagtide.llm.storage import stored
 
-ANCHOR_ROWS = 1_024
+ANCHOR_ROWS = 4_096
 CANDIDATE_ROWS = 4_096
+#: Anchors of a tile that are scored at a time.
+SCORED_ROWS = 1_024
 LEAF = 32
 MOST = 2**63 - 1
 
@@ -83,13 +85,32 @@ class Tile:
         self.order, self.source = order, rows
 
 
+def falling(row: np.ndarray) -> np.ndarray:
+    """Places of the scores in ``row`` from the highest to the lowest, ties in order."""
+    if len(row) > 1 << 16 or not -(1 << 46) < row.min(initial=0) <= row.max(initial=0) < 1 << 46:
+        return np.argsort(-row, kind="stable")
+    return np.sort((-row << 16) + np.arange(len(row))) & 0xFFFF  # score and place in one number
+
+
+def _columns(found: list[tuple], others: Tile) -> list[np.ndarray]:
+    """Columns of ``found``, which holds the first columns' values, places in ``others``
+    and their scores."""
+    if not found:
+        return []
+    keys, places, values = zip(*found)
+    sizes = [len(x) for x in places]
+    return [*(np.repeat(np.array(x, np.int64), sizes) for x in zip(*keys)), others.ids[np.concatenate(places)], np.concatenate(values)]
+
+
 def best_positives(k: int):
     """(anchor, positive, score) of the ``k`` best other rows of each anchor's label."""
-    def find(anchors: Tile, others: Tile) -> Iterator[tuple]:
+    def find(anchors: Tile, others: Tile) -> list[np.ndarray]:
+        found = []
         for anchor, label, row in zip(anchors.ids, anchors.label, scores(anchors.rows, others.rows)):
             same = np.flatnonzero((others.label == label) & (others.ids != anchor))
-            for at in same[np.argsort(-row[same], kind="stable")[:k]]:
-                yield anchor, others.ids[at], row[at]
+            at = same[falling(row[same])[:k]]
+            found.append(((anchor,), at, row[at]))
+        return _columns(found, others)
 
     return find
 
@@ -97,17 +118,18 @@ def best_positives(k: int):
 def best_negatives(k: int, window: tuple[int, int]):
     """(anchor, positive, positive score, negative, score) of the ``k`` best rows of
     other labels within the window, in percent of each positive's score."""
-    def find(anchors: Tile, others: Tile) -> Iterator[tuple]:
-        positives = anchors.source.field("positives").take(pa.array(anchors.order)).to_pylist()
+    def find(anchors: Tile, others: Tile) -> list[np.ndarray]:
+        positives, found = anchors.source.field("positives").take(pa.array(anchors.order)).to_pylist(), []
         for anchor, label, row, known in zip(anchors.ids, anchors.label, scores(anchors.rows, others.rows), positives):
             other = np.flatnonzero(others.label != label)
-            other = other[np.argsort(-row[other], kind="stable")]
-            falling = -row[other]
-            for positive in known:
-                least, most = -(-window[0] * positive["score"] // 100), window[1] * positive["score"] // 100
-                first = np.searchsorted(falling, -most)
-                for at in other[first:min(first + k, np.searchsorted(falling, -least, "right"))]:
-                    yield anchor, positive["id"], positive["score"], others.ids[at], row[at]
+            other = other[falling(row[other])]
+            reverse = -row[other]
+            first = np.searchsorted(reverse, [-(window[1] * x["score"] // 100) for x in known])
+            last = np.searchsorted(reverse, [-window[0] * x["score"] // 100 for x in known], "right")
+            for positive, a, b in zip(known, first, last):
+                at = other[a:min(a + k, b)]
+                found.append(((anchor, positive["id"], positive["score"]), at, row[at]))
+        return _columns(found, others)
 
     return find
 
@@ -121,17 +143,21 @@ def _tiles(rows: DataFrame, size: int, name: str) -> tuple[DataFrame, int]:
 
 
 def _meet(anchors: tuple[DataFrame, int], others: tuple[DataFrame, int], find: Callable, schema: str) -> DataFrame:
-    """What ``find`` returns for every pair of an anchor tile and another tile."""
+    """What ``find`` returns for every pair of an anchor tile and another tile.  Every
+    tile is copied once per tile of the other side, so the copies are shuffled: a
+    broadcast would gather all of them in the driver."""
     (a, a_tiles), (b, b_tiles) = anchors, others
     each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    pairs = a.withColumn("other", each(b_tiles)).join(b.withColumn("anchor", each(a_tiles)), ["anchor", "other"])
+    pairs = a.withColumn("other", each(b_tiles)).join(b.withColumn("anchor", each(a_tiles)).hint("merge"), ["anchor", "other"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for x, y in zip(batch.column("anchor_rows"), batch.column("other_rows")):
-                columns = list(zip(*find(Tile(x.values), Tile(y.values))))
-                if columns:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names)
+                others = Tile(y.values)
+                for start in range(0, len(x.values), SCORED_ROWS):
+                    columns = find(Tile(x.values.slice(start, SCORED_ROWS)), others)
+                    if columns:
+                        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names)
 
     names = [x.split()[0] for x in schema.split(", ")]
     return pairs.select("anchor_rows", "other_rows").mapInArrow(run, schema)
@@ -155,9 +181,9 @@ def mine(rows: DataFrame, is_anchor: Column, positives: int, negatives: int, win
     anchors, others = padded.where(is_anchor), _tiles(padded, CANDIDATE_ROWS, "other")
 
     found = _meet(_tiles(anchors, ANCHOR_ROWS, "anchor"), others, best_positives(positives), "anchor_id long, id long, score long")
-    best = _first(found, ["anchor_id"], "id", positives).groupBy(F.col("anchor_id").alias("id")).agg(
-        F.collect_list(F.struct("id", "score")).alias("positives"))
-    found = _meet(_tiles(anchors.join(best, "id"), ANCHOR_ROWS, "anchor"), others, best_negatives(negatives, window),
+    best = stored(_first(found, ["anchor_id"], "id", positives).groupBy(F.col("anchor_id").alias("id")).agg(
+        F.collect_list(F.struct("id", "score")).alias("positives")), "positives")
+    found = _meet(_tiles(anchors.join(best.hint("merge"), "id"), ANCHOR_ROWS, "anchor"), others, best_negatives(negatives, window),
                   "anchor_id long, positive_id long, positive_score long, negative_id long, score long")
     return _first(found, ["anchor_id", "positive_id"], "negative_id", negatives).select(
         "anchor_id", "positive_id", "rank", "negative_id", "positive_score", F.col("score").alias("negative_score"))

@@ -86,6 +86,23 @@ def test_hard_negatives(spark, monkeypatch):
     assert negatives.mine(df.where("false"), F.lit(True), 3, 4, (30, 90)).count() == 0
 
 
+def test_places_by_falling_score():
+    r = np.random.default_rng(3)
+    for top in (3, 2**45, 2**62):
+        row = r.integers(-top, top, 500)
+        assert negatives.falling(row).tolist() == sorted(range(500), key=lambda i: (-int(row[i]), i))
+
+
+def test_tile_copies_are_shuffled_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(negatives, "SCORED_ROWS", 3)
+    r = np.random.default_rng(6)
+    rows = {i: (i % 3, [int(x) for x in r.integers(0, 9, 4)]) for i in range(60)}
+    df = spark.createDataFrame([(i, *x) for i, x in rows.items()], "id long, label long, v array<long>")
+    got = negatives.mine(df, F.col("id") % 5 == 0, 2, 3, (30, 90))
+    assert sorted(map(tuple, got.collect())) == plain_negatives(rows, range(0, 60, 5), 2, 3, 30, 90)
+    assert "BroadcastHashJoin" not in got._jdf.queryExecution().toString()
+
+
 def plain_audit(docs, labels):
     seen, failed = set(), []
     for i, text, part in sorted(docs):
