@@ -105,6 +105,11 @@ def test_near_duplicates_are_exact_within_groups(spark):
     assert all(abs(got[k] - expected[k]) < 1e-12 for k in got)
 
 
+def test_near_duplicate_candidates_are_compared_where_they_meet(spark):
+    plan = tf.approx_near_duplicate_pairs(_tokens(spark, _corpus(80)))._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_intersect" in plan[plan.index("Join"):].splitlines()[0]
+
+
 def test_approximate_near_duplicates_recall_and_precision(spark):
     docs = [d for _, d in _near_corpus(11)]
     got = {(r["question_a"], r["question_b"]): r["jaccard"]
