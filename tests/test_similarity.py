@@ -43,6 +43,17 @@ def test_most_similar(vectors):
     assert sorted((r["doc_a"], r["rank"], r["doc_b"]) for r in got) == want
 
 
+def test_most_similar_of_one_corpus_in_several_blocks(spark, vectors, monkeypatch):
+    for name, rows in {"ASKED_ROWS": 15, "KNOWN_ROWS": 31, "COMPARED_ROWS": 4, "DENSE_TERMS": 5}.items():
+        monkeypatch.setattr(similarity, name, rows)
+    s, weights = vectors
+    side = lambda condition: weights.join(weights.select("question_id").distinct().where(condition), "question_id", "left_semi")
+    found = similarity.most_similar(side("question_id < 40"), side("question_id >= 40"), 3)
+    want = [(i, n + 1, j) for i in range(40) for n, j in enumerate(sorted(range(40, 160), key=lambda j: (-round(s[i, j], 12), j))[:3])]
+    assert sorted((r["doc_a"], r["rank"], r["doc_b"]) for r in found.collect()) == want
+    assert "FlatMapCoGroupsInArrow" in found._jdf.queryExecution().toString()
+
+
 def test_every_standard_entity_name(spark):
     names = sorted(n for n in html5 if n.endswith(";"))
     texts = [f"a &{n} b" for n in names] + ["&amp;lt; &AMP;gt; &amp;amp;check;", "&unknown; & &; x&check;&lpar;", "no entity", None]
