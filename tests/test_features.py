@@ -61,6 +61,13 @@ def test_tfidf_matches_numpy(spark):
     assert all(abs(got[k] - expected[k]) < 1e-9 for k in got)
 
 
+def test_similarities_are_not_gathered_after_documents_meet(spark):
+    tokens = _tokens(spark, _corpus(80))
+    weights = tf.tfidf(tokens, tf.build_vocabulary(tokens, min_df=2, max_df=0.9))
+    plan = tf.cosine_similarities(weights)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan[:plan.index("Join")]
+
+
 def test_cosine_similarities_match_brute_force_with_small_blocks(spark):
     docs = _corpus(80)
     tokens = _tokens(spark, docs)
