@@ -134,6 +134,20 @@ def test_elbow_fits_all_k_together(spark, fitted):
     assert abs(costs[4] - cl.inertia(fitted.assigned)) < 1e-9  # the planted topics
 
 
+def test_all_k_share_the_vectors_of_a_round(spark, fitted, monkeypatch):
+    """No vector is copied for each k, and each is handed over in blocks."""
+    rounds = []
+    found = cl._cluster_sums
+    monkeypatch.setattr(cl, "_cluster_sums", lambda points, *rest: rounds.append(points.count()) or found(points, *rest))
+    cl.elbow(spark, fitted.latent, [1, 2, 3, 4], seed=5)
+    assert set(rounds) == {90}
+
+
+def test_nearest_centre_takes_the_first_of_equals():
+    label, cost = cl.nearest(np.array([[0.0, 0.0], [3.0, 4.0]]), np.array([[1.0, 0.0], [0.0, 1.0], [3.0, 4.0]]))
+    assert label.tolist() == [0, 2] and cost.tolist() == [1.0, 0.0]
+
+
 def test_top_terms_and_second_pass_on_planted_topics(spark, fitted):
     from tagtide.plans.topics import Corpus, TopicFit, build_corpus
 
