@@ -3,6 +3,8 @@ topics, removal of the junk cluster, explained variance and the elbow."""
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -148,6 +150,37 @@ def test_nearest_centre_takes_the_first_of_equals():
     assert label.tolist() == [0, 2] and cost.tolist() == [1.0, 0.0]
 
 
+def test_nearest_centre_where_rounding_could_decide():
+    r = np.random.default_rng(3)
+    centres = r.normal(size=(6, 40))
+    centres[4], centres[5] = centres[1], centres[2] + 1e-15
+    x = np.concatenate([r.normal(size=(300, 40)), centres, np.zeros((1, 40))])
+    distances = np.zeros((6, len(x)))
+    for j in range(40):
+        distances += (x[:, j] - centres[:, j, None]) ** 2
+    label, cost = cl.nearest(x, centres)
+    assert label.tolist() == distances.argmin(0).tolist() and np.allclose(cost, distances.min(0), atol=1e-12)
+
+
+def test_starting_centres_are_drawn_in_blocks(spark, fitted, monkeypatch):
+    """Vectors and centres are not compared number by number in SQL expressions."""
+    monkeypatch.setattr(cl, "_nearest", None)
+    start = cl.spread_centres(spark, fitted.latent, 60, seed=5)
+    vectors = {tuple(r["x"]) for r in fitted.latent.select("x").collect()}
+    assert len(start) == len({tuple(np.round(x, 6)) for x in vectors}) and {tuple(x) for x in start} <= vectors
+
+
+def test_a_vector_is_scaled_in_time_linear_in_its_length(spark):
+    """With the norm computed anew for every component, this takes minutes."""
+    began = time.monotonic()
+    x = spark.range(1).select(cl.l2_normalize(F.transform(F.sequence(F.lit(1), F.lit(40000)), lambda i: i * 1.0)).alias("x"))
+    found = np.array(x.first()["x"])
+    assert time.monotonic() - began < 20
+    assert np.allclose(found, np.arange(1, 40001) / np.linalg.norm(np.arange(1.0, 40001)))
+    zero = spark.range(1).select(cl.l2_normalize(F.array(F.lit(0.0), F.lit(0.0))).alias("x")).first()["x"]
+    assert zero == [0.0, 0.0]
+
+
 def test_top_terms_and_second_pass_on_planted_topics(spark, fitted):
     from tagtide.plans.topics import Corpus, TopicFit, build_corpus
 
